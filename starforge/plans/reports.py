@@ -292,3 +292,14 @@ SORT_BY_COUNT_SQL = with_sql(VALID_ARRIVALS_SQL, COUNTRY_LIST_SQL, RESIDENT_ARRI
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, country_name, region) AS INTEGER) AS position,
        country_name, region, count(*) AS visitor_count
 FROM resident GROUP BY country_name, region ORDER BY position"""
+
+CHECK_NON_EMPTY_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS check_name, count(*) AS row_count, count(*) > 0 AS passed FROM ({sql}) t"
+    for name, sql in [
+        ("visitors_by_country", VISITORS_BY_COUNTRY_SQL),
+        ("visitors_by_region", VISITORS_BY_REGION_SQL),
+        ("visitors_by_state", VISITORS_BY_STATE_SQL),
+        ("visitors_by_region_quarter", VISITORS_BY_REGION_QUARTER_SQL),
+        ("visitors_by_port", VISITORS_BY_PORT_SQL),
+    ]
+)
