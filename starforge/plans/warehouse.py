@@ -202,11 +202,17 @@ def refresh_periods(
     return wanted
 
 
+# Winner order among versions of one record, most significant first (NULL lowest).
+MERGE_ORDER = ["dtadfile", "from_resent", "depdate", "arrdate", "gender", "matflag", "i94yr", "i94mon"]
+
+
 def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert ``updates`` into ``current`` records: one row per record number (cicid).
 
     The winner has the greatest ``dtadfile`` (NULL lowest), then comes from ``updates``,
-    then has the greater ``depdate`` (NULL lowest). ``max_by`` in a grouped aggregate is
+    then has the greater ``depdate`` (NULL lowest); remaining ties go to the greater
+    ``arrdate``, ``gender``, ``matflag``, ``i94yr``, ``i94mon`` (NULL lowest), so the
+    choice is repeatable. ``max_by`` in a grouped aggregate is
     combined map-side, so a record number repeated very often is reduced before the
     shuffle. Adds ``from_resent``; columns only ``updates`` has are NULL on old rows.
     """
@@ -215,7 +221,7 @@ def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     )
     keyed = both.withColumn("_cicid", to_bigint("cicid"))
     cols = [c for c in keyed.columns if c != "_cicid"]
-    order = F.struct(F.col("dtadfile"), F.col("from_resent"), F.col("depdate"))
+    order = F.struct(*[F.col(c) for c in MERGE_ORDER])
     won = keyed.groupBy("_cicid").agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("w"))
     return won.select("w.*")
 
@@ -386,7 +392,9 @@ MERGE_ARRIVAL_UPDATES_SQL = """WITH versions AS (
 winners AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY TRY_CAST(trunc(cicid) AS BIGINT)
-      ORDER BY dtadfile DESC NULLS LAST, from_resent DESC, depdate DESC NULLS LAST) AS rn
+      ORDER BY dtadfile DESC NULLS LAST, from_resent DESC, depdate DESC NULLS LAST,
+               arrdate DESC NULLS LAST, gender DESC NULLS LAST, matflag DESC NULLS LAST,
+               i94yr DESC NULLS LAST, i94mon DESC NULLS LAST) AS rn
     FROM versions) t WHERE rn = 1
 )
 SELECT TRY_CAST(trunc(cicid) AS BIGINT) AS cicid, CAST(trunc(i94yr) AS INTEGER) AS i94yr,
