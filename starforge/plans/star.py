@@ -128,22 +128,32 @@ def star_from(spark: SparkSession, source_dir: str) -> Star:
     return build_star(spark, read_inputs(spark, source_dir))
 
 
-def read_dimensions(spark: SparkSession, locations: dict[str, str], checked: bool = True) -> Dimensions:
+def _read(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
+
+
+def read_dimensions(
+    spark: SparkSession, locations: dict[str, str], checked: bool = True, schemas: dict | None = None
+) -> Dimensions:
     """Stored dimensions read back from ``{dim_* name: Parquet folder}``.
 
     ``checked`` marks them as written by a checked build (dimension-sized), so lookups
     broadcast them directly; code uniqueness is still guarded inside each query.
     """
-    t = {name: spark.read.parquet(locations[name]) for name in TABLES if name != "fact_arrivals"}
+    schemas = schemas or {}
+    t = {name: _read(spark, locations[name], schemas.get(name)) for name in TABLES if name != "fact_arrivals"}
     return Dimensions(
         country=t["dim_country"], port=t["dim_port"], state=t["dim_state"], time=t["dim_time"],
         entry_mode=t["dim_entry_mode"], visa_category=t["dim_visa_category"], checked=checked,
     )
 
 
-def read_star(spark: SparkSession, locations: dict[str, str]) -> Star:
-    """A stored star, read back from ``{table name: Parquet folder}``."""
-    t = {name: spark.read.parquet(path) for name, path in locations.items()}
+def read_star(spark: SparkSession, locations: dict[str, str], schemas: dict | None = None) -> Star:
+    """A stored star, read back from ``{table name: Parquet folder}`` (with the tables'
+    schemas when known, which also covers folders written empty)."""
+    schemas = schemas or {}
+    t = {name: _read(spark, path, schemas.get(name)) for name, path in locations.items()}
     return Star(
         stored_fact=t["fact_arrivals"],
         dims=Dimensions(

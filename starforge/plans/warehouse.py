@@ -104,6 +104,7 @@ def build_warehouse(spark: SparkSession, inputs: Inputs, warehouse: Warehouse) -
     build = warehouse.new_build()
     paths = {name: f"{build}/{name}" for name in TABLES}
     counts: dict[str, int] = {}
+    schemas = {}
 
     rejected = rejected_rows(inputs.arrivals.select(*ARRIVAL_COLUMNS), arrival_rules())
     write_parquet(rejected, f"{build}/rejected_arrivals", partition_by=PERIOD)
@@ -118,12 +119,14 @@ def build_warehouse(spark: SparkSession, inputs: Inputs, warehouse: Warehouse) -
         "dim_visa_category": dims.visa_category,
     }.items():
         counts[name] = write_parquet(df, paths[name])
+        schemas[name] = df.schema
 
-    stored = read_dimensions(spark, paths)
+    stored = read_dimensions(spark, paths, schemas=schemas)
     fact = fact_arrivals(inputs.arrivals, inputs.country_codes, inputs.port_codes, stored)
     counts["fact_arrivals"] = write_parquet(fact, paths["fact_arrivals"], partition_by=PERIOD)
+    schemas["fact_arrivals"] = fact.schema
 
-    staged = read_star(spark, paths)
+    staged = read_star(spark, paths, schemas=schemas)
     raise_on_failure(staged_checks(spark, staged), "check_name")
 
     for name in TABLES:
