@@ -24,7 +24,8 @@ from starforge.functions.ratios import share
 from starforge.operators.aggregate import COUNT, count_by, rollup_counts, share_of_group, top_k_per_group, top_n
 from starforge.operators.cleaning import filter_valid
 from starforge.operators.graph import connected_components
-from starforge.operators.lookup import lookup
+from starforge.operators.lookup import checked_broadcast, lookup
+from starforge.plans.star import build_dimensions
 from starforge.plans.inputs import (
     COUNTRY_LIST_SQL,
     ENTRY_MODES,
@@ -43,11 +44,16 @@ from starforge.plans.inputs import (
 )
 
 
-def resident_arrivals(arrivals: DataFrame, countries: DataFrame) -> DataFrame:
-    """Rows resolved to their country of residence (inner), with country_name and region."""
+def resident_arrivals(arrivals: DataFrame, countries: DataFrame, checked: bool = False) -> DataFrame:
+    """Rows resolved to their country of residence (inner), with country_name and region.
+
+    ``checked`` states that ``countries`` is a checked dimension (bounded, unique codes), so
+    it is broadcast as is; otherwise its size is counted and its codes guarded in-plan.
+    """
     return lookup(
         arrivals, to_int("i94res"), countries, "country_code",
-        {"country_name": "country_name", "region": "region"}, how="inner", bounded=True,
+        {"country_name": "country_name", "region": "region"}, how="inner",
+        bounded=checked, check_unique=not checked,
     )
 
 
@@ -59,8 +65,13 @@ def _stay_days() -> Column:
     return whole_days("depdate") - whole_days("arrdate")
 
 
+def _known(df: DataFrame, col: str, flag: str, checked: bool) -> DataFrame:
+    codes = df.select(F.col(col).alias(flag)).where(F.col(flag).isNotNull()).distinct()
+    return F.broadcast(codes) if checked else checked_broadcast(codes)
+
+
 def unmatched_codes(
-    valid: DataFrame, countries: DataFrame, ports: DataFrame, states: DataFrame
+    valid: DataFrame, countries: DataFrame, ports: DataFrame, states: DataFrame, checked: bool = False
 ) -> DataFrame:
     """(code_kind, raw_value, rows) for codes of valid arrivals that match no lookup row.
 
@@ -68,7 +79,7 @@ def unmatched_codes(
     codes), exploded to (kind, value) pairs and counted.
     """
     def known(df: DataFrame, col: str, flag: str) -> DataFrame:
-        return F.broadcast(df.select(F.col(col).alias(flag)).where(F.col(flag).isNotNull()).distinct())
+        return _known(df, col, flag, checked)
 
     rows = valid.select(
         to_int("i94cit").alias("cit"), to_int("i94res").alias("res"),
@@ -103,10 +114,10 @@ def stay_length_by_visa(valid: DataFrame) -> DataFrame:
     )
 
 
-def missing_departures_by_country(arrivals: DataFrame, countries: DataFrame) -> DataFrame:
+def missing_departures_by_country(arrivals: DataFrame, countries: DataFrame, checked: bool = False) -> DataFrame:
     """Per country of residence: admitted rows, those without departure, and their share."""
     admitted = filter_valid(arrivals, admitted_rules())
-    resident = resident_arrivals(admitted.select("i94res", "depdate"), countries)
+    resident = resident_arrivals(admitted.select("i94res", "depdate"), countries, checked)
     missing = F.col("depdate").isNull() | F.isnan("depdate")
     out = resident.groupBy("country_name").agg(
         F.count(F.lit(1)).alias("admitted"), F.count_if(missing).alias("no_departure")
@@ -138,9 +149,9 @@ def gender_mix_by_region(resident: DataFrame) -> DataFrame:
     return share_of_group(counts, ["region"])
 
 
-def top_airlines_by_port(valid: DataFrame, ports: DataFrame, k: int = 3) -> DataFrame:
+def top_airlines_by_port(valid: DataFrame, ports: DataFrame, k: int = 3, checked: bool = False) -> DataFrame:
     """The ``k`` carriers with most arrivals per listed port; ties by carrier name."""
-    codes = F.broadcast(ports.select(F.col("code").alias("i94port")).distinct())
+    codes = _known(ports, "code", "i94port", checked)
     counted = count_by(
         valid.where(F.col("airline").isNotNull()).select("i94port", "airline").join(codes, "i94port", "left_semi"),
         ["i94port", "airline"],
@@ -149,9 +160,9 @@ def top_airlines_by_port(valid: DataFrame, ports: DataFrame, k: int = 3) -> Data
     return ranked.select(F.col("i94port").alias("code"), "rank", "airline", COUNT)
 
 
-def busiest_days_by_port(valid: DataFrame, ports: DataFrame, k: int = 3) -> DataFrame:
+def busiest_days_by_port(valid: DataFrame, ports: DataFrame, k: int = 3, checked: bool = False) -> DataFrame:
     """The ``k`` busiest arrival days per listed port; ties by the earlier date."""
-    codes = F.broadcast(ports.select(F.col("code").alias("i94port")).distinct())
+    codes = _known(ports, "code", "i94port", checked)
     counted = count_by(
         valid.select("i94port", _arrival_date().alias("arrival_date")).join(codes, "i94port", "left_semi"),
         ["i94port", "arrival_date"],
@@ -249,10 +260,14 @@ def link_visitor_records(valid: DataFrame) -> DataFrame:
 
 
 def port_ranking(valid: DataFrame, ports: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` listed ports with most valid arrivals: rank, code, location, visitor_count."""
+    """The ``n`` listed ports with most valid arrivals: rank, code, location, visitor_count.
+
+    Arrivals are counted per raw code first; the join then pairs a few hundred counts with
+    the port list, and the planner picks the join from their measured sizes.
+    """
     counts = count_by(valid.select("i94port"), ["i94port"])
     listed = ports.groupBy("code").agg(F.min("location").alias("location"))
-    joined = counts.join(F.broadcast(listed), F.col("i94port") == F.col("code"), "inner")
+    joined = counts.join(listed, F.col("i94port") == F.col("code"), "inner")
     ranked = top_n(joined.select("code", "location", COUNT), n, ties=["code"])
     return ranked.select("rank", "code", "location", COUNT)
 
@@ -264,17 +279,20 @@ def _valid(spark: SparkSession, source_dir: str) -> DataFrame:
     return valid_arrivals(read_raw(spark, source_dir, "arrivals"))
 
 
-def _resident(spark: SparkSession, source_dir: str) -> DataFrame:
+def _checked(spark: SparkSession, source_dir: str):
     ins = read_inputs(spark, source_dir)
-    return resident_arrivals(valid_arrivals(ins.arrivals), country_list(ins.country_codes))
+    return ins, build_dimensions(spark, ins)
+
+
+def _resident(spark: SparkSession, source_dir: str) -> DataFrame:
+    ins, dims = _checked(spark, source_dir)
+    return resident_arrivals(valid_arrivals(ins.arrivals), dims.country, checked=True)
 
 
 def run_unmatched_codes(spark: SparkSession, source_dir: str) -> DataFrame:
-    ins = read_inputs(spark, source_dir)
-    return unmatched_codes(
-        valid_arrivals(ins.arrivals), country_list(ins.country_codes), port_list(ins.port_codes),
-        city_figures(ins.city_demographics),
-    )
+    ins, dims = _checked(spark, source_dir)
+    states = dims.state.select(F.col("state_province_code").alias("state_code"))
+    return unmatched_codes(valid_arrivals(ins.arrivals), dims.country, dims.port, states, checked=True)
 
 
 def run_stay_length_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -282,8 +300,8 @@ def run_stay_length_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_missing_departures_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    ins = read_inputs(spark, source_dir)
-    return missing_departures_by_country(ins.arrivals, country_list(ins.country_codes))
+    ins, dims = _checked(spark, source_dir)
+    return missing_departures_by_country(ins.arrivals, dims.country, checked=True)
 
 
 def run_visitors_by_mode_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -301,13 +319,13 @@ def run_gender_mix_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_top_airlines_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
-    ins = read_inputs(spark, source_dir)
-    return top_airlines_by_port(valid_arrivals(ins.arrivals), port_list(ins.port_codes))
+    ins, dims = _checked(spark, source_dir)
+    return top_airlines_by_port(valid_arrivals(ins.arrivals), dims.port, checked=True)
 
 
 def run_busiest_days_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
-    ins = read_inputs(spark, source_dir)
-    return busiest_days_by_port(valid_arrivals(ins.arrivals), port_list(ins.port_codes))
+    ins, dims = _checked(spark, source_dir)
+    return busiest_days_by_port(valid_arrivals(ins.arrivals), dims.port, checked=True)
 
 
 def run_repeat_visitors(spark: SparkSession, source_dir: str) -> DataFrame:

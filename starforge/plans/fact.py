@@ -69,12 +69,16 @@ def clean_arrivals(
     port_codes: DataFrame,
     columns: list[str] | None = None,
     bounded: bool = False,
+    countries: DataFrame | None = None,
+    ports: DataFrame | None = None,
 ) -> DataFrame:
     """Valid arrivals with cast codes, conformed countries and port, and a record key ``id``.
 
     Repeated rows are kept (each is an admission record). ``id`` is unique and positive.
     ``columns`` (default all of ``CLEAN_COLUMNS``) limits the work to what a caller needs:
-    conforming joins whose output is not asked for are left out of the plan.
+    conforming joins whose output is not asked for are left out of the plan. ``countries``
+    and ``ports`` (with ``country_code`` / ``code`` columns, e.g. the dimensions) replace the
+    lists derived from the raw lookups.
     """
     wanted = columns or CLEAN_COLUMNS
     valid = valid_arrivals(arrivals.select(*ARRIVAL_COLUMNS))
@@ -82,9 +86,11 @@ def clean_arrivals(
         valid = valid.withColumn("id", period_row_ids("i94yr", "i94mon"))
     roles = [r for r in ("i94cit", "i94res") if f"{r}_cleaned" in wanted]
     if roles:
-        valid = conform_countries(valid, country_list(country_codes), roles, bounded=bounded)
+        known = countries if countries is not None else country_list(country_codes)
+        valid = conform_countries(valid, known, roles, bounded=bounded)
     if "i94port_cleaned" in wanted:
-        valid = conform_port(valid, port_list(port_codes), bounded=bounded)
+        known = ports if ports is not None else port_list(port_codes)
+        valid = conform_port(valid, known, bounded=bounded)
     return valid.select(
         *[
             to_bigint("cicid").alias("cicid") if c == "cicid"
@@ -124,10 +130,19 @@ class Dimensions:
         )
         return replace(self, checked=True)
 
-    def bounded(self) -> "Dimensions":
-        """Mark the dimensions as proven dimension-sized (their sources were counted), so
-        lookups broadcast them directly; code uniqueness is still guarded in each query."""
-        return replace(self, checked=True)
+    def materialize(self) -> "Dimensions":
+        """Cache the five lookup dimensions and fill the caches in one job that also proves
+        them dimension-sized with unique codes (``check``). Later plans then broadcast the
+        cached rows directly instead of recomputing each dimension per lookup."""
+        cached = replace(
+            self,
+            country=self.country.cache(),
+            port=self.port.cache(),
+            state=self.state.cache(),
+            entry_mode=self.entry_mode.cache(),
+            visa_category=self.visa_category.cache(),
+        )
+        return cached.check()
 
 
 # Code column of each fact key: (expression over cleaned arrivals, dimension, dimension code).
@@ -157,7 +172,8 @@ def resolve_keys(clean: DataFrame, dims: Dimensions, keys: list[str] | None = No
         out = out.withColumn("departure_date_id", date_key(epoch_days_to_date("depdate")))
     for fk, (code, dim, dim_code) in _key_lookups(dims).items():
         if fk in keys:
-            out = lookup(out, code, dim, dim_code, {"id": fk}, bounded=dims.checked)
+            out = lookup(out, code, dim, dim_code, {"id": fk}, bounded=dims.checked,
+                         check_unique=not dims.checked)
     return out
 
 
@@ -219,5 +235,9 @@ def fact_arrivals(
         for n in _NEEDS.get(c, [c]):
             if n not in needed:
                 needed.append(n)
-    clean = clean_arrivals(arrivals, country_codes, port_codes, needed, bounded=dims.checked)
+    clean = clean_arrivals(
+        arrivals, country_codes, port_codes, needed, bounded=dims.checked,
+        countries=dims.country if dims.checked else None,
+        ports=dims.port if dims.checked else None,
+    )
     return fact_from_clean(clean, dims, columns)

@@ -153,8 +153,10 @@ def star_join_rows(star: Star, role: str = "residence") -> DataFrame:
     )
     time = star.dims.time.select(F.col("id").alias("_tid"), F.col("date").alias("arrival_date"), "quarter")
     fact = star.fact_with(["cicid", fk, "arrival_date_id"])
-    out = fact.join(F.broadcast(country), F.col(fk) == F.col("_cid"), "inner").join(
-        F.broadcast(time), F.col("arrival_date_id") == F.col("_tid"), "inner"
+    if star.dims.checked:
+        country = F.broadcast(country)
+    out = fact.join(country, F.col(fk) == F.col("_cid"), "inner").join(
+        time, F.col("arrival_date_id") == F.col("_tid"), "inner"
     )
     return out.select("cicid", "country_name", "region", "arrival_date", "quarter")
 

@@ -96,8 +96,9 @@ def check_lookup_inputs(inputs: Inputs, max_rows: int = MAX_DIMENSION_ROWS) -> N
 def build_dimensions(spark: SparkSession, inputs: Inputs, check: bool = True) -> Dimensions:
     """The six dimensions of a delivery (lazy).
 
-    With ``check`` (default), two small jobs first prove the lookups dimension-sized and
-    their codes unique, so every later lookup is a broadcast with no further checks.
+    With ``check`` (default), two small jobs first prove the lookup inputs dimension-sized,
+    then cache the dimensions while proving their codes unique, so every later lookup is a
+    broadcast of cached rows with no further checks.
     """
     if check:
         check_lookup_inputs(inputs)
@@ -110,7 +111,7 @@ def build_dimensions(spark: SparkSession, inputs: Inputs, check: bool = True) ->
         entry_mode=dim_entry_mode(spark),
         visa_category=dim_visa_category(spark),
     )
-    return dims.bounded() if check else dims
+    return dims.materialize() if check else dims
 
 
 def build_star(spark: SparkSession, inputs: Inputs, dims: Dimensions | None = None) -> Star:
@@ -134,19 +135,16 @@ def _read(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def read_dimensions(
-    spark: SparkSession, locations: dict[str, str], checked: bool = True, schemas: dict | None = None
+    spark: SparkSession, locations: dict[str, str], schemas: dict | None = None
 ) -> Dimensions:
-    """Stored dimensions read back from ``{dim_* name: Parquet folder}``.
-
-    ``checked`` marks them as written by a checked build (dimension-sized), so lookups
-    broadcast them directly; code uniqueness is still guarded inside each query.
-    """
+    """Stored dimensions read back from ``{dim_* name: Parquet folder}``, cached and checked
+    (dimension-sized, unique codes) in one job."""
     schemas = schemas or {}
     t = {name: _read(spark, locations[name], schemas.get(name)) for name in TABLES if name != "fact_arrivals"}
     return Dimensions(
         country=t["dim_country"], port=t["dim_port"], state=t["dim_state"], time=t["dim_time"],
-        entry_mode=t["dim_entry_mode"], visa_category=t["dim_visa_category"], checked=checked,
-    )
+        entry_mode=t["dim_entry_mode"], visa_category=t["dim_visa_category"],
+    ).materialize()
 
 
 def read_star(spark: SparkSession, locations: dict[str, str], schemas: dict | None = None) -> Star:

@@ -18,6 +18,7 @@ from starforge.functions import (
     whole_days,
 )
 from starforge.operators.aggregate import count_by
+from starforge.operators.lookup import checked_broadcast
 from starforge.operators.cleaning import distinct_values, filter_valid, rejected_rows
 from starforge.operators.quality import column_profile, find_duplicates, row_counts, schema_drift
 from starforge.plans.dimensions import calendar_of, day_offsets, dim_visa_type
@@ -155,7 +156,7 @@ def run_align_key_types(spark: SparkSession, source_dir: str) -> DataFrame:
     known = read_raw(spark, source_dir, "country_codes").select(
         F.col("country_code").alias("_code")
     ).where(F.col("_code").isNotNull()).distinct()
-    joined = codes.join(F.broadcast(known), align_key("i94res") == F.col("_code"), "left")
+    joined = codes.join(checked_broadcast(known), align_key("i94res") == F.col("_code"), "left")
     return joined.select("i94res", F.col("_code").alias("country_code"))
 
 

@@ -25,6 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from starforge.functions import epoch_days_to_date, to_bigint, to_int
 from starforge.operators.cleaning import rejected_rows
 from starforge.operators.keys import extend_keys
+from starforge.operators.lookup import checked_broadcast
 from starforge.operators.quality import (
     CheckFailed,
     check_foreign_keys,
@@ -171,7 +172,7 @@ def refresh_periods(
     current = published_star(spark, warehouse)
     wanted = periods.select(to_int("i94yr").alias("_y"), to_int("i94mon").alias("_m")).distinct()
     rows = delivery.arrivals.join(
-        F.broadcast(wanted),
+        checked_broadcast(wanted),
         (to_int("i94yr") == F.col("_y")) & (to_int("i94mon") == F.col("_m")),
         "left_semi",
     )
@@ -287,10 +288,10 @@ def merge_into(spark: SparkSession, folder: str, updates: DataFrame) -> None:
     Merging the same delivery again changes nothing.
     """
     stored = spark.read.parquet(folder)
-    touched = F.broadcast(updates.select(to_bigint("cicid").alias("_c")).distinct())
+    touched = updates.select(to_bigint("cicid").alias("_c")).distinct()
     hit = stored.join(touched, to_bigint("cicid") == F.col("_c"), "left_semi")
     affected = hit.select(*PERIOD).unionByName(updates.select(*PERIOD)).distinct()
-    scope = stored.join(F.broadcast(affected), PERIOD, "left_semi").drop("from_resent")
+    scope = stored.join(checked_broadcast(affected), PERIOD, "left_semi").drop("from_resent")
     merged = merge_updates(scope, updates).checkpoint()
     write_parquet(merged, folder, partition_by=PERIOD, replace_partitions=True)
 

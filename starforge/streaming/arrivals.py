@@ -36,9 +36,11 @@ from starforge.plans.inputs import (
     arrival_rules,
     country_list,
     port_list,
+    read_inputs,
     read_raw,
     with_sql,
 )
+from starforge.plans.star import build_dimensions
 from starforge.session import scratch_dir
 
 STREAM_FACT_COLUMNS = [
@@ -56,7 +58,11 @@ def arrivals_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def cleaned_stream(stream: DataFrame, countries: DataFrame, ports: DataFrame) -> DataFrame:
-    """Valid records conformed against static lookups (stream-static broadcast joins)."""
+    """Valid records conformed against static lookups (stream-static broadcast joins).
+
+    ``countries`` and ``ports`` must be checked dimensions (see ``build_dimensions``): they
+    are broadcast as they are, once per micro-batch.
+    """
     valid = filter_valid(stream, arrival_rules())
     conformed = conform_port(conform_countries(valid, countries, bounded=True), ports, bounded=True)
     return conformed.select(
@@ -147,8 +153,8 @@ def _source(source_dir: str) -> str:
 
 def run_stream_arrivals_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     work = scratch_dir(spark, "stream-fact")
-    countries = country_list(read_raw(spark, source_dir, "country_codes"))
-    ports = port_list(read_raw(spark, source_dir, "port_codes"))
+    dims = build_dimensions(spark, read_inputs(spark, source_dir))
+    countries, ports = dims.country, dims.port
     for _ in range(2):
         _await(start_fact_ingest(arrivals_stream(spark, _source(source_dir), 1), countries, ports,
                                  f"{work}/clean", f"{work}/rejected", f"{work}/checkpoints"))
@@ -157,7 +163,7 @@ def run_stream_arrivals_to_fact(spark: SparkSession, source_dir: str) -> DataFra
 
 def run_stream_daily_port_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     work = scratch_dir(spark, "stream-ports")
-    ports = port_list(read_raw(spark, source_dir, "port_codes"))
+    ports = build_dimensions(spark, read_inputs(spark, source_dir)).port
     for _ in range(2):
         _await([start_daily_port_counts(arrivals_stream(spark, _source(source_dir), 1), ports,
                                         f"{work}/counts", f"{work}/checkpoint")])
