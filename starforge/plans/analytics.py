@@ -34,8 +34,6 @@ from starforge.plans.inputs import (
     STATE_TOTALS_SQL,
     VALID_ARRIVALS_SQL,
     admitted_rules,
-    city_figures,
-    country_list,
     port_list,
     read_inputs,
     read_raw,

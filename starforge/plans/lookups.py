@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from starforge.functions import date_key, epoch_days_to_date, percentage, to_bigint, to_int, trim_strings
 from starforge.operators.cleaning import drop_incomplete
-from starforge.operators.keys import sequential_keys
 from starforge.operators.lookup import lookup
 from starforge.plans.dimensions import dim_country, dim_port, dim_state, dim_time
 from starforge.plans.fact import clean_arrivals

@@ -93,12 +93,15 @@ def check_lookup_inputs(inputs: Inputs, max_rows: int = MAX_DIMENSION_ROWS) -> N
         raise ValueError(f"lookup inputs too large for dimensions: {', '.join(big)}")
 
 
-def build_dimensions(spark: SparkSession, inputs: Inputs, check: bool = True) -> Dimensions:
+def build_dimensions(
+    spark: SparkSession, inputs: Inputs, check: bool = True, materialize: bool = True
+) -> Dimensions:
     """The six dimensions of a delivery (lazy).
 
     With ``check`` (default), two small jobs first prove the lookup inputs dimension-sized,
     then cache the dimensions while proving their codes unique, so every later lookup is a
-    broadcast of cached rows with no further checks.
+    broadcast of cached rows with no further checks. ``materialize=False`` keeps only the
+    size proof (for callers that write the dimensions and read them back checked).
     """
     if check:
         check_lookup_inputs(inputs)
@@ -111,7 +114,7 @@ def build_dimensions(spark: SparkSession, inputs: Inputs, check: bool = True) ->
         entry_mode=dim_entry_mode(spark),
         visa_category=dim_visa_category(spark),
     )
-    return dims.materialize() if check else dims
+    return dims.materialize() if check and materialize else dims
 
 
 def build_star(spark: SparkSession, inputs: Inputs, dims: Dimensions | None = None) -> Star:

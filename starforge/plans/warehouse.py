@@ -27,13 +27,12 @@ from starforge.operators.cleaning import rejected_rows
 from starforge.operators.keys import extend_keys
 from starforge.operators.lookup import checked_broadcast
 from starforge.operators.quality import (
-    CheckFailed,
     check_foreign_keys,
     check_primary_keys,
     raise_on_failure,
 )
 from starforge.plans.dimensions import dim_time
-from starforge.plans.fact import FACT_COLUMNS, Dimensions, fact_arrivals
+from starforge.plans.fact import Dimensions, fact_arrivals
 from starforge.plans.inputs import (
     ARRIVAL_COLUMNS,
     COUNTRY_LIST_SQL,
@@ -110,7 +109,7 @@ def build_warehouse(spark: SparkSession, inputs: Inputs, warehouse: Warehouse) -
     rejected = rejected_rows(inputs.arrivals.select(*ARRIVAL_COLUMNS), arrival_rules())
     write_parquet(rejected, f"{build}/rejected_arrivals", partition_by=PERIOD)
 
-    dims = build_dimensions(spark, inputs)
+    dims = build_dimensions(spark, inputs, materialize=False)
     for name, df in {
         "dim_country": dims.country,
         "dim_port": dims.port,
@@ -177,7 +176,7 @@ def refresh_periods(
         "left_semi",
     )
     scoped = Inputs(rows, delivery.country_codes, delivery.port_codes, delivery.city_demographics)
-    fresh = build_dimensions(spark, scoped)
+    fresh = build_dimensions(spark, scoped, materialize=False)
 
     build = warehouse.new_build()
     new_dims: dict[str, DataFrame] = {

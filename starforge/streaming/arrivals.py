@@ -34,10 +34,7 @@ from starforge.plans.inputs import (
     PORT_LIST_SQL,
     VALID_ARRIVALS_SQL,
     arrival_rules,
-    country_list,
-    port_list,
     read_inputs,
-    read_raw,
     with_sql,
 )
 from starforge.plans.star import build_dimensions

@@ -1,6 +1,5 @@
 """Streaming jobs: a resumed query adds nothing, and results equal the batch definitions."""
 
-from helpers import norm
 from starforge.plans.inputs import country_list, port_list, read_raw, valid_arrivals
 from starforge.session import scratch_dir
 from starforge.streaming import arrivals as streaming

@@ -140,3 +140,21 @@ def test_scan_parquet_merged_fails_on_conflicting_types(spark):
 def test_sql_over_views(spark, sf001):
     rows = warehouse.run_sql_over_views(spark, sf001).collect()
     assert rows and all(r.visitor_count > 0 for r in rows)
+
+
+def test_ensure_table_creates_once(spark):
+    folder = scratch_dir(spark, "test-ensure")
+    name = f"t_{uuid.uuid4().hex[:8]}.staged_fact"
+    from starforge.sources.catalog import ensure_table
+
+    ensure_table(spark, name, "id bigint, v string, i94mon int", folder, partition_by=["i94mon"])
+    ensure_table(spark, name, "id bigint, v string, i94mon int", folder, partition_by=["i94mon"])
+    assert spark.table(name).count() == 0
+    assert spark.table(name).columns == ["id", "v", "i94mon"]
+
+
+def test_lookup_inputs_over_the_bound_are_refused(spark, sf001):
+    from starforge.plans.star import check_lookup_inputs
+
+    with pytest.raises(ValueError, match="too large"):
+        check_lookup_inputs(read_inputs(spark, sf001), max_rows=100)
