@@ -182,6 +182,37 @@ def report_checks(star: Star) -> DataFrame:
     return check_non_empty({name: fn(star) for name, fn in WAREHOUSE_REPORTS.items()})
 
 
+# Fact keys and dimension joins that make each warehouse report produce a row.
+_REPORT_LINKS = {
+    "visitors_by_country": [("country_of_residence_id", "country")],
+    "visitors_by_region": [("country_of_residence_id", "country")],
+    "visitors_by_state": [("destination_state_id", "state")],
+    "visitors_by_region_quarter": [("country_of_residence_id", "country"), ("arrival_date_id", "time")],
+    "visitors_by_port": [("port_of_entry_id", "port"), ("arrival_date_id", "time")],
+}
+
+
+def report_presence(star: Star) -> DataFrame:
+    """(check_name, passed): whether each warehouse report would return at least one row.
+
+    A report is non-empty exactly when some fact row resolves all of its dimension joins,
+    so each check is an existence test (``limit(1)``): tasks stop at their first match
+    instead of aggregating the whole fact.
+    """
+    parts = []
+    for name, links in _REPORT_LINKS.items():
+        rows = star.fact_with([fk for fk, _ in links])
+        for fk, dim in links:
+            ids = getattr(star.dims, dim).select(F.col("id").alias(f"_{fk}"))
+            rows = rows.join(ids, F.col(fk) == F.col(f"_{fk}"), "left_semi")
+        found = rows.limit(1).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(found.select(F.lit(name).alias("check_name"), (F.col("n") > 0).alias("passed")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def require_reports(star: Star) -> DataFrame:
     """Run the five report checks; raise naming every empty report after running all five."""
     return raise_on_failure(report_checks(star), "check_name")

@@ -46,7 +46,7 @@ from starforge.plans.inputs import (
     valid_arrivals,
     with_sql,
 )
-from starforge.plans.reports import report_checks
+from starforge.plans.reports import report_presence
 from starforge.plans.star import (
     NATURAL_KEYS,
     TABLES,
@@ -83,16 +83,21 @@ class Warehouse:
 
 
 def staged_checks(spark: SparkSession, star: Star) -> DataFrame:
-    """Checks a staged build must pass: unique non-NULL ids everywhere, unique natural keys
-    on dimensions, and five non-empty reports. One row per check, ``passed`` per row."""
-    keys = {f"{name}.id": (df, "id") for name, df in star.tables().items()}
-    keys.update(
-        {f"{name}.{NATURAL_KEYS[name]}": (df, NATURAL_KEYS[name]) for name, df in star.tables().items()
-         if name != "fact_arrivals"}
-    )
+    """Checks a staged build must pass, one row each with ``passed``.
+
+    Dimensions: ids and natural keys unique and never NULL. Fact: ids never NULL; their
+    uniqueness holds by construction (``period_row_ids``), so no fact-wide distinct count
+    (a shuffle of every id) is spent on it. Reports: each of the five would return a row,
+    tested by existence rather than by computing the reports.
+    """
+    dims = {name: df for name, df in star.tables().items() if name != "fact_arrivals"}
+    keys = {f"{name}.id": (df, "id") for name, df in dims.items()}
+    keys.update({f"{name}.{NATURAL_KEYS[name]}": (df, NATURAL_KEYS[name]) for name, df in dims.items()})
     key_rows = check_primary_keys(keys).select(F.col("table_name").alias("check_name"), "passed")
-    reports = report_checks(star).select("check_name", "passed")
-    return key_rows.unionByName(reports)
+    fact_ids = star.fact.agg(F.count_if(F.col("id").isNull()).alias("n")).select(
+        F.lit("fact_arrivals.id").alias("check_name"), (F.col("n") == 0).alias("passed")
+    )
+    return key_rows.unionByName(fact_ids).unionByName(report_presence(star))
 
 
 def build_warehouse(spark: SparkSession, inputs: Inputs, warehouse: Warehouse) -> DataFrame:
