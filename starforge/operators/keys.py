@@ -3,8 +3,9 @@
 Three kinds, chosen by table shape:
 
 - ``sequential_keys``: 1, 2, 3, ... in the order of a natural key. Repeatable under any
-  partitioning of the input because the order is total. Used for dimensions, whose size is
-  checked first; the numbering runs in one ordered pass.
+  partitioning of the input because the order is total. Small tables (a proven bound of
+  ``SINGLE_PASS_ROWS``) are numbered in one ordered pass; larger ones are range-partitioned
+  and numbered per partition plus the row counts of the partitions before it.
 - ``extend_keys``: keeps existing members' ids and numbers new members after the maximum,
   for incremental refreshes.
 - ``period_row_ids``: unique ids for fact rows computed in place, without any shuffle:
@@ -16,9 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest table numbered by one ordered pass; beyond it the input is not dimension-sized.
+from starforge.session import checkpoint_root
+
+# Largest lookup input treated as a dimension (broadcast to every task once checked).
 MAX_DIMENSION_ROWS = 5_000_000
 
+# Largest table numbered in a single ordered pass; larger tables are numbered by range.
+SINGLE_PASS_ROWS = 200_000
+
 
 def _ordering(order: list[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
@@ -37,22 +43,53 @@ def sequential_keys(
     order: list[str | Column],
     name: str = "id",
     start: int = 1,
-    max_rows: int | None = MAX_DIMENSION_ROWS,
+    rows_bound: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order``, which must be total (unique).
 
-    The table must hold at most ``max_rows`` rows: the numbering is a single ordered pass,
-    right for dimensions and report-sized results, never for facts. ``max_rows=None``
-    states that the caller has already bounded the input (e.g. by checking the lookup
-    file it comes from), which saves a counting job.
+    ``rows_bound`` is a proven upper bound on the row count (e.g. the row count of the
+    lookup file a dimension comes from); without one the rows are counted, up to
+    ``SINGLE_PASS_ROWS``. Within that bound the numbering is one ordered pass; beyond it,
+    ``range_keys`` numbers the rows across range partitions, so no task sees them all.
     """
-    if max_rows is not None:
-        ensure_bounded(df, max_rows, "table to number")
+    if rows_bound is None:
+        rows_bound = df.limit(SINGLE_PASS_ROWS + 1).count()
+    if rows_bound > SINGLE_PASS_ROWS:
+        return range_keys(df, order, name, start)
     w = Window.orderBy(*_ordering(order))
     numbered = df.withColumn(name, (F.row_number().over(w) + F.lit(start - 1)).cast("bigint"))
     return numbered.select(name, *df.columns)
 
 
+def range_keys(
+    df: DataFrame, order: list[str | Column], name: str = "id", start: int = 1,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Number rows start, start+1, ... in ``order`` without sending them through one task.
+
+    The rows are range-partitioned and sorted by ``order``, then checkpointed (to the
+    session's shared checkpoint folder) so partition contents and order are fixed. Each row
+    gets its position within its partition plus the row count of all earlier partitions;
+    only those per-partition counts (one row per partition) are combined centrally.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    ordering = _ordering(order)
+    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    ranged = df.repartitionByRange(n, *ordering).sortWithinPartitions(*ordering).checkpoint()
+    mid = F.monotonically_increasing_id()
+    tagged = ranged.select(
+        "*", F.shiftright(mid, 33).alias("_part"), mid.bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos")
+    )
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
+        name, (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("bigint")
+    )
+    return numbered.select(name, *df.columns)
+
+
 def extend_keys(
     existing: DataFrame,
     candidates: DataFrame,

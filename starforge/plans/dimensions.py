@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from starforge.functions import calendar_parts, date_key, epoch_days_to_date, percentage, whole_days
 from starforge.operators.cleaning import distinct_values, union_values
-from starforge.operators.keys import MAX_DIMENSION_ROWS, sequential_keys
+from starforge.operators.keys import sequential_keys
 from starforge.plans.inputs import (
     ENTRY_MODES,
     VISA_CATEGORIES,
@@ -24,20 +24,20 @@ from starforge.plans.inputs import (
 )
 
 
-def dim_country(country_codes: DataFrame, max_rows: int | None = MAX_DIMENSION_ROWS) -> DataFrame:
+def dim_country(country_codes: DataFrame, rows_bound: int | None = None) -> DataFrame:
     """One row per country name (first in file order): id, region, country_code, country_name."""
     countries = country_list(country_codes)
-    keyed = sequential_keys(countries, ["country_code", "line_no"], max_rows=max_rows)
+    keyed = sequential_keys(countries, ["country_code", "line_no"], rows_bound=rows_bound)
     return keyed.select("id", "region", "country_code", "country_name")
 
 
-def dim_port(port_codes: DataFrame, max_rows: int | None = MAX_DIMENSION_ROWS) -> DataFrame:
+def dim_port(port_codes: DataFrame, rows_bound: int | None = None) -> DataFrame:
     """One row per complete port row: id, code, location, state (all trimmed)."""
-    keyed = sequential_keys(port_list(port_codes), ["code", "line_no"], max_rows=max_rows)
+    keyed = sequential_keys(port_list(port_codes), ["code", "line_no"], rows_bound=rows_bound)
     return keyed.select("id", "code", "location", "state")
 
 
-def dim_state(city_demographics: DataFrame, max_rows: int | None = MAX_DIMENSION_ROWS) -> DataFrame:
+def dim_state(city_demographics: DataFrame, rows_bound: int | None = None) -> DataFrame:
     """Cities rolled up to states with the foreign-born percentage.
 
     Columns: id, state, state_province_code, state_population, foreign_population,
@@ -52,7 +52,7 @@ def dim_state(city_demographics: DataFrame, max_rows: int | None = MAX_DIMENSION
             "percentage_foreign_population"
         ),
     )
-    return sequential_keys(totals, ["state_province_code", "state"], max_rows=max_rows)
+    return sequential_keys(totals, ["state_province_code", "state"], rows_bound=rows_bound)
 
 
 def day_offsets(valid: DataFrame) -> DataFrame:

@@ -78,8 +78,10 @@ class Star:
         }
 
 
-def check_lookup_inputs(inputs: Inputs, max_rows: int = MAX_DIMENSION_ROWS) -> None:
-    """One job: each lookup input holds at most ``max_rows`` rows (dimension-sized)."""
+def check_lookup_inputs(inputs: Inputs, max_rows: int = MAX_DIMENSION_ROWS) -> dict[str, int]:
+    """One job: each lookup input holds at most ``max_rows`` rows (dimension-sized).
+
+    Returns the row counts, which bound the sizes of the dimensions built from them."""
     counts = (
         inputs.country_codes.agg(F.count(F.lit(1)).alias("n")).select(F.lit("country_codes").alias("t"), "n")
         .unionByName(inputs.port_codes.agg(F.count(F.lit(1)).alias("n")).select(F.lit("port_codes").alias("t"), "n"))
@@ -91,6 +93,7 @@ def check_lookup_inputs(inputs: Inputs, max_rows: int = MAX_DIMENSION_ROWS) -> N
     big = [f"{r['t']} ({r['n']} rows)" for r in counts if r["n"] > max_rows]
     if big:
         raise ValueError(f"lookup inputs too large for dimensions: {', '.join(big)}")
+    return {r["t"]: int(r["n"]) for r in counts}
 
 
 def build_dimensions(
@@ -103,13 +106,11 @@ def build_dimensions(
     broadcast of cached rows with no further checks. ``materialize=False`` keeps only the
     size proof (for callers that write the dimensions and read them back checked).
     """
-    if check:
-        check_lookup_inputs(inputs)
-    bound = None if check else MAX_DIMENSION_ROWS
+    sizes = check_lookup_inputs(inputs) if check else {}
     dims = Dimensions(
-        country=dim_country(inputs.country_codes, max_rows=bound),
-        port=dim_port(inputs.port_codes, max_rows=bound),
-        state=dim_state(inputs.city_demographics, max_rows=bound),
+        country=dim_country(inputs.country_codes, rows_bound=sizes.get("country_codes")),
+        port=dim_port(inputs.port_codes, rows_bound=sizes.get("port_codes")),
+        state=dim_state(inputs.city_demographics, rows_bound=sizes.get("city_demographics")),
         time=dim_time(valid_arrivals(inputs.arrivals)),
         entry_mode=dim_entry_mode(spark),
         visa_category=dim_visa_category(spark),

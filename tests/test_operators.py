@@ -239,3 +239,14 @@ def test_approximate_quantiles_meet_rank_bounds(spark, sf01):
         for q, v in ((0.5, r.median_stay), (0.9, r.p90_stay)):
             assert sum(x <= v for x in values) >= (q - 0.01) * len(values)
             assert sum(x >= v for x in values) >= (1 - q - 0.01) * len(values)
+
+
+def test_range_keys_match_single_pass(spark):
+    from starforge.operators.keys import range_keys
+
+    df = spark.range(0, 3000).select((F.col("id") * 7919 % 3000).alias("code"), (F.col("id") % 3).alias("g"))
+    single = {r.code: r.id for r in sequential_keys(df, ["code"]).collect()}
+    ranged = {r.code: r.id for r in range_keys(df.repartition(7), ["code"], partitions=5).collect()}
+    assert ranged == single
+    desc = {r.code: r.id for r in range_keys(df, [F.col("code").desc()], start=10).collect()}
+    assert desc[2999] == 10 and desc[0] == 3009
