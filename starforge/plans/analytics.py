@@ -257,6 +257,25 @@ def link_visitor_records(valid: DataFrame) -> DataFrame:
     )
 
 
+def overstays_by_country(resident: DataFrame) -> DataFrame:
+    """Per country of residence: departures after the admitted-until date.
+
+    ``dtaddto`` holds the admitted-until date as ``MMDDYYYY`` (or ``D/S``, admitted for the
+    duration of status, which has no end date). Counted are valid arrivals whose
+    admitted-until date parses: ``with_limit``; ``overstays`` left after it;
+    ``overstay_share`` = overstays / with_limit.
+    """
+    until = F.to_date(F.try_to_timestamp(F.col("dtaddto"), F.lit("MMddyyyy")))
+    dated = resident.select(
+        "country_name", until.alias("until"), epoch_days_to_date("depdate").alias("departure")
+    ).where(F.col("until").isNotNull())
+    out = dated.groupBy("country_name").agg(
+        F.count(F.lit(1)).alias("with_limit"),
+        F.count_if(F.col("departure") > F.col("until")).alias("overstays"),
+    )
+    return out.withColumn("overstay_share", share("overstays", "with_limit"))
+
+
 def port_ranking(valid: DataFrame, ports: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` listed ports with most valid arrivals: rank, code, location, visitor_count.
 
@@ -354,6 +373,10 @@ def run_link_visitor_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return link_visitor_records(_valid(spark, source_dir))
 
 
+def run_overstays_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return overstays_by_country(_resident(spark, source_dir))
+
+
 def run_top_n(spark: SparkSession, source_dir: str) -> DataFrame:
     ins = read_inputs(spark, source_dir)
     return port_ranking(valid_arrivals(ins.arrivals), port_list(ins.port_codes))
@@ -457,3 +480,12 @@ TOP_N_SQL = with_sql(VALID_ARRIVALS_SQL, PORT_LIST_SQL) + """SELECT CAST(row_num
   FROM (SELECT i94port, count(*) AS visitor_count FROM valid GROUP BY 1) c
   JOIN ports p ON c.i94port = p.code GROUP BY p.code, c.visitor_count) t
 ORDER BY rank LIMIT 20"""
+
+OVERSTAYS_BY_COUNTRY_SQL = _RESIDENT + """, dated AS (
+  SELECT country_name, CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) AS until,
+         DATE '1960-01-01' + TRY_CAST(trunc(depdate) AS INTEGER) AS departure
+  FROM resident
+)
+SELECT country_name, count(*) AS with_limit, count(*) FILTER (WHERE departure > until) AS overstays,
+  CAST(count(*) FILTER (WHERE departure > until) AS DOUBLE) / count(*) AS overstay_share
+FROM dated WHERE until IS NOT NULL GROUP BY country_name"""

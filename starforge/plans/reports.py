@@ -141,6 +141,17 @@ def state_visitor_share(star: Star) -> DataFrame:
     )
 
 
+def visitors_by_visa_category(star: Star) -> DataFrame:
+    """(visa_type, visitor_count), largest first: arrivals per visa category label.
+
+    Uses the fact's visa category key; records with an unknown category are not counted.
+    """
+    counts = _counts_with(
+        star, ["visa_category_id"], [(star.dims.visa_category, "visa_category_id", {"visa_type": "visa_type"})]
+    )
+    return sort_by_count(_sum_counts(counts, ["visa_type"]), ties=["visa_type"])
+
+
 def star_join_rows(star: Star, role: str = "residence") -> DataFrame:
     """Fact rows fully matched to country and arrival date, with names and the quarter.
 
@@ -253,6 +264,10 @@ def run_state_visitor_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return state_visitor_share(star_from(spark, source_dir))
 
 
+def run_visitors_by_visa_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visitors_by_visa_category(star_from(spark, source_dir))
+
+
 def run_star_join(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_join_rows(star_from(spark, source_dir))
 
@@ -336,3 +351,8 @@ CHECK_NON_EMPTY_SQL = "\nUNION ALL ".join(
         ("visitors_by_port", VISITORS_BY_PORT_SQL),
     ]
 )
+
+VISITORS_BY_VISA_CATEGORY_SQL = with_sql(VALID_ARRIVALS_SQL) + """SELECT c.visa_type, count(*) AS visitor_count
+FROM valid v JOIN (VALUES (1, 'Business'), (2, 'Pleasure'), (3, 'Student')) c(code, visa_type)
+  ON TRY_CAST(trunc(v.i94visa) AS INTEGER) = c.code
+GROUP BY 1 ORDER BY visitor_count DESC"""

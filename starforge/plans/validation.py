@@ -160,6 +160,24 @@ def run_align_key_types(spark: SparkSession, source_dir: str) -> DataFrame:
     return joined.select("i94res", F.col("_code").alias("country_code"))
 
 
+def rejection_summary(arrivals: DataFrame) -> DataFrame:
+    """Rejected records per filing period and combination of failed rules.
+
+    Columns: i94yr, i94mon (int), reasons (failed rule names joined by ','), rows. A feed
+    whose rejections jump for one month or one rule shows up here first.
+    """
+    rejected = rejected_rows(arrivals.select("i94yr", "i94mon", "arrdate", "depdate", "gender"), arrival_rules())
+    return count_by(
+        rejected.select(to_int("i94yr").alias("i94yr"), to_int("i94mon").alias("i94mon"), "reasons"),
+        ["i94yr", "i94mon", "reasons"],
+        "rows",
+    )
+
+
+def run_rejection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rejection_summary(read_raw(spark, source_dir, "arrivals"))
+
+
 def run_count_by(spark: SparkSession, source_dir: str) -> DataFrame:
     valid = valid_arrivals(read_raw(spark, source_dir, "arrivals"))
     return count_by(
@@ -244,3 +262,6 @@ COLUMN_PROFILE_SQL = "\nUNION ALL ".join(
     f'count(DISTINCT "{c}") AS distinct_values FROM arrivals'
     for c in ARRIVAL_COLUMNS
 )
+
+REJECTION_SUMMARY_SQL = f"""SELECT CAST(trunc(i94yr) AS INTEGER) AS i94yr, CAST(trunc(i94mon) AS INTEGER) AS i94mon, reasons,
+  count(*) AS rows FROM ({REJECTED_ROWS_SQL}) t GROUP BY 1, 2, 3"""
