@@ -81,13 +81,15 @@ def check_primary_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def check_foreign_keys(
-    fact: DataFrame, links: dict[str, DataFrame], resolves: dict[str, object] | None = None
+    fact: DataFrame, links: dict[str, DataFrame], bounded: bool = False
 ) -> DataFrame:
     """Per link ``{fk column: dimension}``: fact rows whose key is NULL and orphan keys.
 
     ``null_keys`` counts rows whose key did not resolve (NULL); ``orphan_keys`` counts
     non-NULL keys absent from the dimension's ``id`` (0 in a correct build). All links are
-    checked in one pass over the fact, each dimension's ids joined as a broadcast flag.
+    checked in one pass over the fact, each dimension's ids joined as a broadcast flag
+    (``bounded=True`` when the dimensions are already proven small; otherwise each is
+    counted first).
     """
     from starforge.operators.lookup import checked_broadcast
 
@@ -95,7 +97,8 @@ def check_foreign_keys(
     for fk, dim in links.items():
         ids = dim.select(F.col("id").alias(f"_id_{fk}")).distinct()
         ids = ids.withColumn(f"_hit_{fk}", F.lit(True))
-        flagged = flagged.join(checked_broadcast(ids), F.col(fk) == F.col(f"_id_{fk}"), "left")
+        side = F.broadcast(ids) if bounded else checked_broadcast(ids)
+        flagged = flagged.join(side, F.col(fk) == F.col(f"_id_{fk}"), "left")
     aggs = []
     for fk in links:
         aggs.append(F.count_if(F.col(fk).isNull()).alias(f"n_{fk}"))
