@@ -218,6 +218,30 @@ def fact_from_clean(clean: DataFrame, dims: Dimensions, columns: list[str] | Non
     )
 
 
+# Keys resolved through a conformed code: fact key -> (raw code, dimension, code column, sentinel).
+_CONFORMED_KEYS = {
+    "country_of_citizenship_id": ("i94cit", "country", "country_code", UNKNOWN_COUNTRY),
+    "country_of_residence_id": ("i94res", "country", "country_code", UNKNOWN_COUNTRY),
+    "port_of_entry_id": ("i94port", "port", "code", UNKNOWN_PORT),
+}
+
+
+def conformed_key(df: DataFrame, dims: Dimensions, fk: str) -> DataFrame:
+    """Add ``fk`` in one broadcast join: the id of the row whose code equals the raw code,
+    or, for codes matching no row (and NULL), the id of the dimension's sentinel row if it
+    has one (NULL otherwise). Equal to conforming the code first and then looking it up,
+    with one join instead of two. Requires checked dimensions (unique codes)."""
+    raw, dim_name, dim_code, sentinel = _CONFORMED_KEYS[fk]
+    dim = getattr(dims, dim_name)
+    code = to_int(raw) if dim_code == "country_code" else F.col(raw)
+    side = dim.select(F.col(dim_code).alias("_code"), F.col("id").alias("_id"))
+    sentinel_id = dim.where(F.col(dim_code) == F.lit(sentinel)).select("id").scalar()
+    joined = df.join(F.broadcast(side), code == F.col("_code"), "left")
+    return joined.withColumn(
+        fk, F.when(F.col("_code").isNotNull(), F.col("_id")).otherwise(sentinel_id)
+    ).drop("_code", "_id")
+
+
 def fact_arrivals(
     arrivals: DataFrame,
     country_codes: DataFrame,
@@ -227,17 +251,31 @@ def fact_arrivals(
 ) -> DataFrame:
     """Fact rows for valid arrivals (repeats kept) with keys to all six dimensions.
 
-    ``columns`` limits the result (and the lookups performed) to part of the fact.
+    ``columns`` limits the result (and the lookups performed) to part of the fact. With
+    checked dimensions each key costs one broadcast join on the raw code; otherwise codes
+    are conformed against the raw lookups first and then looked up.
     """
     columns = columns or FACT_COLUMNS
-    needed = []
-    for c in columns:
-        for n in _NEEDS.get(c, [c]):
-            if n not in needed:
-                needed.append(n)
-    clean = clean_arrivals(
-        arrivals, country_codes, port_codes, needed, bounded=dims.checked,
-        countries=dims.country if dims.checked else None,
-        ports=dims.port if dims.checked else None,
+    if not dims.checked:
+        needed = []
+        for c in columns:
+            for n in _NEEDS.get(c, [c]):
+                if n not in needed:
+                    needed.append(n)
+        clean = clean_arrivals(arrivals, country_codes, port_codes, needed)
+        return fact_from_clean(clean, dims, columns)
+    valid = valid_arrivals(arrivals.select(*ARRIVAL_COLUMNS))
+    if "id" in columns:
+        valid = valid.withColumn("id", period_row_ids("i94yr", "i94mon"))
+    for fk in _CONFORMED_KEYS:
+        if fk in columns:
+            valid = conformed_key(valid, dims, fk)
+    keyed = resolve_keys(valid, dims, [c for c in columns if c in FACT_KEYS and c not in _CONFORMED_KEYS])
+    return keyed.select(
+        *[
+            _FACT_EXPRESSIONS[c]().alias(c) if c in _FACT_EXPRESSIONS
+            else to_bigint("cicid").alias("cicid") if c == "cicid"
+            else F.col(c)
+            for c in columns
+        ]
     )
-    return fact_from_clean(clean, dims, columns)
