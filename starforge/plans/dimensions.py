@@ -15,6 +15,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from starforge.functions import calendar_parts, date_key, epoch_days_to_date, percentage, whole_days
 from starforge.operators.cleaning import distinct_values, union_values
 from starforge.operators.keys import sequential_keys
+from starforge.sources.readers import literal_table
 from starforge.plans.inputs import (
     ENTRY_MODES,
     VISA_CATEGORIES,
@@ -94,7 +95,7 @@ def _literal_dimension(
         ]
     )
     data = [(i + 1, c, name) for i, (c, name) in enumerate(sorted(rows))]
-    return spark.createDataFrame(data, schema)
+    return literal_table(spark, data, schema)
 
 
 def dim_entry_mode(spark: SparkSession) -> DataFrame:

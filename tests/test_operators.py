@@ -250,3 +250,25 @@ def test_range_keys_match_single_pass(spark):
     assert ranged == single
     desc = {r.code: r.id for r in range_keys(df, [F.col("code").desc()], start=10).collect()}
     assert desc[2999] == 10 and desc[0] == 3009
+
+
+def test_percentage_is_null_for_zero_population(spark):
+    from starforge.functions import percentage
+
+    df = spark.createDataFrame([(10, 40), (5, 0), (None, 3)], "part long, whole long")
+    assert [r.p for r in df.select(percentage("part", "whole").alias("p")).collect()] == [25.0, None, None]
+
+
+def test_fill_unknown_keeps_empty_strings(spark):
+    from starforge.functions import fill_unknown
+
+    df = spark.createDataFrame([(None,), ("",), ("EXEC",)], "visapost string")
+    assert [r.v for r in df.select(fill_unknown("visapost").alias("v")).collect()] == ["Unknown", "", "EXEC"]
+
+
+def test_project_rename_orders_and_renames(spark):
+    from starforge.operators.columns import project_rename
+
+    df = spark.createDataFrame([(1, "a", 2.0)], "x int, y string, z double")
+    out = project_rename(df, {"z": "score", "x": "id"})
+    assert out.columns == ["score", "id"] and tuple(out.first()) == (2.0, 1)
