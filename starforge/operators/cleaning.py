@@ -54,15 +54,14 @@ def rejected_rows(df: DataFrame, rules: list[Rule], reasons: str = "reasons") ->
 def keep_first(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Keep, per key, the row with the lowest ``order`` value (e.g. the first in file order).
 
-    Written as ``min_by`` in a grouped aggregate rather than a ranking window, so the work
-    is combined map-side: a key holding a large share of the rows never lands whole in one
-    task. ``order`` must be unique within a key for the result to be repeatable.
+    Written as a grouped ``min`` over (order, row) rather than a ranking window, so the
+    work is combined map-side: a key holding a large share of the rows never lands whole
+    in one task. ``order`` must be unique within a key for the result to be repeatable.
     """
     others = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(
-        F.min_by(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_first")
-    )
-    return picked.select(*[F.col(k) for k in keys], "_first.*").select(*df.columns)
+    ranked = F.struct(F.col(order).alias("_o"), F.struct(*[F.col(c) for c in others]).alias("row"))
+    picked = df.groupBy(*keys).agg(F.min(ranked).alias("_first"))
+    return picked.select(*[F.col(k) for k in keys], "_first.row.*").select(*df.columns)
 
 
 def distinct_values(df: DataFrame, columns: list[str]) -> DataFrame:

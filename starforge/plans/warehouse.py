@@ -220,18 +220,20 @@ def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     The winner has the greatest ``dtadfile`` (NULL lowest), then comes from ``updates``,
     then has the greater ``depdate`` (NULL lowest); remaining ties go to the greater
     ``arrdate``, ``gender``, ``matflag``, ``i94yr``, ``i94mon`` (NULL lowest), so the
-    choice is repeatable. ``max_by`` in a grouped aggregate is
+    choice is repeatable. A grouped ``max`` over (order fields, row) is
     combined map-side, so a record number repeated very often is reduced before the
     shuffle. Adds ``from_resent``; columns only ``updates`` has are NULL on old rows.
     """
     both = current.withColumn("from_resent", F.lit(False)).unionByName(
         updates.withColumn("from_resent", F.lit(True)), allowMissingColumns=True
     )
-    keyed = both.withColumn("_cicid", to_bigint("cicid"))
-    cols = [c for c in keyed.columns if c != "_cicid"]
-    order = F.struct(*[F.col(c) for c in MERGE_ORDER])
-    won = keyed.groupBy("_cicid").agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("w"))
-    return won.select("w.*")
+    cols = both.columns
+    ranked = F.struct(
+        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(MERGE_ORDER)],
+        F.struct(*[F.col(c) for c in cols]).alias("row"),
+    )
+    won = both.groupBy(to_bigint("cicid").alias("_cicid")).agg(F.max(ranked).alias("w"))
+    return won.select("w.row.*")
 
 
 def merged_view(merged: DataFrame) -> DataFrame:
