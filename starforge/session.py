@@ -11,9 +11,10 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a folder every executor can reach (HDFS, object store). When
-    the session names none (a local test session), a private folder is created and set as
-    the checkpoint directory, so ``DataFrame.checkpoint()`` works too.
+    On a cluster this must be a folder every executor can reach (HDFS, object store), and
+    a cluster session that names none is refused. Only a local session (``local[...]``
+    master) without one gets a private temporary folder, set as its checkpoint directory
+    so ``DataFrame.checkpoint()`` works too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -22,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="starforge-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
