@@ -30,14 +30,6 @@ def _ordering(order: list[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
 
 
-def ensure_bounded(df: DataFrame, max_rows: int, what: str) -> int:
-    """Count ``df`` up to ``max_rows + 1`` rows and raise if it holds more than ``max_rows``."""
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what} holds more than {max_rows} rows; it is not dimension-sized")
-    return n
-
-
 def sequential_keys(
     df: DataFrame,
     order: list[str | Column],

@@ -21,32 +21,6 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def _key_stats(df: DataFrame, keys: list[str]) -> tuple[int, int, list]:
-    """One pass over a lookup: its row count and how often the most repeated key occurs."""
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    per_key = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(present).alias("_present")
-    )
-    row = per_key.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-        F.coalesce(F.max("_present"), F.lit(0)).alias("top"),
-        F.max_by(F.struct(*keys), "_present").alias("hot"),
-    ).first()
-    return int(row["rows"]), int(row["top"]), list(row["hot"] or [])
-
-
-def require_unique(df: DataFrame, keys: list[str], what: str) -> int:
-    """Raise if a non-NULL key value occurs on more than one row; return the row count."""
-    rows, top, hot = _key_stats(df, keys)
-    if top > 1:
-        raise ValueError(
-            f"{what}: key {keys} value {tuple(hot)} occurs {top} times; joining would multiply rows"
-        )
-    return rows
-
-
 def conform(
     df: DataFrame,
     code: Column,

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
-    LongType,
     StringType,
     StructField,
     StructType,
@@ -191,8 +190,3 @@ def schema_drift(
         ]
     )
     return spark.createDataFrame(rows, schema)
-
-
-COUNT_SCHEMA = StructType(
-    [StructField("table_name", StringType(), False), StructField("row_count", LongType(), False)]
-)

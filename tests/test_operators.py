@@ -272,3 +272,13 @@ def test_project_rename_orders_and_renames(spark):
     df = spark.createDataFrame([(1, "a", 2.0)], "x int, y string, z double")
     out = project_rename(df, {"z": "score", "x": "id"})
     assert out.columns == ["score", "id"] and tuple(out.first()) == (2.0, 1)
+
+
+def test_star_join_keeps_only_matched_rows(spark):
+    from starforge.operators.lookup import star_join
+
+    fact = spark.createDataFrame([(1, 10, 7), (2, 11, 7), (3, None, 8)], "k int, country_id long, day_id long")
+    country = spark.createDataFrame([(10, "ALPHA")], "id long, name string")
+    day = spark.createDataFrame([(7, 1), (8, 2)], "id long, quarter int")
+    out = star_join(fact, [(country, "country_id", {"name": "country"}), (day, "day_id", {"quarter": "quarter"})])
+    assert [(r.k, r.country, r.quarter) for r in out.collect()] == [(1, "ALPHA", 1)]
