@@ -203,11 +203,59 @@ CONFORM_COUNTRIES_SQL = with_sql(VALID_ARRIVALS_SQL, COUNTRY_LIST_SQL) + """SELE
        THEN TRY_CAST(trunc(i94res) AS INTEGER) ELSE 9999 END AS i94res_cleaned
 FROM valid"""
 
-LOOKUP_STATE_KEY_NAMES_SQL = with_sql(VALID_ARRIVALS_SQL, STATE_TOTALS_SQL) + """SELECT TRY_CAST(trunc(v.cicid) AS BIGINT) AS cicid, v.i94addr, s.state
-FROM valid v LEFT JOIN states s ON v.i94addr = s.state_code"""
+# Dimensions number their rows in natural-key order, so their ids can be stated in SQL too.
+DIM_COUNTRY_SQL = with_sql(COUNTRY_LIST_SQL) + """SELECT CAST(row_number() OVER (ORDER BY country_code, line_no) AS BIGINT) AS id,
+  region, country_code, country_name FROM countries"""
 
-LOOKUP_MODE_KEY_NAMES_SQL = with_sql(VALID_ARRIVALS_SQL) + """SELECT TRY_CAST(trunc(cicid) AS BIGINT) AS cicid,
-  TRY_CAST(trunc(i94mode) AS INTEGER) AS i94mode,
-  CASE TRY_CAST(trunc(i94mode) AS INTEGER) WHEN 1 THEN 'Air' WHEN 2 THEN 'Sea' WHEN 3 THEN 'Land'
-       WHEN 9 THEN 'Not Reported' END AS entry_type
-FROM valid"""
+SURROGATE_KEYS_SQL = with_sql(COUNTRY_LIST_SQL) + """SELECT country_code,
+  CAST(row_number() OVER (ORDER BY country_code, line_no) AS BIGINT) AS id FROM countries"""
+
+DIM_PORT_SQL = with_sql(PORT_LIST_SQL) + """SELECT CAST(row_number() OVER (ORDER BY code, line_no) AS BIGINT) AS id,
+  code, location, state FROM ports"""
+
+DIM_STATE_SQL = with_sql(STATE_TOTALS_SQL) + """SELECT CAST(row_number() OVER (ORDER BY state_code, state) AS BIGINT) AS id,
+  state, state_code AS state_province_code, state_population, foreign_population,
+  CASE WHEN state_population = 0 THEN NULL
+       ELSE CAST(foreign_population AS DOUBLE) * 100.0 / state_population END AS percentage_foreign_population
+FROM states"""
+
+DIM_TIME_SQL = with_sql(VALID_ARRIVALS_SQL) + """SELECT CAST(year(dt) * 10000 + month(dt) * 100 + day(dt) AS BIGINT) AS id,
+  i94_date, dt AS date, CAST(month(dt) AS INTEGER) AS month, CAST(year(dt) AS INTEGER) AS year,
+  CAST(day(dt) AS INTEGER) AS day, CAST(quarter(dt) AS INTEGER) AS quarter
+FROM (SELECT DISTINCT d AS i94_date, DATE '1960-01-01' + d AS dt FROM (
+  SELECT TRY_CAST(trunc(arrdate) AS INTEGER) AS d FROM valid
+  UNION ALL SELECT TRY_CAST(trunc(depdate) AS INTEGER) FROM valid) t) u"""
+
+LOOKUP_DATE_KEYS_SQL = with_sql(VALID_ARRIVALS_SQL) + """SELECT TRY_CAST(trunc(cicid) AS BIGINT) AS cicid, a AS arrival_date,
+  d AS departure_date, CAST(year(a) * 10000 + month(a) * 100 + day(a) AS BIGINT) AS arrival_date_id,
+  CAST(year(d) * 10000 + month(d) * 100 + day(d) AS BIGINT) AS departure_date_id
+FROM (SELECT cicid, DATE '1960-01-01' + TRY_CAST(trunc(arrdate) AS INTEGER) AS a,
+             DATE '1960-01-01' + TRY_CAST(trunc(depdate) AS INTEGER) AS d FROM valid) t"""
+
+LOOKUP_MODE_KEY_SQL = with_sql(VALID_ARRIVALS_SQL) + """SELECT TRY_CAST(trunc(v.cicid) AS BIGINT) AS cicid,
+  TRY_CAST(trunc(v.i94mode) AS INTEGER) AS i94mode, m.entry_type, m.id AS i94_entry_mode_id
+FROM valid v LEFT JOIN (VALUES (1, 'Air', CAST(1 AS BIGINT)), (2, 'Sea', 2), (3, 'Land', 3), (9, 'Not Reported', 4))
+  m(code, entry_type, id) ON TRY_CAST(trunc(v.i94mode) AS INTEGER) = m.code"""
+
+LOOKUP_COUNTRY_KEYS_SQL = with_sql(VALID_ARRIVALS_SQL, COUNTRY_LIST_SQL) + """, dim AS (
+  SELECT CAST(row_number() OVER (ORDER BY country_code, line_no) AS BIGINT) AS id, country_code, country_name
+  FROM countries
+)
+SELECT TRY_CAST(trunc(v.cicid) AS BIGINT) AS cicid, c.country_name AS citizenship_name,
+  r.country_name AS residence_name, c.id AS country_of_citizenship_id, r.id AS country_of_residence_id
+FROM valid v
+LEFT JOIN dim c ON TRY_CAST(trunc(v.i94cit) AS INTEGER) = c.country_code
+LEFT JOIN dim r ON TRY_CAST(trunc(v.i94res) AS INTEGER) = r.country_code"""
+
+LOOKUP_PORT_KEY_SQL = with_sql(VALID_ARRIVALS_SQL, PORT_LIST_SQL) + """, dim AS (
+  SELECT CAST(row_number() OVER (ORDER BY code, line_no) AS BIGINT) AS id, code, location FROM ports
+)
+SELECT TRY_CAST(trunc(v.cicid) AS BIGINT) AS cicid,
+  CASE WHEN d.code IS NULL THEN 'xxx' ELSE v.i94port END AS i94port_cleaned, d.location, d.id AS port_of_entry_id
+FROM valid v LEFT JOIN dim d ON v.i94port = d.code"""
+
+LOOKUP_STATE_KEY_SQL = with_sql(VALID_ARRIVALS_SQL, STATE_TOTALS_SQL) + """, dim AS (
+  SELECT CAST(row_number() OVER (ORDER BY state_code, state) AS BIGINT) AS id, state, state_code FROM states
+)
+SELECT TRY_CAST(trunc(v.cicid) AS BIGINT) AS cicid, v.i94addr, d.state, d.id AS destination_state_id
+FROM valid v LEFT JOIN dim d ON v.i94addr = d.state_code"""

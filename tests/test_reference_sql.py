@@ -28,6 +28,16 @@ CASES = [
     (lookups.run_percentage, lookups.PERCENTAGE_SQL),
     (lookups.run_conform_port, lookups.CONFORM_PORT_SQL),
     (lookups.run_conform_countries, lookups.CONFORM_COUNTRIES_SQL),
+    (lookups.run_dim_country, lookups.DIM_COUNTRY_SQL),
+    (lookups.run_surrogate_keys, lookups.SURROGATE_KEYS_SQL),
+    (lookups.run_dim_port, lookups.DIM_PORT_SQL),
+    (lookups.run_dim_state, lookups.DIM_STATE_SQL),
+    (lookups.run_dim_time, lookups.DIM_TIME_SQL),
+    (lookups.run_lookup_date_keys, lookups.LOOKUP_DATE_KEYS_SQL),
+    (lookups.run_lookup_mode_key, lookups.LOOKUP_MODE_KEY_SQL),
+    (lookups.run_lookup_country_keys, lookups.LOOKUP_COUNTRY_KEYS_SQL),
+    (lookups.run_lookup_port_key, lookups.LOOKUP_PORT_KEY_SQL),
+    (lookups.run_lookup_state_key, lookups.LOOKUP_STATE_KEY_SQL),
     (validation.run_filter_valid, validation.FILTER_VALID_SQL),
     (validation.run_rejected_rows, validation.REJECTED_ROWS_SQL),
     (validation.run_negative_dates, validation.NEGATIVE_DATES_SQL),
