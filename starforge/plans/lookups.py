@@ -103,12 +103,16 @@ def run_conform_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def country_keys(clean: DataFrame, countries: DataFrame, bounded: bool = False) -> DataFrame:
-    """Names and ids of both country roles (NULL where the code is unknown)."""
+def country_keys(clean: DataFrame, countries: DataFrame, checked: bool = False) -> DataFrame:
+    """Names and ids of both country roles (NULL where the code is unknown).
+
+    ``checked``: ``countries`` is a checked dimension (bounded, unique codes)."""
     out = lookup(clean, F.col("i94cit_cleaned"), countries, "country_code",
-                 {"country_name": "citizenship_name", "id": "country_of_citizenship_id"}, bounded=bounded)
+                 {"country_name": "citizenship_name", "id": "country_of_citizenship_id"},
+                 bounded=checked, check_unique=not checked)
     out = lookup(out, F.col("i94res_cleaned"), countries, "country_code",
-                 {"country_name": "residence_name", "id": "country_of_residence_id"}, bounded=bounded)
+                 {"country_name": "residence_name", "id": "country_of_residence_id"},
+                 bounded=checked, check_unique=not checked)
     return out
 
 
@@ -117,7 +121,7 @@ def run_lookup_country_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     dims = build_dimensions(spark, ins)
     clean = clean_arrivals(ins.arrivals, ins.country_codes, ins.port_codes,
                            ["cicid", "i94cit_cleaned", "i94res_cleaned"], bounded=True)
-    return country_keys(clean, dims.country, bounded=True).select(
+    return country_keys(clean, dims.country, checked=True).select(
         "cicid", "citizenship_name", "residence_name",
         "country_of_citizenship_id", "country_of_residence_id",
     )
@@ -154,7 +158,7 @@ def run_lookup_port_key(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = clean_arrivals(ins.arrivals, ins.country_codes, ins.port_codes,
                            ["cicid", "i94port_cleaned"], bounded=True)
     out = lookup(clean, F.col("i94port_cleaned"), dims.port, "code",
-                 {"location": "location", "id": "port_of_entry_id"}, bounded=True)
+                 {"location": "location", "id": "port_of_entry_id"}, bounded=True, check_unique=False)
     return out.select("cicid", "i94port_cleaned", "location", "port_of_entry_id")
 
 
@@ -163,7 +167,7 @@ def run_lookup_mode_key(spark: SparkSession, source_dir: str) -> DataFrame:
     dims = build_dimensions(spark, ins)
     clean = clean_arrivals(ins.arrivals, ins.country_codes, ins.port_codes, ["cicid", "i94mode"])
     out = lookup(clean, to_int("i94mode"), dims.entry_mode, "entry_type_code",
-                 {"entry_type": "entry_type", "id": "i94_entry_mode_id"}, bounded=True)
+                 {"entry_type": "entry_type", "id": "i94_entry_mode_id"}, bounded=True, check_unique=False)
     return out.select("cicid", to_int("i94mode").alias("i94mode"), "entry_type", "i94_entry_mode_id")
 
 
