@@ -276,6 +276,13 @@ def overstays_by_country(resident: DataFrame) -> DataFrame:
     return out.withColumn("overstay_share", share("overstays", "with_limit"))
 
 
+def visitors_by_visa_type_quarter(valid: DataFrame) -> DataFrame:
+    """(visatype as given, quarter of the arrival date, visitor_count); NULL is a class."""
+    return count_by(
+        valid.select("visatype", F.quarter(_arrival_date()).alias("quarter")), ["visatype", "quarter"]
+    )
+
+
 def port_ranking(valid: DataFrame, ports: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` listed ports with most valid arrivals: rank, code, location, visitor_count.
 
@@ -373,6 +380,10 @@ def run_link_visitor_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return link_visitor_records(_valid(spark, source_dir))
 
 
+def run_visitors_by_visa_type_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visitors_by_visa_type_quarter(_valid(spark, source_dir))
+
+
 def run_overstays_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return overstays_by_country(_resident(spark, source_dir))
 
@@ -489,3 +500,8 @@ OVERSTAYS_BY_COUNTRY_SQL = _RESIDENT + """, dated AS (
 SELECT country_name, count(*) AS with_limit, count(*) FILTER (WHERE departure > until) AS overstays,
   CAST(count(*) FILTER (WHERE departure > until) AS DOUBLE) / count(*) AS overstay_share
 FROM dated WHERE until IS NOT NULL GROUP BY country_name"""
+
+VISITORS_BY_VISA_TYPE_QUARTER_SQL = with_sql(VALID_ARRIVALS_SQL) + """SELECT visatype,
+  CAST(quarter(DATE '1960-01-01' + TRY_CAST(trunc(arrdate) AS INTEGER)) AS INTEGER) AS quarter,
+  count(*) AS visitor_count
+FROM valid GROUP BY 1, 2"""

@@ -80,6 +80,7 @@ CASES = [
     (analytics.run_visitors_rollup_region_country, analytics.VISITORS_ROLLUP_REGION_COUNTRY_SQL),
     (analytics.run_top_n, analytics.TOP_N_SQL),
     (analytics.run_overstays_by_country, analytics.OVERSTAYS_BY_COUNTRY_SQL),
+    (analytics.run_visitors_by_visa_type_quarter, analytics.VISITORS_BY_VISA_TYPE_QUARTER_SQL),
     (validation.run_rejection_summary, validation.REJECTION_SUMMARY_SQL),
     (reports.run_visitors_by_visa_category, reports.VISITORS_BY_VISA_CATEGORY_SQL),
 ]
