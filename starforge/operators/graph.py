@@ -33,8 +33,8 @@ def pair_components(pairs: DataFrame) -> DataFrame:
     """
     spark = pairs.sparkSession
     root = scratch_dir(spark, "components")
-    known = pairs.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
-    both = known.unionByName(known.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = pairs.where("a IS NOT NULL AND b IS NOT NULL").select(F.explode(ways).alias("way")).select("way.*")
     links = _stored(both.distinct(), root)
     rounds: list[DataFrame] = []
     left = links
