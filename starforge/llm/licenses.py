@@ -53,14 +53,14 @@ FIRST = {text.split()[0] for texts in SENTENCES.values() for text in texts} | {"
 def known_sentence(text: str, parts: list[tuple[int, int]]) -> tuple[str, int] | None:
     """The known sentence that the first of these lines begins, and how many lines it takes.
 
-    The longest fixed sentence comes first. One with open words ends with the first full sentence that fits.
+    The longest fixed sentence comes first. One with open words ends where the first full sentence or paragraph that fits does.
     """
     wordings = [normalise(text[parts[0][0] : end]) for _, end in parts]
     for lines in range(len(parts), 0, -1):
         if name := PLAIN.get(wordings[lines - 1]):
             return name, lines
     for lines, (_, end) in enumerate(parts, 1):
-        if text[end - 1] in ".;:!?" or lines == len(parts):
+        if text[end - 1] in ".;:!?" or text[end : end + 2] in ("\n\n", "") or lines == len(parts):
             for pattern, name in OPEN:
                 if pattern.match(wordings[lines - 1]):
                     return name, lines
