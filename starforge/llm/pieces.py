@@ -175,7 +175,8 @@ def encode_pieces(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        found = [encoder(vocabulary).encode(value.as_py() or "") for value in texts]
+        encode_text = encoder(vocabulary).encode
+        found = [encode_text(value.as_py() or "") for value in texts]
         ends = np.cumsum([0, *[len(ids) // 4 for ids in found]]).astype(np.int32)
         return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), dtype=np.int32))
 
@@ -187,7 +188,8 @@ def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        return pa.array([encoder(vocabulary).decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in rows], pa.string())
+        decode_ids = encoder(vocabulary).decode
+        return pa.array([decode_ids(row.values.to_numpy().tolist() if row.is_valid else []) for row in rows], pa.string())
 
     return decode(ids)
 
