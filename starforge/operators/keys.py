@@ -99,31 +99,32 @@ def extend_keys(
     return existing.unionByName(fresh.select(*existing.columns))
 
 
-# Bit layout of period_row_ids: period (yyyymm) | input split | row within the split.
-_SPLIT_BITS = 19
-_ROW_BITS = 24
+# Bit layout of period_row_ids: months from 1900 | input split | row within the split.
+_PERIOD_BITS = 12
+_SPLIT_BITS = 23
+_ROW_BITS = 28
+
+
+def pack_row_id(year: Column, month: Column, position: Column) -> Column:
+    """One positive bigint from a month and a row's place as ``monotonically_increasing_id`` gives it.
+
+    Raises beyond 2**23 splits (1 PiB at 128 MiB each), 2**28 rows in one, or the year 2240.
+    """
+    split, row = F.shiftright(position, 33), position.bitwiseAND(F.lit((1 << 33) - 1))
+    period = (year.try_cast("bigint") - 1900) * 12 + month.try_cast("bigint")
+    packed = F.shiftleft(period, _SPLIT_BITS + _ROW_BITS) + F.shiftleft(split, _ROW_BITS) + row
+    fits = (split < 1 << _SPLIT_BITS) & (row < 1 << _ROW_BITS) & period.between(1, (1 << _PERIOD_BITS) - 1)
+    return F.when(fits, packed).otherwise(F.raise_error(F.lit("a row's place does not fit its id")).cast("bigint"))
 
 
 def period_row_ids(year: str | Column, month: str | Column) -> Column:
     """A unique positive bigint per row, computed where the row is read.
 
-    High bits hold the filing period ``yyyymm``, so ids of different periods never collide
-    and one period can be rebuilt alone. The low bits hold the input split and the row's
-    position in it (from ``monotonically_increasing_id``). Evaluate it directly over the
-    scan so recomputation after a lost executor reproduces the same values. Raises if a
-    split exceeds the layout (2**24 rows per split, 2**19 splits).
+    High bits hold the filing month, so ids of different months never collide and one month
+    can be rebuilt alone. The low bits hold the input split and the row's position in it.
+    Evaluate it directly over the scan so recomputation after a lost executor reproduces the
+    same values. See :func:`pack_row_id` for its bounds.
     """
     y = F.col(year) if isinstance(year, str) else year
     m = F.col(month) if isinstance(month, str) else month
-    mid = F.monotonically_increasing_id()
-    split = F.shiftright(mid, 33)
-    row = mid.bitwiseAND(F.lit((1 << 33) - 1))
-    period = (y.try_cast("bigint") * 100 + m.try_cast("bigint"))
-    packed = (
-        F.shiftleft(period, _SPLIT_BITS + _ROW_BITS)
-        + F.shiftleft(split, _ROW_BITS)
-        + row
-    )
-    return F.when(
-        (split < F.lit(1 << _SPLIT_BITS)) & (row < F.lit(1 << _ROW_BITS)), packed
-    ).otherwise(F.raise_error(F.lit("input split too large for period_row_ids")).cast("bigint"))
+    return pack_row_id(y, m, F.monotonically_increasing_id())

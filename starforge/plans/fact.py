@@ -31,6 +31,7 @@ from starforge.plans.inputs import (
     port_list,
     valid_arrivals,
 )
+from starforge.session import scratch_dir
 
 CLEAN_COLUMNS = [
     "id", "cicid", "i94yr", "i94mon", "i94cit_cleaned", "i94res_cleaned", "i94port_cleaned",
@@ -131,26 +132,35 @@ class Dimensions:
         return replace(self, checked=True)
 
     def materialize(self) -> "Dimensions":
-        """Cache the five lookup dimensions and fill the caches in one job that also proves
-        them dimension-sized with unique codes (``check``). Later plans then broadcast the
-        cached rows directly instead of recomputing each dimension per lookup."""
-        cached = replace(
-            self,
-            country=self.country.cache(),
-            port=self.port.cache(),
-            state=self.state.cache(),
-            entry_mode=self.entry_mode.cache(),
-            visa_category=self.visa_category.cache(),
-        )
-        return cached.check()
+        """Store the three dimensions built from lookup files in a fresh folder, read them back
+        and ``check`` them. Later plans then broadcast the stored rows instead of building each
+        dimension per lookup, and a lookup file replaced later shows in the next build."""
+        spark = self.country.sparkSession
+        root = scratch_dir(spark, "dimensions")
+        stored = {}
+        for name in ("country", "port", "state"):
+            frame = getattr(self, name)
+            frame.coalesce(1).write.parquet(f"{root}/{name}")
+            stored[name] = spark.read.schema(frame.schema).parquet(f"{root}/{name}")
+        return replace(self, **stored).check()
+
+
+def known_countries(countries: DataFrame) -> DataFrame:
+    """Countries that codes can match: a row for the unknown-country sentinel matches nothing."""
+    return countries.where(F.col("country_code") != UNKNOWN_COUNTRY)
+
+
+def known_ports(ports: DataFrame) -> DataFrame:
+    """Ports that codes can match: a row for the unknown-port sentinel matches nothing."""
+    return ports.where(F.col("code") != UNKNOWN_PORT)
 
 
 # Code column of each fact key: (expression over cleaned arrivals, dimension, dimension code).
 def _key_lookups(dims: Dimensions):
     return {
-        "country_of_citizenship_id": (F.col("i94cit_cleaned"), dims.country, "country_code"),
-        "country_of_residence_id": (F.col("i94res_cleaned"), dims.country, "country_code"),
-        "port_of_entry_id": (F.col("i94port_cleaned"), dims.port, "code"),
+        "country_of_citizenship_id": (F.col("i94cit_cleaned"), known_countries(dims.country), "country_code"),
+        "country_of_residence_id": (F.col("i94res_cleaned"), known_countries(dims.country), "country_code"),
+        "port_of_entry_id": (F.col("i94port_cleaned"), known_ports(dims.port), "code"),
         "destination_state_id": (F.col("i94addr"), dims.state, "state_province_code"),
         "i94_entry_mode_id": (to_int("i94mode"), dims.entry_mode, "entry_type_code"),
         "visa_category_id": (to_int("i94visa"), dims.visa_category, "visa_code"),
@@ -218,28 +228,23 @@ def fact_from_clean(clean: DataFrame, dims: Dimensions, columns: list[str] | Non
     )
 
 
-# Keys resolved through a conformed code: fact key -> (raw code, dimension, code column, sentinel).
+# Keys that cleaned arrivals resolve through a conformed code: fact key -> raw code.
 _CONFORMED_KEYS = {
-    "country_of_citizenship_id": ("i94cit", "country", "country_code", UNKNOWN_COUNTRY),
-    "country_of_residence_id": ("i94res", "country", "country_code", UNKNOWN_COUNTRY),
-    "port_of_entry_id": ("i94port", "port", "code", UNKNOWN_PORT),
+    "country_of_citizenship_id": "i94cit",
+    "country_of_residence_id": "i94res",
+    "port_of_entry_id": "i94port",
 }
 
 
 def conformed_key(df: DataFrame, dims: Dimensions, fk: str) -> DataFrame:
-    """Add ``fk`` in one broadcast join: the id of the row whose code equals the raw code,
-    or, for codes matching no row (and NULL), the id of the dimension's sentinel row if it
-    has one (NULL otherwise). Equal to conforming the code first and then looking it up,
-    with one join instead of two. Requires checked dimensions (unique codes)."""
-    raw, dim_name, dim_code, sentinel = _CONFORMED_KEYS[fk]
-    dim = getattr(dims, dim_name)
+    """Add ``fk`` in one broadcast join: the id of the row whose code equals the raw code, or
+    NULL where none does. Equal to conforming the code first and then looking it up, with one
+    join instead of two. Requires checked dimensions (unique codes)."""
+    raw = _CONFORMED_KEYS[fk]
+    _, dim, dim_code = _key_lookups(dims)[fk]
     code = to_int(raw) if dim_code == "country_code" else F.col(raw)
-    side = dim.select(F.col(dim_code).alias("_code"), F.col("id").alias("_id"))
-    sentinel_id = dim.where(F.col(dim_code) == F.lit(sentinel)).select("id").scalar()
-    joined = df.join(F.broadcast(side), code == F.col("_code"), "left")
-    return joined.withColumn(
-        fk, F.when(F.col("_code").isNotNull(), F.col("_id")).otherwise(sentinel_id)
-    ).drop("_code", "_id")
+    side = dim.select(F.col(dim_code).alias("_code"), F.col("id").alias(fk))
+    return df.join(F.broadcast(side), code == F.col("_code"), "left").drop("_code")
 
 
 def fact_arrivals(

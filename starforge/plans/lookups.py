@@ -12,7 +12,7 @@ from starforge.functions import date_key, epoch_days_to_date, percentage, to_big
 from starforge.operators.cleaning import drop_incomplete
 from starforge.operators.lookup import lookup
 from starforge.plans.dimensions import dim_country, dim_port, dim_state, dim_time
-from starforge.plans.fact import clean_arrivals
+from starforge.plans.fact import clean_arrivals, known_countries, known_ports
 from starforge.plans.inputs import (
     COUNTRY_LIST_SQL,
     PORT_LIST_SQL,
@@ -107,6 +107,7 @@ def country_keys(clean: DataFrame, countries: DataFrame, checked: bool = False)
     """Names and ids of both country roles (NULL where the code is unknown).
 
     ``checked``: ``countries`` is a checked dimension (bounded, unique codes)."""
+    countries = known_countries(countries)
     out = lookup(clean, F.col("i94cit_cleaned"), countries, "country_code",
                  {"country_name": "citizenship_name", "id": "country_of_citizenship_id"},
                  bounded=checked, check_unique=not checked)
@@ -130,10 +131,9 @@ def run_lookup_country_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_lookup_state_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """State of each arrival's destination code; a code held by several states gives a row each."""
     ins = read_inputs(spark, source_dir)
-    dims = build_dimensions(spark, ins)
     clean = clean_arrivals(ins.arrivals, ins.country_codes, ins.port_codes, ["cicid", "i94addr"])
-    out = lookup(clean, F.col("i94addr"), dims.state, "state_province_code",
-                 {"state": "state", "id": "destination_state_id"}, check_unique=False, bounded=True)
+    out = lookup(clean, F.col("i94addr"), dim_state(ins.city_demographics), "state_province_code",
+                 {"state": "state", "id": "destination_state_id"}, check_unique=False)
     return out.select("cicid", "i94addr", "state", "destination_state_id")
 
 
@@ -157,7 +157,7 @@ def run_lookup_port_key(spark: SparkSession, source_dir: str) -> DataFrame:
     dims = build_dimensions(spark, ins)
     clean = clean_arrivals(ins.arrivals, ins.country_codes, ins.port_codes,
                            ["cicid", "i94port_cleaned"], bounded=True)
-    out = lookup(clean, F.col("i94port_cleaned"), dims.port, "code",
+    out = lookup(clean, F.col("i94port_cleaned"), known_ports(dims.port), "code",
                  {"location": "location", "id": "port_of_entry_id"}, bounded=True, check_unique=False)
     return out.select("cicid", "i94port_cleaned", "location", "port_of_entry_id")
 

@@ -102,8 +102,8 @@ def build_dimensions(
     """The six dimensions of a delivery (lazy).
 
     With ``check`` (default), two small jobs first prove the lookup inputs dimension-sized,
-    then cache the dimensions while proving their codes unique, so every later lookup is a
-    broadcast of cached rows with no further checks. ``materialize=False`` keeps only the
+    then the dimensions are stored and their codes proven unique, so every later lookup is a
+    broadcast of stored rows with no further checks. ``materialize=False`` keeps only the
     size proof (for callers that write the dimensions and read them back checked).
     """
     sizes = check_lookup_inputs(inputs) if check else {}
@@ -141,14 +141,14 @@ def _read(spark: SparkSession, path: str, schema=None) -> DataFrame:
 def read_dimensions(
     spark: SparkSession, locations: dict[str, str], schemas: dict | None = None
 ) -> Dimensions:
-    """Stored dimensions read back from ``{dim_* name: Parquet folder}``, cached and checked
+    """Stored dimensions read back from ``{dim_* name: Parquet folder}`` and checked
     (dimension-sized, unique codes) in one job."""
     schemas = schemas or {}
     t = {name: _read(spark, locations[name], schemas.get(name)) for name in TABLES if name != "fact_arrivals"}
     return Dimensions(
         country=t["dim_country"], port=t["dim_port"], state=t["dim_state"], time=t["dim_time"],
         entry_mode=t["dim_entry_mode"], visa_category=t["dim_visa_category"],
-    ).materialize()
+    ).check()
 
 
 def read_star(spark: SparkSession, locations: dict[str, str], schemas: dict | None = None) -> Star:

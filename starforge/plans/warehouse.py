@@ -326,8 +326,10 @@ def run_sink_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = build_star(spark, read_inputs(spark, source_dir))
-    return check_primary_keys({name: (df, NATURAL_KEYS[name]) for name, df in star.tables().items()})
+    inputs = read_inputs(spark, source_dir)
+    star = build_star(spark, inputs, build_dimensions(spark, inputs, check=False))
+    tables = star.tables() | {"fact_arrivals": star.fact_with(["cicid"])}
+    return check_primary_keys({name: (df, NATURAL_KEYS[name]) for name, df in tables.items()})
 
 
 def run_check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:

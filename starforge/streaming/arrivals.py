@@ -99,18 +99,13 @@ def start_fact_ingest(
 
 
 def daily_port_counts(stream: DataFrame, ports: DataFrame) -> DataFrame:
-    """Valid arrivals per (port_code, arrival day) in one-day event-time windows."""
+    """Valid arrivals per (port_code, arrival day), the same dates in every session time zone."""
     valid = filter_valid(stream, arrival_rules())
     coded = conform_port(valid, ports, bounded=True).select(
         F.col("i94port_cleaned").alias("port_code"),
-        F.to_timestamp(epoch_days_to_date("arrdate")).alias("arrival_ts"),
-    )
-    counts = coded.groupBy(F.window("arrival_ts", "1 day"), "port_code").agg(
-        F.count(F.lit(1)).alias("visitor_count")
-    )
-    return counts.select(
-        "port_code", F.to_date(F.col("window.start")).alias("arrival_date"), "visitor_count"
+        epoch_days_to_date("arrdate").alias("arrival_date"),
     )
+    return coded.groupBy("port_code", "arrival_date").agg(F.count(F.lit(1)).alias("visitor_count"))
 
 
 def start_daily_port_counts(

@@ -160,7 +160,7 @@ def test_reports_are_sorted_largest_first(star):
     assert [r.country_name for r in ranked] == ["BETA", "ALPHA", "GAMMA"]
 
 
-def test_sentinel_row_in_lookup_collects_unknown_codes(spark, inputs):
+def test_sentinel_row_in_lookup_matches_nothing(spark, inputs):
     from dataclasses import replace
 
     from starforge.plans.fact import fact_arrivals
@@ -171,13 +171,12 @@ def test_sentinel_row_in_lookup_collects_unknown_codes(spark, inputs):
     with_sentinel = Inputs(inputs.arrivals, inputs.country_codes.unionByName(extra), inputs.port_codes,
                            inputs.city_demographics)
     dims = build_dimensions(spark, with_sentinel)
-    unknown_id = dims.country.where("country_code = 9999").first().id
     cols = ["cicid", "country_of_citizenship_id", "country_of_residence_id", "port_of_entry_id"]
     checked = fact_arrivals(with_sentinel.arrivals, with_sentinel.country_codes, with_sentinel.port_codes, dims, cols)
     unchecked = fact_arrivals(with_sentinel.arrivals, with_sentinel.country_codes, with_sentinel.port_codes,
                               replace(dims, checked=False), cols)
     assert norm(checked.collect()) == norm(unchecked.collect())
     rows = {r.cicid: r for r in checked.collect()}
-    assert rows[5].country_of_residence_id == unknown_id
-    assert rows[4].country_of_citizenship_id == unknown_id
+    assert rows[5].country_of_residence_id is None
+    assert rows[4].country_of_citizenship_id is None
     assert rows[4].port_of_entry_id is None

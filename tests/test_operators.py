@@ -282,3 +282,19 @@ def test_star_join_keeps_only_matched_rows(spark):
     day = spark.createDataFrame([(7, 1), (8, 2)], "id long, quarter int")
     out = star_join(fact, [(country, "country_id", {"name": "country"}), (day, "day_id", {"quarter": "quarter"})])
     assert [(r.k, r.country, r.quarter) for r in out.collect()] == [(1, "ALPHA", 1)]
+
+
+def test_long_chains_of_links_form_one_component(spark):
+    chain = [(n, n // 2) for n in range(601)] + [(n, (n + 1) // 2) for n in range(601)]
+    df = spark.createDataFrame(chain + [(1000, None)], "node long, link long")
+    got = {r.node: (r.component, r.size) for r in connected_components(df).collect()}
+    assert got == {n: (0, 601) for n in range(601)} | {1000: (1000, 1)}
+
+
+def test_row_ids_fit_petabytes_of_input(spark):
+    from starforge.operators.keys import pack_row_id
+
+    places = [((2**19 + 5) << 33) + 2**24 + 7, ((2**23 - 1) << 33) + 2**28 - 1, 0]
+    df = spark.createDataFrame([(2016, m, p) for m in (1, 12) for p in places], "y int, m int, p long")
+    ids = [r[0] for r in df.select(pack_row_id(df.y, df.m, df.p)).collect()]
+    assert len(set(ids)) == 6 and min(ids) > 0
