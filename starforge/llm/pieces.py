@@ -68,9 +68,10 @@ class Encoder:
             for piece, score, number in vocabulary.pieces:
                 self.automaton.add_word(piece, (number, len(piece), score))
         self.automaton.make_automaton()
-        self.bytes_of = {number: piece.replace(SPACE, " ").encode() for piece, _, number in vocabulary.pieces}
-        self.bytes_of |= {number: bytes([byte]) for byte, number in enumerate(vocabulary.byte_ids)}
-        self.bytes_of[vocabulary.unknown] = " ⁇ ".encode()
+        known = {number: piece.replace(SPACE, " ").encode() for piece, _, number in vocabulary.pieces}
+        known |= {number: bytes([byte]) for byte, number in enumerate(vocabulary.byte_ids)}
+        known[vocabulary.unknown] = " ⁇ ".encode()
+        self.bytes_of = [known.get(number, b"") for number in range(max(known) + 1)]
         self.of_unit = BoundedCache(self.encode_unit)
         self.of_word = BoundedCache(lambda word: self.encode_unit(SPACE + word))
 
@@ -89,7 +90,7 @@ class Encoder:
                 else:
                     continue
             known[piece] = number
-            self.automaton.add_word(piece, (number, len(piece), 0.0))
+            self.automaton.add_word(piece, (number, len(piece)))
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging leaves these pieces side by side.
@@ -114,12 +115,12 @@ class Encoder:
         best: list = [None] * (len(unit) + 1)
         if not self.chars.issuperset(unit):
             best = [None, *[None if char in self.chars else (-1, 1) for char in unit]]
-        apart = self.apart
-        for end, (number, length, _) in self.automaton.iter(unit):
-            if best[end + 1] is None:
-                start = end + 1 - length
-                if not start or (before := best[start][0]) < 0 or apart(before, number):
-                    best[end + 1] = (number, length)
+        apart, done = self.apart, -1
+        for end, found in self.automaton.iter(unit):
+            if end != done:
+                start = end + 1 - found[1]
+                if not start or (before := best[start][0]) < 0 or apart(before, found[0]):
+                    best[end + 1], done = found, end
         return best
 
     def by_scores(self, unit: str) -> list[tuple[int, int]]:
@@ -189,7 +190,8 @@ def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         decode_ids = encoder(vocabulary).decode
-        return pa.array([decode_ids(row.values.to_numpy().tolist() if row.is_valid else []) for row in rows], pa.string())
+        ids, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
+        return pa.array([decode_ids(part.tolist()) for part in np.split(ids, ends[:-1])][: len(rows)], pa.string())
 
     return decode(ids)
 
