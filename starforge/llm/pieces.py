@@ -16,6 +16,7 @@ from typing import NamedTuple
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,15 +172,25 @@ def encoder(vocabulary: Vocabulary) -> Encoder:
     return Encoder(vocabulary)
 
 
+def encode_batch(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    encode_text = encoder(vocabulary).encode
+    found = [encode_text(value or "") for value in texts.to_pylist()]
+    ends = np.cumsum([0, *[len(ids) // 4 for ids in found]]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), dtype=np.int32))
+
+
+def decode_batch(rows: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    decode_ids = encoder(vocabulary).decode
+    ids, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
+    return pa.array([decode_ids(part.tolist()) for part in np.split(ids, ends[:-1])][: len(rows)], pa.string())
+
+
 def encode_pieces(text: Column, vocabulary: Vocabulary) -> Column:
     """Ids of each whole text; none for one that is NULL or empty."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encode_text = encoder(vocabulary).encode
-        found = [encode_text(value.as_py() or "") for value in texts]
-        ends = np.cumsum([0, *[len(ids) // 4 for ids in found]]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), dtype=np.int32))
+        return encode_batch(texts, vocabulary)
 
     return encode(text)
 
@@ -189,18 +200,30 @@ def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        decode_ids = encoder(vocabulary).decode
-        ids, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
-        return pa.array([decode_ids(part.tolist()) for part in np.split(ids, ends[:-1])][: len(rows)], pa.string())
+        return decode_batch(rows, vocabulary)
 
     return decode(ids)
 
 
+def encode_and_verify(text: Column, vocabulary: Vocabulary) -> Column:
+    """``ids`` of each whole text, and ``restored``: whether decoding them gives the text back.
+
+    Spark would encode each text twice for a column of ids beside one that decodes them.
+    """
+
+    @F.arrow_udf("ids array<int>, restored boolean")
+    def verify(texts: pa.Array) -> pa.Array:
+        ids = encode_batch(texts, vocabulary)
+        restored = pc.equal(decode_batch(ids, vocabulary), texts.fill_null("").cast(pa.string()))
+        return pa.StructArray.from_arrays([ids, restored], ["ids", "restored"])
+
+    return verify(text)
+
+
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``ids`` and ``restored`` (whether decoding them gives the text back) of each row."""
-    found = docs.select("doc_id", "text", encode_pieces(F.col("text"), vocabulary).alias("ids"))
-    restored = decode_pieces(F.col("ids"), vocabulary) == F.coalesce("text", F.lit(""))
-    return found.select("doc_id", "ids", restored.alias("restored"))
+    found = encode_and_verify(F.col("text"), vocabulary)
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.ids", "found.restored")
 
 
 def run_encode_documents(spark: SparkSession, folder: str) -> DataFrame:
