@@ -6,8 +6,8 @@ Three kinds, chosen by table shape:
   partitioning of the input because the order is total. Small tables (a proven bound of
   ``SINGLE_PASS_ROWS``) are numbered in one ordered pass; larger ones are range-partitioned
   and numbered per partition plus the row counts of the partitions before it.
-- ``extend_keys``: keeps existing members' ids and numbers new members after the maximum,
-  for incremental refreshes.
+- ``extend_keys``: keeps existing members' ids, takes their changed attributes and numbers
+  new members after the maximum, for incremental refreshes.
 - ``period_row_ids``: unique ids for fact rows computed in place, without any shuffle:
   the filing period in the high bits and the row's position in its input split below.
 """
@@ -89,14 +89,22 @@ def extend_keys(
     order: list[str | Column],
     name: str = "id",
 ) -> DataFrame:
-    """Existing members unchanged; candidates not yet present numbered after the maximum id."""
+    """Existing members with their ids kept, and new ones numbered after the maximum id.
+
+    A member that ``candidates`` also has takes its other columns from there; one that it lacks
+    stays as it was, since stored facts may refer to it.
+    """
     top = existing.agg(F.coalesce(F.max(name), F.lit(0)).alias("_top"))
-    new = candidates.join(existing.select(*natural_key), natural_key, "left_anti")
+    known = existing.select(name, *natural_key)
+    updated = candidates.join(known, natural_key)
+    absent = existing.join(candidates.select(*natural_key), natural_key, "left_anti")
+    new = candidates.join(known, natural_key, "left_anti")
     numbered = sequential_keys(new, order, name="_rank")
     fresh = numbered.crossJoin(F.broadcast(top)).withColumn(
         name, (F.col("_top") + F.col("_rank")).cast("bigint")
     )
-    return existing.unionByName(fresh.select(*existing.columns))
+    parts = [part.select(*existing.columns) for part in (absent, updated, fresh)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 # Bit layout of period_row_ids: months from 1900 | input split | row within the split.

@@ -7,26 +7,28 @@ the catalog tables at the new folder. A failed check raises before anything is p
 so the published tables stay as they were. A rerun writes a new folder and repoints the
 tables: it replaces, never appends.
 
-A refresh rebuilds only the filing months present in a new delivery: those partitions of
-the published fact are overwritten in place, other months' files are untouched, and
-dimension members keep their ids (new members are numbered after the current maximum).
+A refresh rebuilds only the filing months present in a new delivery. They too are written to
+a new folder and checked before the catalog points those partitions there; other months'
+files are untouched, and dimension members keep their ids.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starforge.functions import epoch_days_to_date, to_bigint, to_int
+from starforge.operators.aggregate import COUNT, count_by
 from starforge.operators.cleaning import rejected_rows
 from starforge.operators.keys import extend_keys
-from starforge.operators.lookup import checked_broadcast
+from starforge.operators.lookup import check_lookups, checked_broadcast
 from starforge.operators.quality import (
+    CheckFailed,
     check_foreign_keys,
     check_primary_keys,
     raise_on_failure,
@@ -37,16 +39,26 @@ from starforge.plans.inputs import (
     ARRIVAL_COLUMNS,
     COUNTRY_LIST_SQL,
     PORT_LIST_SQL,
+    RESIDENT_ARRIVALS_SQL,
     STATE_TOTALS_SQL,
     VALID_ARRIVALS_SQL,
     Inputs,
     arrival_rules,
+    port_list,
     read_inputs,
     read_raw,
     valid_arrivals,
     with_sql,
 )
-from starforge.plans.reports import report_presence
+from starforge.plans.reports import (
+    VISITORS_BY_COUNTRY_SQL,
+    VISITORS_BY_PORT_SQL,
+    VISITORS_BY_REGION_QUARTER_SQL,
+    VISITORS_BY_REGION_SQL,
+    VISITORS_BY_STATE_SQL,
+    WAREHOUSE_REPORTS,
+    report_presence,
+)
 from starforge.plans.star import (
     NATURAL_KEYS,
     TABLES,
@@ -57,7 +69,7 @@ from starforge.plans.star import (
     read_star,
 )
 from starforge.session import scratch_dir
-from starforge.sources.catalog import publish_table, register_views, table_location
+from starforge.sources.catalog import publish_partitions, publish_table, register_views, table_location
 from starforge.sources.sinks import write_parquet
 
 PERIOD = ["i94yr", "i94mon"]
@@ -135,7 +147,7 @@ def build_warehouse(spark: SparkSession, inputs: Inputs, warehouse: Warehouse) -
     raise_on_failure(staged_checks(spark, staged), "check_name")
 
     for name in TABLES:
-        publish_table(spark, warehouse.table(name), paths[name], partitioned=(name == "fact_arrivals"))
+        publish_table(spark, warehouse.table(name), paths[name], PERIOD if name == "fact_arrivals" else None)
     rows = [(name, counts[name]) for name in TABLES]
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
@@ -163,74 +175,126 @@ def published_counts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def refresh_periods(
-    spark: SparkSession, warehouse: Warehouse, delivery: Inputs, periods: DataFrame
-) -> DataFrame:
+def filing_months(rows: DataFrame) -> list[tuple[int, int]]:
+    """The filing months (year, month) that ``rows`` fall in; a handful, however many the rows."""
+    found = rows.select(*[to_int(c).alias(c) for c in PERIOD]).distinct().collect()
+    return sorted((r["i94yr"], r["i94mon"]) for r in found)
+
+
+def in_months(months: list[tuple[int, int]]) -> Column:
+    """Whether a row is filed in one of ``months``, compared with literals so that scans skip data."""
+    year, month = (F.col(c) for c in PERIOD)
+    hits = [(year >= y) & (year < y + 1) & (month >= m) & (month < m + 1) for y, m in months]
+    return reduce(lambda a, b: a | b, hits, F.lit(False))
+
+
+def month_partitions(months: list[tuple[int, int]]) -> set[str]:
+    return {f"i94yr={y}/i94mon={m}" for y, m in months}
+
+
+def _publish_changes(
+    spark: SparkSession, warehouse: Warehouse, inputs: Inputs,
+    dimensions: dict[str, DataFrame], months: list[tuple[int, int]],
+) -> None:
+    """Store changed ``dimensions`` and the rebuilt fact ``months`` in a new folder, check them,
+    and only then point the tables there. Dimensions come first: they keep every id in use."""
+    build = warehouse.new_build()
+    paths = {name: f"{build}/{name}" for name in dimensions}
+    for name, df in dimensions.items():
+        write_parquet(df, paths[name])
+    kept = {n: table_location(spark, warehouse.table(n)) for n in DIMENSION_TABLES if n not in paths}
+    stored = read_dimensions(spark, paths | kept)
+    rows = inputs.arrivals.where(in_months(months))
+    fact = fact_arrivals(rows, inputs.country_codes, inputs.port_codes, stored)
+    write_parquet(fact, f"{build}/fact_arrivals", partition_by=PERIOD)
+    for name, path in paths.items():
+        publish_table(spark, warehouse.table(name), path)
+    rebuilt = spark.read.schema(fact.schema).parquet(f"{build}/fact_arrivals")
+    publish_partitions(spark, warehouse.table("fact_arrivals"), rebuilt, f"{build}/fact_arrivals", PERIOD,
+                       month_partitions(months))
+
+
+def refresh_periods(spark: SparkSession, warehouse: Warehouse, delivery: Inputs, periods: DataFrame) -> None:
     """Rebuild the filing periods listed in ``periods`` (i94yr, i94mon) from ``delivery``.
 
     ``delivery.arrivals`` must hold every record of those periods (old and new). Only those
-    fact partitions are overwritten; dimension members keep their ids; new lookup members
-    are numbered after the current maximum; days first seen are added to ``dim_time``.
-    Returns the refreshed periods (``_y``, ``_m``).
+    fact partitions are replaced; one left without valid records goes. Dimension members keep
+    their ids and take changed attributes; new lookup members are numbered after the current
+    maximum; days first seen are added to ``dim_time``. A failed check publishes nothing.
     """
-    current = published_star(spark, warehouse)
-    wanted = periods.select(to_int("i94yr").alias("_y"), to_int("i94mon").alias("_m")).distinct()
-    rows = delivery.arrivals.join(
-        checked_broadcast(wanted),
-        (to_int("i94yr") == F.col("_y")) & (to_int("i94mon") == F.col("_m")),
-        "left_semi",
-    )
-    scoped = Inputs(rows, delivery.country_codes, delivery.port_codes, delivery.city_demographics)
-    fresh = build_dimensions(spark, scoped, materialize=False)
-
-    build = warehouse.new_build()
-    new_dims: dict[str, DataFrame] = {
-        "dim_country": extend_keys(current.dims.country, fresh.country.drop("id"), ["country_code"], ["country_code"]),
-        "dim_port": extend_keys(current.dims.port, fresh.port.drop("id"), ["code"], ["code"]),
-        "dim_state": extend_keys(current.dims.state, fresh.state.drop("id"), ["state_province_code", "state"],
-                                 ["state_province_code", "state"]),
-        "dim_time": current.dims.time.unionByName(
-            dim_time(valid_arrivals(rows)).join(current.dims.time.select("id"), "id", "left_anti")
+    months = filing_months(periods)
+    current = published_star(spark, warehouse).dims
+    rows = delivery.arrivals.where(in_months(months))
+    fresh = build_dimensions(spark, replace(delivery, arrivals=rows), materialize=False)
+    state_key = ["state_province_code", "state"]
+    dimensions = {
+        "dim_country": extend_keys(current.country, fresh.country.drop("id"), ["country_code"], ["country_code"]),
+        "dim_port": extend_keys(current.port, fresh.port.drop("id"), ["code"], ["code"]),
+        "dim_state": extend_keys(current.state, fresh.state.drop("id"), state_key, state_key),
+        "dim_time": current.time.unionByName(
+            dim_time(valid_arrivals(rows)).join(current.time.select("id"), "id", "left_anti")
         ),
-        "dim_entry_mode": current.dims.entry_mode,
-        "dim_visa_category": current.dims.visa_category,
     }
-    paths = {}
-    for name, df in new_dims.items():
-        paths[name] = f"{build}/{name}"
-        write_parquet(df, paths[name])
-    stored = read_dimensions(spark, paths)
+    _publish_changes(spark, warehouse, delivery, dimensions, months)
 
-    fact = fact_arrivals(rows, delivery.country_codes, delivery.port_codes, stored)
-    fact_path = table_location(spark, warehouse.table("fact_arrivals"))
-    write_parquet(fact, fact_path, partition_by=PERIOD, replace_partitions=True)
-    for name, path in paths.items():
-        publish_table(spark, warehouse.table(name), path)
-    publish_table(spark, warehouse.table("fact_arrivals"), fact_path, partitioned=True)
-    return wanted
 
+def correct_ports(spark: SparkSession, warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """Apply the corrected port lookup in ``inputs`` to the published warehouse.
+
+    Known ports keep their ids and take the corrected location and state; ports not known before
+    are numbered after the current maximum, and the filing months with arrivals at them are
+    rebuilt from ``inputs.arrivals`` to carry their keys. A repeated port code raises, and a
+    correction that changes nothing publishes nothing.
+
+    Returns each port of the lookup: code, location, state, change (new, changed or unchanged)
+    and visitor_count, its arrivals in the published fact.
+    """
+    corrected = port_list(inputs.port_codes).drop("line_no")
+    check_lookups({"port_codes": (corrected, "code")})
+    current = spark.table(warehouse.table("dim_port"))
+    before = current.select("code", F.struct("location", "state").alias("before"))
+    change = (
+        F.when(F.col("before").isNull(), "new")
+        .when(F.col("before") != F.struct("location", "state"), "changed")
+        .otherwise("unchanged")
+    )
+    path = f"{warehouse.new_build()}/port_changes"
+    write_parquet(corrected.join(before, "code", "left").select("code", "location", "state", change.alias("change")), path)
+    changes = spark.read.parquet(path)
+    if not changes.where("change <> 'unchanged'").isEmpty():
+        new = changes.where("change = 'new'").select(F.col("code").alias("i94port"))
+        months = filing_months(valid_arrivals(inputs.arrivals).join(checked_broadcast(new), "i94port", "left_semi"))
+        _publish_changes(spark, warehouse, inputs, {"dim_port": extend_keys(current, corrected, ["code"], ["code"])}, months)
+    published = published_star(spark, warehouse)
+    visits = count_by(published.fact, ["port_of_entry_id"]).withColumnRenamed("port_of_entry_id", "id")
+    counted = changes.join(published.dims.port.select("id", "code"), "code").join(visits, "id", "left")
+    return counted.select("code", "location", "state", "change", F.coalesce(COUNT, F.lit(0)).alias(COUNT))
 
-# Winner order among versions of one record, most significant first (NULL lowest).
-MERGE_ORDER = ["dtadfile", "from_resent", "depdate", "arrdate", "gender", "matflag", "i94yr", "i94mon"]
+
+# Winner order among versions of one record, most significant first (NULL and NaN lowest).
+MERGE_ORDER = ["dtadfile", "_update", "depdate", "arrdate", "gender", "matflag", "i94yr", "i94mon"]
 
 
 def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert ``updates`` into ``current`` records: one row per record number (cicid).
 
-    The winner has the greatest ``dtadfile`` (NULL lowest), then comes from ``updates``,
-    then has the greater ``depdate`` (NULL lowest); remaining ties go to the greater
-    ``arrdate``, ``gender``, ``matflag``, ``i94yr``, ``i94mon`` (NULL lowest), so the
-    choice is repeatable. A grouped ``max`` over (order fields, row) is
-    combined map-side, so a record number repeated very often is reduced before the
-    shuffle. Adds ``from_resent``; columns only ``updates`` has are NULL on old rows.
+    The winner has the greatest ``dtadfile``, then comes from ``updates``, then has the greater
+    ``depdate``; remaining ties go to the greater ``arrdate``, ``gender``, ``matflag``, ``i94yr``,
+    ``i94mon`` (NULL and NaN lowest), so the choice is repeatable. A grouped ``max`` over (order
+    fields, row) is combined map-side, so a record number repeated very often is reduced before
+    the shuffle. ``from_resent`` tells the records that some update brought; columns only
+    ``updates`` has are NULL on old rows.
     """
-    both = current.withColumn("from_resent", F.lit(False)).unionByName(
-        updates.withColumn("from_resent", F.lit(True)), allowMissingColumns=True
+    if "from_resent" not in current.columns:
+        current = current.withColumn("from_resent", F.lit(False))
+    both = current.withColumn("_update", F.lit(False)).unionByName(
+        updates.withColumns({"from_resent": F.lit(True), "_update": F.lit(True)}), allowMissingColumns=True
     )
-    cols = both.columns
+    numbers = {name for name, kind in both.dtypes if kind == "double"}
+    order = [F.nanvl(F.col(c), F.lit(None).cast("double")) if c in numbers else F.col(c) for c in MERGE_ORDER]
     ranked = F.struct(
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(MERGE_ORDER)],
-        F.struct(*[F.col(c) for c in cols]).alias("row"),
+        *[o.alias(f"_o{i}") for i, o in enumerate(order)],
+        F.struct(*[F.col(c) for c in both.columns if c != "_update"]).alias("row"),
     )
     won = both.groupBy(to_bigint("cicid").alias("_cicid")).agg(F.max(ranked).alias("w"))
     return won.select("w.row.*")
@@ -286,34 +350,85 @@ def run_refresh_period(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact.groupBy("i94yr", "i94mon").agg(F.count(F.lit(1)).alias("arrival_rows"))
 
 
-def merge_into(spark: SparkSession, folder: str, updates: DataFrame) -> None:
-    """Upsert ``updates`` into the record table at ``folder`` (partitioned by filing period).
+def by_period(records: DataFrame) -> DataFrame:
+    """Records with whole-number filing periods, as tables partitioned by them need."""
+    return records.withColumns({c: to_int(c) for c in PERIOD})
+
 
-    Only the filing periods holding an updated record number (before or after the update)
-    are rewritten, with dynamic partition overwrite; other months' files stay untouched.
-    Merging the same delivery again changes nothing.
+def store_records(spark: SparkSession, warehouse: Warehouse, records: DataFrame) -> str:
+    """Publish the latest version of each record as a table partitioned by filing period; returns its name."""
+    path, table = f"{warehouse.new_build()}/records", warehouse.table("records")
+    write_parquet(merge_updates(by_period(records), by_period(records).limit(0)), path, partition_by=PERIOD)
+    publish_table(spark, table, path, PERIOD)
+    return table
+
+
+def merge_into(spark: SparkSession, warehouse: Warehouse, updates: DataFrame) -> None:
+    """Upsert ``updates`` into the warehouse's ``records`` table.
+
+    Only the filing periods holding an updated record number (before or after the update) are
+    written anew; a period that loses its last record leaves the table. Merging the same
+    delivery again changes no record.
     """
-    stored = spark.read.parquet(folder)
+    table, updates = warehouse.table("records"), by_period(updates)
+    stored = spark.table(table)
     touched = updates.select(to_bigint("cicid").alias("_c")).distinct()
     hit = stored.join(touched, to_bigint("cicid") == F.col("_c"), "left_semi")
-    affected = hit.select(*PERIOD).unionByName(updates.select(*PERIOD)).distinct()
-    scope = stored.join(checked_broadcast(affected), PERIOD, "left_semi").drop("from_resent")
-    merged = merge_updates(scope, updates).checkpoint()
-    write_parquet(merged, folder, partition_by=PERIOD, replace_partitions=True)
+    months = filing_months(hit.select(*PERIOD).unionByName(updates.select(*PERIOD)))
+    merged = merge_updates(stored.where(in_months(months)), updates)
+    path = f"{warehouse.new_build()}/records"
+    write_parquet(merged, path, partition_by=PERIOD)
+    rewritten = spark.read.schema(merged.schema).parquet(path)
+    publish_partitions(spark, table, rewritten, path, PERIOD, month_partitions(months))
 
 
 def run_merge_arrival_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the original delivery as records, merge the resent delivery into them, and
     return the valid merged records."""
-    folder = scratch_dir(spark, "records")
-    base = read_raw(spark, source_dir, "arrivals")
-    resent = read_raw(spark, source_dir, "arrivals_resent")
-    base = base.select(
+    wh = _warehouse(spark, "records")
+    base = read_raw(spark, source_dir, "arrivals").select(
         *ARRIVAL_COLUMNS, F.lit(None).cast("double").alias("validres"), F.lit(None).cast("double").alias("delete_dup")
     )
-    write_parquet(merge_updates(base, base.limit(0)), folder, partition_by=PERIOD)
-    merge_into(spark, folder, resent)
-    return merged_view(spark.read.parquet(folder))
+    table = store_records(spark, wh, base)
+    merge_into(spark, wh, read_raw(spark, source_dir, "arrivals_resent"))
+    return merged_view(spark.table(table))
+
+
+# Column that names what each warehouse report counts.
+REPORT_LABELS = {
+    "visitors_by_country": "country_name",
+    "visitors_by_region": "region",
+    "visitors_by_state": "state",
+    "visitors_by_region_quarter": "region",
+    "visitors_by_port": "location",
+}
+
+
+def refresh_dashboard(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Run the warehouse reports over the published star and publish each as a table of its name.
+
+    Raises ``CheckFailed`` and leaves the last run's tables if any report is empty. Returns all of
+    them as one table: report, label, quarter (NULL where the report has none), visitor_count.
+    """
+    star, build = published_star(spark, warehouse), warehouse.new_build()
+    counts = {name: write_parquet(report(star), f"{build}/{name}") for name, report in WAREHOUSE_REPORTS.items()}
+    empty = [name for name, rows in counts.items() if not rows]
+    if empty:
+        raise CheckFailed(f"empty reports: {', '.join(empty)}")
+    parts = []
+    for name, label in REPORT_LABELS.items():
+        publish_table(spark, warehouse.table(name), f"{build}/{name}")
+        stored = spark.table(warehouse.table(name))
+        quarter = F.col("quarter") if "quarter" in stored.columns else F.lit(None)
+        rows = stored.select(F.lit(name).alias("report"), F.col(label).alias("label"), quarter.cast("int").alias("quarter"), COUNT)
+        parts.append(rows.groupBy("report", "label", "quarter").agg(F.sum(COUNT).alias(COUNT)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def run_refresh_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "dashboard")
+    build_warehouse(spark, read_inputs(spark, source_dir), wh)
+    return refresh_dashboard(spark, wh)
 
 
 def run_sink_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -362,7 +477,10 @@ def sql_over_star(spark: SparkSession, star: Star, query: str) -> DataFrame:
 
 
 def run_sql_over_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sql_over_star(spark, build_star(spark, read_inputs(spark, source_dir)), AD_HOC_SQL)
+    """Publish the warehouse, then answer ``AD_HOC_SQL`` from its tables."""
+    wh = _warehouse(spark, "views")
+    build_warehouse(spark, read_inputs(spark, source_dir), wh)
+    return sql_over_star(spark, published_star(spark, wh), AD_HOC_SQL)
 
 
 # ---- reference SQL (DuckDB) over the raw tables ------------------------------------------
@@ -404,8 +522,9 @@ MERGE_ARRIVAL_UPDATES_SQL = """WITH versions AS (
 winners AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY TRY_CAST(trunc(cicid) AS BIGINT)
-      ORDER BY dtadfile DESC NULLS LAST, from_resent DESC, depdate DESC NULLS LAST,
-               arrdate DESC NULLS LAST, gender DESC NULLS LAST, matflag DESC NULLS LAST,
+      ORDER BY dtadfile DESC NULLS LAST, from_resent DESC,
+               CASE WHEN NOT isnan(depdate) THEN depdate END DESC NULLS LAST,
+               CASE WHEN NOT isnan(arrdate) THEN arrdate END DESC NULLS LAST, gender DESC NULLS LAST, matflag DESC NULLS LAST,
                i94yr DESC NULLS LAST, i94mon DESC NULLS LAST) AS rn
     FROM versions) t WHERE rn = 1
 )
@@ -449,3 +568,21 @@ UNION ALL SELECT 'i94_entry_mode_id', count(*) FILTER (WHERE TRY_CAST(trunc(i94m
   OR TRY_CAST(trunc(i94mode) AS INTEGER) NOT IN (1, 2, 3, 9)), 0 FROM valid
 UNION ALL SELECT 'visa_category_id', count(*) FILTER (WHERE TRY_CAST(trunc(i94visa) AS INTEGER) IS NULL
   OR TRY_CAST(trunc(i94visa) AS INTEGER) NOT IN (1, 2, 3)), 0 FROM valid"""
+
+AD_HOC_REFERENCE_SQL = with_sql(VALID_ARRIVALS_SQL, COUNTRY_LIST_SQL, RESIDENT_ARRIVALS_SQL) + """
+SELECT region, m.entry_type, count(*) AS visitor_count
+FROM resident r JOIN (VALUES (1, 'Air'), (2, 'Sea'), (3, 'Land'), (9, 'Not Reported')) m(code, entry_type)
+  ON TRY_CAST(trunc(r.i94mode) AS INTEGER) = m.code
+GROUP BY 1, 2"""
+
+REFRESH_DASHBOARD_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS report, {REPORT_LABELS[name]} AS label, {quarter} AS quarter, "
+    f"CAST(sum(visitor_count) AS BIGINT) AS visitor_count FROM ({sql}) t GROUP BY 1, 2, 3"
+    for name, quarter, sql in [
+        ("visitors_by_country", "NULL", VISITORS_BY_COUNTRY_SQL),
+        ("visitors_by_region", "NULL", VISITORS_BY_REGION_SQL),
+        ("visitors_by_state", "NULL", VISITORS_BY_STATE_SQL),
+        ("visitors_by_region_quarter", "quarter", VISITORS_BY_REGION_QUARTER_SQL),
+        ("visitors_by_port", "quarter", VISITORS_BY_PORT_SQL),
+    ]
+)

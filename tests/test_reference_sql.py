@@ -14,6 +14,7 @@ CASES = [
     (warehouse.run_full_refresh, warehouse.PUBLISHED_COUNTS_SQL),
     (warehouse.run_refresh_period, warehouse.REFRESH_PERIOD_SQL),
     (warehouse.run_merge_arrival_updates, warehouse.MERGE_ARRIVAL_UPDATES_SQL),
+    (warehouse.run_refresh_dashboard, warehouse.REFRESH_DASHBOARD_SQL),
     (warehouse.run_sink_parquet, warehouse.SINK_PARQUET_SQL),
     (warehouse.run_check_primary_key, warehouse.CHECK_PRIMARY_KEY_SQL),
     (warehouse.run_check_foreign_keys, warehouse.CHECK_FOREIGN_KEYS_SQL),

@@ -7,12 +7,13 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import duck
 from helpers import norm
 from starforge.operators.quality import CheckFailed
 from starforge.plans import warehouse
 from starforge.plans.inputs import ARRIVAL_COLUMNS, Inputs, read_inputs, read_raw, valid_arrivals
 from starforge.session import scratch_dir
-from starforge.sources.catalog import load_staged, table_location
+from starforge.sources.catalog import load_staged, publish_table, table_location
 from starforge.sources.readers import scan_csv, scan_parquet_merged
 from starforge.sources.sinks import write_parquet
 
@@ -85,19 +86,63 @@ def test_refresh_touches_only_its_months_and_repeats_identically(spark, sf001):
     assert march == valid_arrivals(delivery.arrivals.where(F.col("i94mon") == 3)).count()
 
 
+def test_refresh_drops_emptied_months_and_updates_attributes(spark, sf001):
+    wh = _warehouse(spark)
+    inputs = read_inputs(spark, sf001)
+    warehouse.build_warehouse(spark, inputs, wh)
+    ids = {r.code: r.id for r in spark.table(wh.table("dim_port")).collect()}
+    # A made-up delivery: March has no valid record left, and every port moved.
+    delivery = Inputs(
+        inputs.arrivals.withColumn("gender", F.when(F.col("i94mon") != 3, F.col("gender"))), inputs.country_codes,
+        inputs.port_codes.withColumn("location", F.lit("Moved")), inputs.city_demographics,
+    )
+    april = spark.table(wh.table("fact_arrivals")).where("i94mon = 4").count()
+    warehouse.refresh_periods(spark, wh, delivery, inputs.arrivals.where("i94mon = 3"))
+    fact = spark.table(wh.table("fact_arrivals"))
+    assert fact.where("i94mon = 3").count() == 0 and fact.where("i94mon = 4").count() == april
+    ports = spark.table(wh.table("dim_port")).collect()
+    assert {r.location for r in ports} == {"Moved"} and {r.code: r.id for r in ports} == ids
+    doubled = Inputs(delivery.arrivals, delivery.country_codes,
+                     inputs.port_codes.unionByName(inputs.port_codes), delivery.city_demographics)
+    with pytest.raises(ValueError, match="occurs 2 times"):
+        warehouse.refresh_periods(spark, wh, doubled, inputs.arrivals.where("i94mon = 4"))
+    assert spark.table(wh.table("fact_arrivals")).where("i94mon = 4").count() == april
+
+
 def test_merge_is_idempotent(spark, sf001):
-    folder = scratch_dir(spark, "test-merge")
+    wh = _warehouse(spark)
     base = read_raw(spark, sf001, "arrivals").select(
         *ARRIVAL_COLUMNS, F.lit(None).cast("double").alias("validres"), F.lit(None).cast("double").alias("delete_dup")
     )
-    write_parquet(warehouse.merge_updates(base, base.limit(0)), folder, partition_by=["i94yr", "i94mon"])
+    records = warehouse.store_records(spark, wh, base)
     resent = read_raw(spark, sf001, "arrivals_resent")
-    warehouse.merge_into(spark, folder, resent)
-    once = norm(spark.read.parquet(folder).collect())
-    warehouse.merge_into(spark, folder, resent)
-    assert norm(spark.read.parquet(folder).collect()) == once
-    per_record = spark.read.parquet(folder).groupBy("cicid").count().where("count > 1").count()
-    assert per_record == 0
+    warehouse.merge_into(spark, wh, resent)
+    once = norm(spark.table(records).collect())
+    warehouse.merge_into(spark, wh, resent)
+    assert norm(spark.table(records).collect()) == once
+    assert spark.table(records).groupBy("cicid").count().where("count > 1").count() == 0
+
+
+def test_merge_moves_records_between_months(spark, sf001):
+    wh = _warehouse(spark)
+    # Made-up records: number 1 is the only one of January and is then filed under February.
+    row = read_raw(spark, sf001, "arrivals").limit(1)
+
+    def record(number, month, sent):
+        return row.withColumns({"cicid": F.lit(float(number)), "i94mon": F.lit(float(month)), "dtadfile": F.lit(sent)})
+
+    records = warehouse.store_records(spark, wh, record(1, 1, "20160101").unionByName(record(2, 2, "20160101")))
+    warehouse.merge_into(spark, wh, record(1, 2, "20160301"))
+    warehouse.merge_into(spark, wh, record(3, 2, "20160301"))
+    got = spark.table(records).select("cicid", "i94mon", "from_resent").collect()
+    assert norm(got) == norm([(1.0, 2, True), (2.0, 2, False), (3.0, 2, True)])
+
+
+def test_partitioned_writes_make_few_files(spark):
+    folder = scratch_dir(spark, "test-files")
+    rows = spark.range(0, 20000, 1, 40).withColumn("month", (F.col("id") % 5).cast("int"))
+    write_parquet(rows, folder, partition_by=["month"])
+    assert len(spark.read.parquet(folder).inputFiles()) <= 10
 
 
 def test_sink_parquet_overwrites(spark, sf001):
@@ -138,8 +183,21 @@ def test_scan_parquet_merged_fails_on_conflicting_types(spark):
 
 
 def test_sql_over_views(spark, sf001):
-    rows = warehouse.run_sql_over_views(spark, sf001).collect()
-    assert rows and all(r.visitor_count > 0 for r in rows)
+    expected = duck(sf001).sql(warehouse.AD_HOC_REFERENCE_SQL).fetchall()
+    assert norm(warehouse.run_sql_over_views(spark, sf001).collect()) == norm(expected)
+
+
+def test_an_empty_report_keeps_the_last_dashboard(spark, sf001):
+    wh = _warehouse(spark)
+    warehouse.build_warehouse(spark, read_inputs(spark, sf001), wh)
+    first = warehouse.refresh_dashboard(spark, wh).count()
+    ports = table_location(spark, wh.table("visitors_by_port"))
+    empty = scratch_dir(spark, "test-empty")
+    write_parquet(spark.table(wh.table("dim_port")).limit(0), empty)
+    publish_table(spark, wh.table("dim_port"), empty)
+    with pytest.raises(CheckFailed, match="visitors_by_port"):
+        warehouse.refresh_dashboard(spark, wh)
+    assert first and table_location(spark, wh.table("visitors_by_port")) == ports
 
 
 def test_ensure_table_creates_once(spark):
