@@ -6,7 +6,7 @@ import pytest
 
 from conftest import duck
 from helpers import norm
-from starforge.plans import analytics, lookups, reports, validation, warehouse
+from starforge.plans import analytics, deliveries, lookups, reports, validation, visits, warehouse
 from starforge.streaming import arrivals as streaming
 
 CASES = [
@@ -84,6 +84,9 @@ CASES = [
     (analytics.run_visitors_by_visa_type_quarter, analytics.VISITORS_BY_VISA_TYPE_QUARTER_SQL),
     (validation.run_rejection_summary, validation.REJECTION_SUMMARY_SQL),
     (reports.run_visitors_by_visa_category, reports.VISITORS_BY_VISA_CATEGORY_SQL),
+    (deliveries.run_compare_deliveries, deliveries.COMPARE_DELIVERIES_SQL),
+    (visits.run_repeat_visit_intervals, visits.REPEAT_VISIT_INTERVALS_SQL),
+    (visits.run_visitors_present_by_day, visits.VISITORS_PRESENT_BY_DAY_SQL),
 ]
 
 
