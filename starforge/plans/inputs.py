@@ -11,10 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from starforge.functions import trim_spaces, whole_days
 from starforge.operators.cleaning import Rule, drop_incomplete, filter_valid, keep_first
+from starforge.operators.columns import normalize_columns
 from starforge.session import table_path
+from starforge.sources.readers import scan_csv
 
 # The 28 columns of a raw arrivals delivery, in delivery order.
 ARRIVAL_COLUMNS = [
@@ -91,6 +94,35 @@ def read_inputs(spark: SparkSession, source_dir: str) -> Inputs:
     )
 
 
+def read_lookup_text(spark: SparkSession, path: str, name: str, sep: str = ",") -> DataFrame:
+    """The lookup ``name`` from a delimited text file with a header and unquoted fields.
+
+    Headers may be padded, in any case, and hold spaces or hyphens for underscores. Surplus fields
+    are cut; empty or missing ones, and numbers that can't be read, are NULL. ``line_no`` follows the
+    file's order, for which one task reads the whole file: these are dimension-sized.
+    """
+    text = normalize_columns(scan_csv(spark, path, sep, infer_types=False, quote="", multiLine=True))
+    columns = {c.lower(): F.col(f"`{c}`") for c in text.columns} | {"line_no": F.monotonically_increasing_id() + 1}
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return text.select(*[
+        columns[f.name] if isinstance(f.dataType, StringType) else F.trim(columns[f.name].cast("string")).try_cast(f.dataType)
+        for f in schema
+    ]).toDF(*schema.names)
+
+
+def read_delivery(
+    spark: SparkSession, arrivals: DataFrame, countries: str, ports: str, cities: str
+) -> Inputs:
+    """Arrivals with their lookups as first received: countries and ports separated by commas, city
+    demographics by semicolons."""
+    return Inputs(
+        arrivals=arrivals,
+        country_codes=read_lookup_text(spark, countries, "country_codes"),
+        port_codes=read_lookup_text(spark, ports, "port_codes"),
+        city_demographics=read_lookup_text(spark, cities, "city_demographics", ";"),
+    )
+
+
 def read_arrivals(spark: SparkSession, source_dir: str, name: str = "arrivals") -> DataFrame:
     """Raw arrival records (or the resent delivery with ``name="arrivals_resent"``)."""
     return read_raw(spark, source_dir, name)

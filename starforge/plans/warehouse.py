@@ -425,6 +425,26 @@ def refresh_dashboard(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def member_visits(star: Star) -> DataFrame:
+    """Each country, port and state of the star with its visitors: table_name, code, name, visitor_count.
+
+    Countries count by residence. Members without visitors have 0.
+    """
+    members = [
+        ("dim_country", star.dims.country, "country_code", "country_name", "country_of_residence_id"),
+        ("dim_port", star.dims.port, "code", "location", "port_of_entry_id"),
+        ("dim_state", star.dims.state, "state_province_code", "state", "destination_state_id"),
+    ]
+    parts = [
+        dim.join(count_by(star.fact_with([key]), [key]), F.col("id") == F.col(key), "left").select(
+            F.lit(table).alias("table_name"), F.col(code).cast("string").alias("code"), F.col(name).alias("name"),
+            F.coalesce(COUNT, F.lit(0)).alias(COUNT),
+        )
+        for table, dim, code, name, key in members
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def run_refresh_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, "dashboard")
     build_warehouse(spark, read_inputs(spark, source_dir), wh)

@@ -23,12 +23,14 @@ def scan_csv(
     header: bool = True,
     schema: StructType | str | None = None,
     infer_types: bool = True,
+    **options,
 ) -> DataFrame:
     """Read a delimited text file with a header row, keeping ragged rows.
 
     Values keep their spaces; empty fields read as NULL. Short rows are padded with NULL
     and long rows keep their first fields (permissive mode). Types are inferred from the
-    data unless a ``schema`` is given; declaring one avoids the extra inference pass.
+    data unless a ``schema`` is given; declaring one avoids the extra inference pass. Other
+    ``options`` go to Spark's reader.
     """
     reader = (
         spark.read.option("header", header)
@@ -36,6 +38,7 @@ def scan_csv(
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .options(**options)
     )
     if schema is not None:
         reader = reader.schema(schema)
