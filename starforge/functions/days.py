@@ -39,3 +39,9 @@ def date_key(date: ColumnOrName) -> Column:
     """
     d = _col(date)
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("bigint")
+
+
+def date_of_key(key: ColumnOrName) -> Column:
+    """The date that a ``yyyymmdd`` key stands for, with no join to a time dimension."""
+    k = _col(key).cast("int")
+    return F.make_date(F.floor(k / 10000).cast("int"), F.floor(k / 100).cast("int") % 100, k % 100)

@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 
 from starforge.session import checkpoint_root
 
-# Largest lookup input treated as a dimension (broadcast to every task once checked).
-MAX_DIMENSION_ROWS = 5_000_000
-
 # Largest table numbered in a single ordered pass; larger tables are numbered by range.
 SINGLE_PASS_ROWS = 200_000
 

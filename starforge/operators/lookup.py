@@ -1,8 +1,8 @@
 """Lookups against dimension-sized tables: conform to sentinels, resolve keys, star joins.
 
 Every join here is a single-key equi-join against a small table. The small side is
-broadcast only after its row count has been checked against a bound; a larger side falls
-back to a shuffle join (and AQE may still re-plan it at run time). Keys are checked for
+broadcast only after its row count has been checked against a bound; a larger side is
+joined by shuffle (and adaptive execution may still re-plan it at run time). Keys are checked for
 uniqueness first, so a repeated code fails loudly instead of multiplying rows.
 """
 
@@ -33,11 +33,11 @@ def conform(
     """Add ``out`` = ``code`` when it equals a known code, else ``sentinel`` (also for NULL).
 
     ``known`` is reduced to its distinct codes first, so the row count never changes.
-    ``bounded=True`` states that the caller has already checked ``known``'s size, so it is
-    broadcast without another count.
+    ``bounded=True`` states that the caller has already sized ``known`` and hinted it to be
+    broadcast if small, so it is not counted again.
     """
     codes = known.select(F.col(known_code).alias("_known")).distinct()
-    side = F.broadcast(codes) if bounded else checked_broadcast(codes)
+    side = codes if bounded else checked_broadcast(codes)
     joined = df.join(side, code == F.col("_known"), "left")
     return joined.withColumn(
         out, F.when(F.col("_known").isNotNull(), code).otherwise(F.lit(sentinel))
@@ -58,15 +58,15 @@ def lookup(
 
     ``how="left"`` keeps every row (unmatched columns are NULL); ``"inner"`` keeps only
     matched rows. With ``check_unique`` a repeated dimension key raises. ``bounded=True``
-    states that the caller has already checked the dimension's size and key uniqueness
-    (see ``check_lookups``), so it is broadcast with no further job.
+    states that the caller has already sized the dimension and hinted it to be broadcast if
+    small, so no further job is run.
     """
     side = dim.select(
         F.col(dim_key).alias("_lk"), *[F.col(c).alias(n) for c, n in take.items()]
     )
     if check_unique:
         side = guard_unique(side, "_lk", f"lookup on {dim_key}")
-    side = F.broadcast(side) if bounded else checked_broadcast(side)
+    side = side if bounded else checked_broadcast(side)
     return df.join(side, key == F.col("_lk"), how).drop("_lk")
 
 
@@ -87,11 +87,10 @@ def guard_unique(df: DataFrame, key: str, what: str) -> DataFrame:
     return df.select(*[guarded.alias(c) if c == key else F.col(c) for c in df.columns])
 
 
-def check_lookups(
-    tables: dict[str, tuple[DataFrame, str]], max_rows: int = BROADCAST_MAX_ROWS
-) -> dict[str, int]:
-    """Check several lookups in one job: each holds at most ``max_rows`` rows and its key
-    ``{name: (df, key column)}`` never repeats. Returns the row counts; raises otherwise.
+def check_lookups(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
+    """Check in one job that no key of several lookups ``{name: (df, key column)}`` repeats.
+
+    Returns their row counts; raises otherwise.
     """
     from functools import reduce
 
@@ -110,8 +109,6 @@ def check_lookups(
     rows = reduce(lambda a, b: a.unionByName(b), stats).collect()
     problems = []
     for r in rows:
-        if r["rows"] > max_rows:
-            problems.append(f"{r['name']} holds {r['rows']} rows, over the broadcast bound {max_rows}")
         if r["top"] > 1:
             problems.append(f"{r['name']}: key value {r['hot']!r} occurs {r['top']} times")
     if problems:

@@ -65,7 +65,7 @@ def _stay_days() -> Column:
 
 def _known(df: DataFrame, col: str, flag: str, checked: bool) -> DataFrame:
     codes = df.select(F.col(col).alias(flag)).where(F.col(flag).isNotNull()).distinct()
-    return F.broadcast(codes) if checked else checked_broadcast(codes)
+    return codes if checked else checked_broadcast(codes)
 
 
 def unmatched_codes(

@@ -22,7 +22,7 @@ from starforge.functions import (
     to_whole_decimal,
 )
 from starforge.operators.keys import period_row_ids
-from starforge.operators.lookup import check_lookups, conform, lookup
+from starforge.operators.lookup import BROADCAST_MAX_ROWS, check_lookups, conform, lookup
 from starforge.plans.inputs import (
     ARRIVAL_COLUMNS,
     UNKNOWN_COUNTRY,
@@ -102,12 +102,22 @@ def clean_arrivals(
     )
 
 
+# Code column of each lookup dimension.
+DIMENSION_CODES = {
+    "country": "country_code",
+    "port": "code",
+    "state": "state_province_code",
+    "entry_mode": "entry_type_code",
+    "visa_category": "visa_code",
+}
+
+
 @dataclass(frozen=True)
 class Dimensions:
     """The six dimensions a fact resolves its keys against.
 
-    ``checked`` is True once the lookup dimensions are known to be dimension-sized with
-    unique codes (see ``check``), so they are broadcast without further jobs.
+    ``checked`` is True once codes are known to be unique and small dimensions carry a
+    broadcast hint (see ``check``), so lookups need no further jobs.
     """
 
     country: DataFrame
@@ -119,30 +129,25 @@ class Dimensions:
     checked: bool = False
 
     def check(self) -> "Dimensions":
-        """One job: every lookup dimension is broadcastable and its code never repeats."""
-        check_lookups(
-            {
-                "dim_country": (self.country, "country_code"),
-                "dim_port": (self.port, "code"),
-                "dim_state": (self.state, "state_province_code"),
-                "dim_entry_mode": (self.entry_mode, "entry_type_code"),
-                "dim_visa_category": (self.visa_category, "visa_code"),
-            }
-        )
-        return replace(self, checked=True)
-
-    def materialize(self) -> "Dimensions":
-        """Store the three dimensions built from lookup files in a fresh folder, read them back
-        and ``check`` them. Later plans then broadcast the stored rows instead of building each
-        dimension per lookup, and a lookup file replaced later shows in the next build."""
-        spark = self.country.sparkSession
-        root = scratch_dir(spark, "dimensions")
-        stored = {}
-        for name in ("country", "port", "state"):
-            frame = getattr(self, name)
-            frame.coalesce(1).write.parquet(f"{root}/{name}")
-            stored[name] = spark.read.schema(frame.schema).parquet(f"{root}/{name}")
-        return replace(self, **stored).check()
+        """One job: no lookup dimension's code repeats. Those of a bounded size are hinted to be
+        broadcast; larger ones are joined by shuffle."""
+        rows = check_lookups({f"dim_{name}": (getattr(self, name), code) for name, code in DIMENSION_CODES.items()})
+        small = {n: F.broadcast(getattr(self, n)) for n in DIMENSION_CODES if rows[f"dim_{n}"] <= BROADCAST_MAX_ROWS}
+        return replace(self, checked=True, **small)
+
+
+def stored_dimension(frame: DataFrame, name: str) -> DataFrame:
+    """A dimension built from a lookup file, stored in a fresh folder, read back and checked.
+
+    Later plans then read the stored rows instead of building the dimension for each lookup, and
+    a lookup file replaced later shows in the next build.
+    """
+    spark = frame.sparkSession
+    path = scratch_dir(spark, f"dimension-{name}")
+    frame.write.parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    rows = check_lookups({f"dim_{name}": (stored, DIMENSION_CODES[name])})
+    return F.broadcast(stored) if rows[f"dim_{name}"] <= BROADCAST_MAX_ROWS else stored
 
 
 def known_countries(countries: DataFrame) -> DataFrame:
@@ -155,16 +160,21 @@ def known_ports(ports: DataFrame) -> DataFrame:
     return ports.where(F.col("code") != UNKNOWN_PORT)
 
 
-# Code column of each fact key: (expression over cleaned arrivals, dimension, dimension code).
-def _key_lookups(dims: Dimensions):
-    return {
-        "country_of_citizenship_id": (F.col("i94cit_cleaned"), known_countries(dims.country), "country_code"),
-        "country_of_residence_id": (F.col("i94res_cleaned"), known_countries(dims.country), "country_code"),
-        "port_of_entry_id": (F.col("i94port_cleaned"), known_ports(dims.port), "code"),
-        "destination_state_id": (F.col("i94addr"), dims.state, "state_province_code"),
-        "i94_entry_mode_id": (to_int("i94mode"), dims.entry_mode, "entry_type_code"),
-        "visa_category_id": (to_int("i94visa"), dims.visa_category, "visa_code"),
-    }
+def _key_lookup(dims: Dimensions, fk: str):
+    """Of a fact key: its code in cleaned arrivals, its dimension and the dimension's code column.
+
+    Only that dimension is asked for, so that others need not be built.
+    """
+    code, name = {
+        "country_of_citizenship_id": (F.col("i94cit_cleaned"), "country"),
+        "country_of_residence_id": (F.col("i94res_cleaned"), "country"),
+        "port_of_entry_id": (F.col("i94port_cleaned"), "port"),
+        "destination_state_id": (F.col("i94addr"), "state"),
+        "i94_entry_mode_id": (to_int("i94mode"), "entry_mode"),
+        "visa_category_id": (to_int("i94visa"), "visa_category"),
+    }[fk]
+    known = {"country": known_countries, "port": known_ports}.get(name, lambda dim: dim)
+    return code, known(getattr(dims, name)), DIMENSION_CODES[name]
 
 
 def resolve_keys(clean: DataFrame, dims: Dimensions, keys: list[str] | None = None) -> DataFrame:
@@ -180,8 +190,9 @@ def resolve_keys(clean: DataFrame, dims: Dimensions, keys: list[str] | None = No
         out = out.withColumn("arrival_date_id", date_key(epoch_days_to_date("arrdate")))
     if "departure_date_id" in keys:
         out = out.withColumn("departure_date_id", date_key(epoch_days_to_date("depdate")))
-    for fk, (code, dim, dim_code) in _key_lookups(dims).items():
+    for fk in FACT_KEYS[2:]:
         if fk in keys:
+            code, dim, dim_code = _key_lookup(dims, fk)
             out = lookup(out, code, dim, dim_code, {"id": fk}, bounded=dims.checked,
                          check_unique=not dims.checked)
     return out
@@ -241,10 +252,10 @@ def conformed_key(df: DataFrame, dims: Dimensions, fk: str) -> DataFrame:
     NULL where none does. Equal to conforming the code first and then looking it up, with one
     join instead of two. Requires checked dimensions (unique codes)."""
     raw = _CONFORMED_KEYS[fk]
-    _, dim, dim_code = _key_lookups(dims)[fk]
+    _, dim, dim_code = _key_lookup(dims, fk)
     code = to_int(raw) if dim_code == "country_code" else F.col(raw)
     side = dim.select(F.col(dim_code).alias("_code"), F.col("id").alias(fk))
-    return df.join(F.broadcast(side), code == F.col("_code"), "left").drop("_code")
+    return df.join(side, code == F.col("_code"), "left").drop("_code")
 
 
 def fact_arrivals(

@@ -121,7 +121,7 @@ def run_lookup_country_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     ins = read_inputs(spark, source_dir)
     dims = build_dimensions(spark, ins)
     clean = clean_arrivals(ins.arrivals, ins.country_codes, ins.port_codes,
-                           ["cicid", "i94cit_cleaned", "i94res_cleaned"], bounded=True)
+                           ["cicid", "i94cit_cleaned", "i94res_cleaned"])
     return country_keys(clean, dims.country, checked=True).select(
         "cicid", "citizenship_name", "residence_name",
         "country_of_citizenship_id", "country_of_residence_id",
@@ -156,7 +156,7 @@ def run_lookup_port_key(spark: SparkSession, source_dir: str) -> DataFrame:
     ins = read_inputs(spark, source_dir)
     dims = build_dimensions(spark, ins)
     clean = clean_arrivals(ins.arrivals, ins.country_codes, ins.port_codes,
-                           ["cicid", "i94port_cleaned"], bounded=True)
+                           ["cicid", "i94port_cleaned"])
     out = lookup(clean, F.col("i94port_cleaned"), known_ports(dims.port), "code",
                  {"location": "location", "id": "port_of_entry_id"}, bounded=True, check_unique=False)
     return out.select("cicid", "i94port_cleaned", "location", "port_of_entry_id")

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions import percentage
+from starforge.functions import calendar_parts, percentage
+from starforge.functions.days import date_of_key
 from starforge.operators.aggregate import COUNT, count_by, sort_by_count, with_positions
 from starforge.operators.quality import check_non_empty, raise_on_failure
 from starforge.plans.inputs import (
@@ -50,15 +51,16 @@ def _counts_with(
     return counts
 
 
-def _country_counts(star: Star, role: str, extra_keys: list[str] | None = None,
-                    extra_joins=None) -> DataFrame:
+def _country_counts(star: Star, role: str, extra_keys: list[str] | None = None) -> DataFrame:
     fk = ROLE_KEYS[role]
     joins = [(star.dims.country, fk, {"country_name": "country_name", "region": "region"})]
-    return _counts_with(star, [fk] + (extra_keys or []), joins + (extra_joins or []))
+    return _counts_with(star, [fk] + (extra_keys or []), joins)
 
 
-def _arrival_time(star: Star, take: dict[str, str]):
-    return (star.dims.time, "arrival_date_id", take)
+def _with_calendar(counts: DataFrame) -> DataFrame:
+    """Year, month and quarter of arrival, from the date key alone."""
+    parts = calendar_parts(date_of_key("arrival_date_id"))
+    return counts.withColumns({name: parts[name] for name in ("year", "month", "quarter")})
 
 
 def visitors_by_country(star: Star, role: str = "residence") -> DataFrame:
@@ -89,8 +91,7 @@ def visitors_by_state(star: Star) -> DataFrame:
 def visitors_by_region_quarter(star: Star, role: str = "residence", by_year: bool = False) -> DataFrame:
     """(region, quarter, visitor_count) by arrival date; quarters without the year by default."""
     keys = ["region", "quarter"] + (["year"] if by_year else [])
-    take = {"quarter": "quarter", **({"year": "year"} if by_year else {})}
-    counts = _country_counts(star, role, ["arrival_date_id"], [_arrival_time(star, take)])
+    counts = _with_calendar(_country_counts(star, role, ["arrival_date_id"]))
     return _sum_counts(counts, keys).select(*keys, COUNT)
 
 
@@ -100,21 +101,22 @@ def visitors_by_port(star: Star, by_quarter: bool = True) -> DataFrame:
     joins = [(star.dims.port, "port_of_entry_id", {"location": "location"})]
     fact_keys = ["port_of_entry_id"]
     if by_quarter:
-        joins.append(_arrival_time(star, {"quarter": "quarter"}))
-        fact_keys.append("arrival_date_id")
-    out = _sum_counts(_counts_with(star, fact_keys, joins), keys)
+        counts = _with_calendar(_counts_with(star, [*fact_keys, "arrival_date_id"], joins))
+    else:
+        counts = _counts_with(star, fact_keys, joins)
+    out = _sum_counts(counts, keys)
     return sort_by_count(out, ties=keys)
 
 
 def visitors_by_country_quarter(star: Star, role: str = "residence") -> DataFrame:
     """(country_name, quarter, visitor_count) by arrival date, quarters without the year."""
-    counts = _country_counts(star, role, ["arrival_date_id"], [_arrival_time(star, {"quarter": "quarter"})])
+    counts = _with_calendar(_country_counts(star, role, ["arrival_date_id"]))
     return _sum_counts(counts, ["country_name", "quarter"])
 
 
 def visitors_by_region_month(star: Star, role: str = "residence") -> DataFrame:
     """(region, month, visitor_count) by calendar month of arrival, months without the year."""
-    counts = _country_counts(star, role, ["arrival_date_id"], [_arrival_time(star, {"month": "month"})])
+    counts = _with_calendar(_country_counts(star, role, ["arrival_date_id"]))
     return _sum_counts(counts, ["region", "month"])
 
 
@@ -155,21 +157,17 @@ def visitors_by_visa_category(star: Star) -> DataFrame:
 def star_join_rows(star: Star, role: str = "residence") -> DataFrame:
     """Fact rows fully matched to country and arrival date, with names and the quarter.
 
-    Columns: cicid, country_name, region, arrival_date, quarter. Rows whose country or
-    date key is unresolved drop out (inner joins).
+    Columns: cicid, country_name, region, arrival_date, quarter. Rows whose country key is
+    unresolved drop out. The date comes from its key, so that the fact isn't shuffled for it.
     """
     fk = ROLE_KEYS[role]
     country = star.dims.country.select(
         F.col("id").alias("_cid"), "country_name", "region"
     )
-    time = star.dims.time.select(F.col("id").alias("_tid"), F.col("date").alias("arrival_date"), "quarter")
     fact = star.fact_with(["cicid", fk, "arrival_date_id"])
-    if star.dims.checked:
-        country = F.broadcast(country)
-    out = fact.join(country, F.col(fk) == F.col("_cid"), "inner").join(
-        time, F.col("arrival_date_id") == F.col("_tid"), "inner"
-    )
-    return out.select("cicid", "country_name", "region", "arrival_date", "quarter")
+    out = fact.join(country, F.col(fk) == F.col("_cid"), "inner")
+    date = date_of_key("arrival_date_id")
+    return out.select("cicid", "country_name", "region", date.alias("arrival_date"), F.quarter(date).alias("quarter"))
 
 
 def ranked_countries(star: Star, role: str = "residence") -> DataFrame:
@@ -198,8 +196,8 @@ _REPORT_LINKS = {
     "visitors_by_country": [("country_of_residence_id", "country")],
     "visitors_by_region": [("country_of_residence_id", "country")],
     "visitors_by_state": [("destination_state_id", "state")],
-    "visitors_by_region_quarter": [("country_of_residence_id", "country"), ("arrival_date_id", "time")],
-    "visitors_by_port": [("port_of_entry_id", "port"), ("arrival_date_id", "time")],
+    "visitors_by_region_quarter": [("country_of_residence_id", "country")],
+    "visitors_by_port": [("port_of_entry_id", "port")],
 }
 
 

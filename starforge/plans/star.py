@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.keys import MAX_DIMENSION_ROWS
-
 from starforge.plans.dimensions import (
     dim_country,
     dim_entry_mode,
@@ -18,7 +17,7 @@ from starforge.plans.dimensions import (
     dim_time,
     dim_visa_category,
 )
-from starforge.plans.fact import FACT_COLUMNS, Dimensions, fact_arrivals
+from starforge.plans.fact import FACT_COLUMNS, Dimensions, fact_arrivals, stored_dimension
 from starforge.plans.inputs import Inputs, read_inputs, valid_arrivals
 
 # Published table names, fact first.
@@ -49,7 +48,7 @@ class Star:
     """A fact with its dimensions. Tables may be lazy plans or stored tables read back."""
 
     stored_fact: DataFrame | None
-    dims: Dimensions
+    dims: Dimensions | DimensionsOnDemand
     partial_fact: Callable[[list[str]], DataFrame] | None = None
 
     @property
@@ -78,44 +77,55 @@ class Star:
         }
 
 
-def check_lookup_inputs(inputs: Inputs, max_rows: int = MAX_DIMENSION_ROWS) -> dict[str, int]:
-    """One job: each lookup input holds at most ``max_rows`` rows (dimension-sized).
+class DimensionsOnDemand:
+    """The dimensions of a delivery as ``Dimensions`` has them, each built, stored and checked when
+    first asked for: a job neither reads nor fails on lookups that it does not use."""
 
-    Returns the row counts, which bound the sizes of the dimensions built from them."""
-    counts = (
-        inputs.country_codes.agg(F.count(F.lit(1)).alias("n")).select(F.lit("country_codes").alias("t"), "n")
-        .unionByName(inputs.port_codes.agg(F.count(F.lit(1)).alias("n")).select(F.lit("port_codes").alias("t"), "n"))
-        .unionByName(
-            inputs.city_demographics.agg(F.count(F.lit(1)).alias("n")).select(F.lit("city_demographics").alias("t"), "n")
-        )
-        .collect()
-    )
-    big = [f"{r['t']} ({r['n']} rows)" for r in counts if r["n"] > max_rows]
-    if big:
-        raise ValueError(f"lookup inputs too large for dimensions: {', '.join(big)}")
-    return {r["t"]: int(r["n"]) for r in counts}
+    checked = True
 
+    def __init__(self, spark: SparkSession, inputs: Inputs):
+        self.spark, self.inputs = spark, inputs
 
-def build_dimensions(
-    spark: SparkSession, inputs: Inputs, check: bool = True, materialize: bool = True
-) -> Dimensions:
-    """The six dimensions of a delivery (lazy).
+    @cached_property
+    def country(self) -> DataFrame:
+        return stored_dimension(dim_country(self.inputs.country_codes), "country")
+
+    @cached_property
+    def port(self) -> DataFrame:
+        return stored_dimension(dim_port(self.inputs.port_codes), "port")
+
+    @cached_property
+    def state(self) -> DataFrame:
+        return stored_dimension(dim_state(self.inputs.city_demographics), "state")
+
+    @cached_property
+    def time(self) -> DataFrame:
+        return dim_time(valid_arrivals(self.inputs.arrivals))
 
-    With ``check`` (default), two small jobs first prove the lookup inputs dimension-sized,
-    then the dimensions are stored and their codes proven unique, so every later lookup is a
-    broadcast of stored rows with no further checks. ``materialize=False`` keeps only the
-    size proof (for callers that write the dimensions and read them back checked).
+    @cached_property
+    def entry_mode(self) -> DataFrame:
+        return F.broadcast(dim_entry_mode(self.spark))
+
+    @cached_property
+    def visa_category(self) -> DataFrame:
+        return F.broadcast(dim_visa_category(self.spark))
+
+
+def build_dimensions(spark: SparkSession, inputs: Inputs, check: bool = True) -> Dimensions | DimensionsOnDemand:
+    """The six dimensions of a delivery, each stored and checked when first used.
+
+    Without ``check`` they are plain plans, for callers that write them and read them back checked.
     """
-    sizes = check_lookup_inputs(inputs) if check else {}
-    dims = Dimensions(
-        country=dim_country(inputs.country_codes, rows_bound=sizes.get("country_codes")),
-        port=dim_port(inputs.port_codes, rows_bound=sizes.get("port_codes")),
-        state=dim_state(inputs.city_demographics, rows_bound=sizes.get("city_demographics")),
+    if check:
+        return DimensionsOnDemand(spark, inputs)
+    return Dimensions(
+        country=dim_country(inputs.country_codes),
+        port=dim_port(inputs.port_codes),
+        state=dim_state(inputs.city_demographics),
         time=dim_time(valid_arrivals(inputs.arrivals)),
         entry_mode=dim_entry_mode(spark),
         visa_category=dim_visa_category(spark),
     )
-    return dims.materialize() if check and materialize else dims
 
 
 def build_star(spark: SparkSession, inputs: Inputs, dims: Dimensions | None = None) -> Star:
@@ -142,7 +152,7 @@ def read_dimensions(
     spark: SparkSession, locations: dict[str, str], schemas: dict | None = None
 ) -> Dimensions:
     """Stored dimensions read back from ``{dim_* name: Parquet folder}`` and checked
-    (dimension-sized, unique codes) in one job."""
+    (unique codes) in one job."""
     schemas = schemas or {}
     t = {name: _read(spark, locations[name], schemas.get(name)) for name in TABLES if name != "fact_arrivals"}
     return Dimensions(

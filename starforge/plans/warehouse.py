@@ -126,7 +126,7 @@ def build_warehouse(spark: SparkSession, inputs: Inputs, warehouse: Warehouse) -
     rejected = rejected_rows(inputs.arrivals.select(*ARRIVAL_COLUMNS), arrival_rules())
     write_parquet(rejected, f"{build}/rejected_arrivals", partition_by=PERIOD)
 
-    dims = build_dimensions(spark, inputs, materialize=False)
+    dims = build_dimensions(spark, inputs, check=False)
     for name, df in {
         "dim_country": dims.country,
         "dim_port": dims.port,
@@ -225,7 +225,7 @@ def refresh_periods(spark: SparkSession, warehouse: Warehouse, delivery: Inputs,
     months = filing_months(periods)
     current = published_star(spark, warehouse).dims
     rows = delivery.arrivals.where(in_months(months))
-    fresh = build_dimensions(spark, replace(delivery, arrivals=rows), materialize=False)
+    fresh = build_dimensions(spark, replace(delivery, arrivals=rows), check=False)
     state_key = ["state_province_code", "state"]
     dimensions = {
         "dim_country": extend_keys(current.country, fresh.country.drop("id"), ["country_code"], ["country_code"]),

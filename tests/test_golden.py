@@ -161,8 +161,6 @@ def test_reports_are_sorted_largest_first(star):
 
 
 def test_sentinel_row_in_lookup_matches_nothing(spark, inputs):
-    from dataclasses import replace
-
     from starforge.plans.fact import fact_arrivals
     from starforge.plans.star import build_dimensions
 
@@ -174,7 +172,7 @@ def test_sentinel_row_in_lookup_matches_nothing(spark, inputs):
     cols = ["cicid", "country_of_citizenship_id", "country_of_residence_id", "port_of_entry_id"]
     checked = fact_arrivals(with_sentinel.arrivals, with_sentinel.country_codes, with_sentinel.port_codes, dims, cols)
     unchecked = fact_arrivals(with_sentinel.arrivals, with_sentinel.country_codes, with_sentinel.port_codes,
-                              replace(dims, checked=False), cols)
+                              build_dimensions(spark, with_sentinel, check=False), cols)
     assert norm(checked.collect()) == norm(unchecked.collect())
     rows = {r.cicid: r for r in checked.collect()}
     assert rows[5].country_of_residence_id is None

@@ -24,3 +24,13 @@ def test_report_scan_reads_only_needed_columns(spark, sf001):
     for line in scans:
         schema = line.split("ReadSchema: ")[1]
         assert "occup" not in schema and "visatype" not in schema
+
+
+def test_reports_scan_the_arrivals_once(spark, sf001):
+    star = star_from(spark, sf001)
+    calendar_reports = [reports.visitors_by_region_quarter, reports.visitors_by_port,
+                        reports.visitors_by_country_quarter, reports.visitors_by_region_month]
+    for report in [*calendar_reports, reports.star_join_rows]:
+        plan = _plan(report(star))
+        assert sum("FileScan" in line and "arrivals.parquet" in line for line in plan.splitlines()) == 1
+    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan

@@ -3,6 +3,7 @@ refreshes touch only their months, merges are idempotent, sources and sinks roun
 
 import os
 import uuid
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from conftest import duck
 from helpers import norm
 from starforge.operators.quality import CheckFailed
-from starforge.plans import warehouse
-from starforge.plans.inputs import ARRIVAL_COLUMNS, Inputs, read_inputs, read_raw, valid_arrivals
+from starforge.plans import reports, warehouse
+from starforge.plans.dimensions import dim_port
+from starforge.plans.inputs import ARRIVAL_COLUMNS, Inputs, read_inputs, read_lookup_text, read_raw, valid_arrivals
+from starforge.plans.star import build_star, star_from
 from starforge.session import scratch_dir
 from starforge.sources.catalog import load_staged, publish_table, table_location
 from starforge.sources.readers import scan_csv, scan_parquet_merged
@@ -211,8 +214,44 @@ def test_ensure_table_creates_once(spark):
     assert spark.table(name).columns == ["id", "v", "i94mon"]
 
 
-def test_lookup_inputs_over_the_bound_are_refused(spark, sf001):
-    from starforge.plans.star import check_lookup_inputs
+def test_lookups_over_the_broadcast_bound_are_joined_by_shuffle(spark, sf001, monkeypatch):
+    expected = norm(reports.visitors_by_port(star_from(spark, sf001)).collect())
+    monkeypatch.setattr("starforge.plans.fact.BROADCAST_MAX_ROWS", 100)
+    assert norm(reports.visitors_by_port(star_from(spark, sf001)).collect()) == expected
 
-    with pytest.raises(ValueError, match="too large"):
-        check_lookup_inputs(read_inputs(spark, sf001), max_rows=100)
+
+def test_reports_ignore_lookups_they_do_not_use(spark, sf001):
+    inputs = read_inputs(spark, sf001)
+    expected = norm(reports.visitors_by_country(build_star(spark, inputs)).collect())
+    # A made-up delivery in which every port code repeats.
+    doubled = replace(inputs, port_codes=inputs.port_codes.unionByName(inputs.port_codes))
+    assert norm(reports.visitors_by_country(build_star(spark, doubled)).collect()) == expected
+    with pytest.raises(ValueError, match="occurs 2 times"):
+        reports.visitors_by_port(build_star(spark, doubled))
+
+
+def test_port_corrections_reach_published_arrivals(spark, sf001):
+    wh = _warehouse(spark)
+    inputs = read_inputs(spark, sf001)
+    code = valid_arrivals(inputs.arrivals).join(dim_port(inputs.port_codes), F.col("i94port") == F.col("code")).first().code
+    missing = F.when(F.trim("code") != code, F.col("location"))
+    warehouse.build_warehouse(spark, replace(inputs, port_codes=inputs.port_codes.withColumn("location", missing)), wh)
+    ids = {r.code: r.id for r in spark.table(wh.table("dim_port")).collect()}
+    got = {r.code: r for r in warehouse.correct_ports(spark, wh, inputs).collect()}
+    assert {r.change for r in got.values()} == {"new", "unchanged"} and got[code].change == "new"
+    assert got[code].visitor_count == valid_arrivals(inputs.arrivals).where(F.col("i94port") == code).count() > 0
+    now = {r.code: r.id for r in spark.table(wh.table("dim_port")).collect()}
+    assert now == ids | {code: max(ids.values()) + 1}
+    location = table_location(spark, wh.table("dim_port"))
+    assert {r.change for r in warehouse.correct_ports(spark, wh, inputs).collect()} == {"unchanged"}
+    assert table_location(spark, wh.table("dim_port")) == location
+
+
+def test_lookups_are_read_from_delimited_text(spark, tmp_path):
+    # A made-up lookup file with padded headers, a surplus field, an empty one and a short row.
+    countries = tmp_path / "countries.txt"
+    countries.write_text("Region, Country_Code,Country_Name \nNorth,101,\"A\nSouth,102, B,surplus\n,103,C\nWest,104\n")
+    rows = read_lookup_text(spark, str(countries), "country_codes").collect()
+    assert [tuple(r) for r in rows] == [
+        (1, "North", 101, '"A'), (2, "South", 102, " B"), (3, None, 103, "C"), (4, "West", 104, None)
+    ]
