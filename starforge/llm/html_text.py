@@ -157,11 +157,11 @@ def classify(tree: tuple | float, rows: np.ndarray) -> np.ndarray:
 
 
 def main_text(html: str | None, tree: tuple | float) -> str:
-    """The page's main text: one line for each block, character references decoded."""
+    """The page's main text: its blocks with an empty line between them, character references decoded."""
     found = blocks(html or "")
     if not found:
         return ""
-    return "\n".join(block[0] for block, keep in zip(found, classify(tree, features(found)), strict=True) if keep)
+    return "\n\n".join(block[0] for block, keep in zip(found, classify(tree, features(found)), strict=True) if keep)
 
 
 def text_of(html: Column) -> Column:

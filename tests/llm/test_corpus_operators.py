@@ -176,7 +176,7 @@ def test_main_text_leaves_page_furniture_out(spark):
     got = html_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     texts = {r.page_id: r.text for r in got}
     assert len(got) == 6 and all(r.n_chars == len(r.text) for r in got)
-    assert texts[1] == "Fish & chips\nSome bold text here.\nShort."
+    assert texts[1] == "Fish & chips\n\nSome bold text here.\n\nShort."
     assert texts[2] == texts[3] == "" and texts[5] == "cut &am"
 
 
