@@ -35,27 +35,47 @@ INLINE = frozenset(
 )
 #: Elements that can hold blocks and say what these are.
 CONTAINERS = frozenset("address article aside body details dialog div fieldset figure footer form header li main menu nav ol section table td ul".split())
-FURNITURE = frozenset("aside footer form menu nav dialog".split())
+FURNITURE = frozenset("aside footer menu nav dialog".split())
+#: How an element is marked as furniture: by a name that may only tell of the layout, or for sure.
+BY_NAME, SURELY = 1, 2
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 #: Words in the class, id or role of furniture, and of what holds the article.
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disclaimer disqus footer form gdpr header login menu modal nav navbar navigation newsletter notice "
+    "contentinfo cookie cookies disclaimer disqus footer form gdpr login menu modal nav navbar navigation newsletter notice "
     "notification pagination popup promo promoted related replies reply search share sharing sidebar signup skip "
     "social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
+#: The part of a name that tells how a page is laid out or filed, such as ``has-sidebar``, and not what the element is.
+LAYOUT = re.compile(r"(?:^|[_-])(?:has|no|with|without|is|not|one|two|category|tag|layout)[_-].*|.*[_-]layout$")
 COLUMNS = ("words", "links", "before_words", "before_links", "after_words", "after_links", "marked", "inside")
 
 
+def named(attributes: str) -> tuple[bool, bool, bool]:
+    """Whether an element's class, id and role name furniture, a header, and what holds the article.
+
+    Where one whole name is the article's, a furniture word inside another, longer name counts for nothing.
+    """
+    names = [LAYOUT.sub("", name) for found in NAMED.findall(attributes) for name in "".join(found).lower().split()]
+    parts = [set(re.split(r"[_-]+", name)) for name in names]
+    article = any(part <= ARTICLE_NAMES for part in parts)
+    words = set().union(*(part for part in parts if len(part) == 1 or not article))
+    return bool(words & FURNITURE_NAMES), "header" in words, article or bool(words & ARTICLE_NAMES)
+
+
 def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
     """The page's blocks in order: text, words in links, in furniture, in an article.
 
     Tags that are never closed, or closed without having been opened, do no harm: an end tag
     closes what is open inside its element, or nothing.
+
+    An article or main element is no furniture for standing in an element that is merely named so,
+    unless an article came before that element: then it holds comments or further reading.
     """
     found: list[tuple[str, int, bool, bool]] = []
-    around: list[tuple[str, bool, bool]] = [("", False, False)]
+    around: list[tuple[str, int, bool]] = [("", 0, False)]
+    seen = False
     parts: list[str] = []
     linked, in_link = 0, False
 
@@ -71,7 +91,7 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
         nonlocal linked, parts
         text = " ".join("".join(parts).split())
         if text:
-            found.append((text, linked, around[-1][1], around[-1][2]))
+            found.append((text, linked, around[-1][1] > 0, around[-1][2]))
         parts, linked = [], 0
 
     at = 0
@@ -92,16 +112,24 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
             continue
         in_link = in_link and not tag[2]
         if tag[2]:
+            seen = seen or name == "main"
             for depth in range(len(around) - 1, 0, -1):
                 if around[depth][0] == name:
                     del around[depth:]
                     break
         else:
             _, marked, inside = around[-1]
-            words = {word for names in NAMED.findall(tag[4]) for word in re.split(r"[\s_-]+", "".join(names).lower())}
             if name != "body":
-                inside = inside or name in ("article", "main") or bool(words & ARTICLE_NAMES)
-                marked = marked or name in FURNITURE or bool(words & FURNITURE_NAMES) or (name == "header" and not inside)
+                furniture, header, article = named(tag[4])
+                holder = name in ("article", "main")
+                inside = inside or holder or article
+                if holder and marked == BY_NAME:
+                    marked = 0
+                if name in FURNITURE or (name == "header" and not inside):
+                    marked = SURELY
+                elif name != "main" and (name == "form" or furniture or (header and not inside)):
+                    marked = max(marked, SURELY if seen else BY_NAME)
+                seen = seen or name == "article"
             around.append((name, marked, inside))
     add(html[at:])
     close()

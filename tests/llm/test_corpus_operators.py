@@ -180,6 +180,19 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert texts[2] == texts[3] == "" and texts[5] == "cut &am"
 
 
+def test_names_of_the_layout_leave_the_article_in():
+    tree = html_text.grow(*html_text.labelled_blocks())
+    story = "The boats came in early that day, and the whole town went down to the harbour to see what they had caught. " * 3
+    article, text = f"<h1>Fresh fish</h1><p>{story}</p><p>{story}</p>", "\n\n".join(["Fresh fish", story.strip(), story.strip()])
+    for start in ('<div class="content has-sidebar">', '<div class="no-sidebar"><div id="content">', '<div class="content sidebar-right">', "<div class='sidebar-wrap'><article>",
+                  "<div class=search-page><main>", '<main><div class="widget-wrap"><article class="post tag-social">', '<form id="form1"><main>'):
+        assert html_text.main_text(f"<body>{start}{article}", tree) == text, start
+    assert html_text.main_text(f'<article><div class="entry-header"><h1>Fresh fish</h1></div><p>{story}</p><p>{story}</p></article>', tree) == text
+    for after in ('<div class="comments"><article class="comment-body"><p>{}</p></article></div>', '<div class="sidebar"><article><p>{}</p></article></div>',
+                  '<div class="site-footer"><p>{}</p></div>', '<aside><article><p>{}</p></article></aside>'):
+        assert html_text.main_text(f"<main><article>{article}</article></main>{after.format(story)}", tree) == text, after
+
+
 def test_fingerprints_tell_how_much_is_shared(spark, odd_docs):
     texts = sentences(4, 6, 900)
     rows = [(10 * i, text) for i, text in enumerate([*texts, texts[0], None, "two words"])]
