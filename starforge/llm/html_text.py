@@ -12,6 +12,7 @@ import csv
 import re
 from html import unescape
 from importlib import resources
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,12 @@ from pyspark.sql import functions as F
 
 from starforge.session import table_path
 
-#: Elements whose content is never text of the page.
-HIDDEN = "script|style|title|noscript|template|svg|math|iframe|object|textarea|select|button|canvas|audio|video"
-#: A comment, a hidden element with all it holds, or a tag with its name and attributes.
-MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>",
-    re.DOTALL | re.IGNORECASE,
-)
+#: Elements that hold raw text up to their end tag, or else to the end of the page. It is never text of the page.
+RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.IGNORECASE) for name in ("script", "style", "title", "textarea", "iframe")}
+#: Elements that hold other elements, none of which is text of the page.
+HIDDEN = frozenset("noscript template svg math object select button canvas audio video".split())
+#: A comment, or a tag with its name and attributes.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.DOTALL)
 #: Elements inside a block; every other tag ends the block before it.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
@@ -35,6 +34,8 @@ INLINE = frozenset(
 )
 #: Elements that can hold blocks and say what these are.
 CONTAINERS = frozenset("address article aside body details dialog div fieldset figure footer form header li main menu nav ol section table td ul".split())
+#: Tags that can't stand in a hidden element that was never closed.
+ENDING = CONTAINERS | frozenset("blockquote body center dd dl dt h1 h2 h3 h4 h5 h6 hr p pre tbody tr th".split())
 FURNITURE = frozenset("aside footer menu nav dialog".split())
 #: How an element is marked as furniture: by a name that may only tell of the layout, or for sure.
 BY_NAME, SURELY = 1, 2
@@ -52,6 +53,44 @@ LAYOUT = re.compile(r"(?:^|[_-])(?:has|no|with|without|is|not|one|two|category|t
 COLUMNS = ("words", "links", "before_words", "before_links", "after_words", "after_links", "marked", "inside")
 
 
+class Tag(NamedTuple):
+    """A tag or comment, with the raw text that follows it; ``name`` is empty where there is nothing more to know."""
+
+    start: int
+    end: int
+    closing: bool
+    name: str
+    attributes: str
+
+
+def read_tags(html: str) -> tuple[list[Tag], dict[int, int]]:
+    """The page's tags in order, and for the start of each hidden element that is closed, where it ends."""
+    tags: list[Tag] = []
+    ends: dict[int, int] = {}
+    waiting: dict[str, list[int]] = {name: [] for name in HIDDEN}
+    at = 0
+    while tag := MARKUP.search(html, at):
+        at = tag.end()
+        closing, name, attributes = bool(tag[1]), (tag[2] or "").lower(), tag[3] or ""
+        drawn = name in ("svg", "math") or waiting["svg"] or waiting["math"]
+        if drawn and attributes.endswith("/") and (name in RAW_END or name in HIDDEN):  # closes an element only in drawings and formulas
+            name = ""
+        elif name in RAW_END:
+            if not closing:
+                end = RAW_END[name].search(html, at)
+                at = end.end() if end else len(html)
+            name = ""
+        elif name in HIDDEN:
+            if not closing:
+                if name in ("button", "select"):  # can't hold another
+                    waiting[name].clear()
+                waiting[name].append(tag.start())
+            elif waiting[name]:
+                ends[waiting[name].pop()] = at
+        tags.append(Tag(tag.start(), at, closing, name, attributes))
+    return tags, ends
+
+
 def named(attributes: str) -> tuple[bool, bool, bool]:
     """Whether an element's class, id and role name furniture, a header, and what holds the article.
 
@@ -68,7 +107,8 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
     """The page's blocks in order: text, words in links, in furniture, in an article.
 
     Tags that are never closed, or closed without having been opened, do no harm: an end tag
-    closes what is open inside its element, or nothing.
+    closes what is open inside its element, or nothing. A hidden element that is never closed ends where
+    the next block begins.
 
     An article or main element is no furniture for standing in an element that is merely named so,
     unless an article came before that element: then it holds comments or further reading.
@@ -94,24 +134,37 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
             found.append((text, linked, around[-1][1] > 0, around[-1][2]))
         parts, linked = [], 0
 
-    at = 0
-    for tag in MARKUP.finditer(html):
-        add(html[at : tag.start()])
-        at = tag.end()
-        name = (tag[3] or "").lower()
+    at, hidden = 0, False
+    tags, ends = read_tags(html)
+    for start, end, closing, name, attributes in tags:
+        if start < at:
+            continue
+        if not hidden:
+            add(html[at:start])
+        at = end
         if not name:
             continue
+        if name in HIDDEN:
+            if start in ends:
+                at = ends[start]
+            elif not closing:
+                hidden = True
+            continue
+        if name in ENDING:
+            hidden = False
         if name in INLINE:
             if name == "a":
-                in_link = not tag[2]
+                in_link = not closing
             elif name == "br":
                 parts.append(" ")
             continue
+        if hidden:
+            continue
         close()
         if name not in CONTAINERS:
             continue
-        in_link = in_link and not tag[2]
-        if tag[2]:
+        in_link = in_link and not closing
+        if closing:
             seen = seen or name == "main"
             for depth in range(len(around) - 1, 0, -1):
                 if around[depth][0] == name:
@@ -120,7 +173,7 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
         else:
             _, marked, inside = around[-1]
             if name != "body":
-                furniture, header, article = named(tag[4])
+                furniture, header, article = named(attributes)
                 holder = name in ("article", "main")
                 inside = inside or holder or article
                 if holder and marked == BY_NAME:
@@ -131,7 +184,8 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
                     marked = max(marked, SURELY if seen else BY_NAME)
                 seen = seen or name == "article"
             around.append((name, marked, inside))
-    add(html[at:])
+    if not hidden:
+        add(html[at:])
     close()
     return found
 

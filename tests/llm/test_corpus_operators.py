@@ -193,6 +193,15 @@ def test_names_of_the_layout_leave_the_article_in():
         assert html_text.main_text(f"<main><article>{article}</article></main>{after.format(story)}", tree) == text, after
 
 
+def test_hidden_elements_end_where_they_should():
+    tree = html_text.grow(*html_text.labelled_blocks())
+    for hidden in ('<svg class="icon" />', "<math/>", "<button>Menu", "<select><option>One<option>Two", "<video src=a>", "<svg><path d='M0'/>", "<svg><title/><style/></svg>",
+                   "<svg><svg></svg>inner</svg>", "<button>Menu</button>", "<script>'<p>'</script >", "<noscript><p>Turn it on</p></noscript>"):
+        page = f"<article><p>Before it.</p>{hidden}<p>After <button>Go</button>it.</p><svg></svg></article>"
+        assert html_text.main_text(page, tree) == "Before it.\n\nAfter it.", hidden
+    assert html_text.main_text("<article><p>Before it.<script>var a = '<p>never closed</p>'", tree) == "Before it."
+
+
 def test_fingerprints_tell_how_much_is_shared(spark, odd_docs):
     texts = sentences(4, 6, 900)
     rows = [(10 * i, text) for i, text in enumerate([*texts, texts[0], None, "two words"])]
