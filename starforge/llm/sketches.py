@@ -1,8 +1,7 @@
-"""Document fingerprints that keep a fixed share of all shingles, whatever a document's length.
+"""Document fingerprints that tell how much of one document another contains, however short either is.
 
-Every shingle is hashed, and each hash below a threshold is kept. Two documents keep the same ones
-of the shingles they share, so the share of one document that is contained in another can be
-read off their fingerprints, also where one is far longer.
+A fingerprint holds the hash of every shingle. Were only some kept, a short text could be left without
+one that a longer text around it has too.
 """
 
 from __future__ import annotations
@@ -19,34 +18,25 @@ from pyspark.sql import functions as F
 from starforge.llm.simhash import shingle_hashes
 from starforge.session import table_path
 
-WORDS = 5
-#: One shingle in so many is kept on average.
-KEEP_ONE_IN = 8
+#: A text of fewer words is found only in itself.
+WORDS = 2
+#: Rows handed on at once, since fingerprints are about as long as the texts.
+ROWS = 500
 
 
 def sketch(text: str | None, words: int = WORDS) -> np.ndarray:
-    """The text's distinct 32-bit shingle hashes below the threshold, ascending.
-
-    Where none is below it, the smallest is kept, so that only a text without words has none.
-    """
-    kept, least = [], []
-    for hashes in shingle_hashes((text or "").encode(), words):
-        short = (hashes >> np.uint64(32)).astype(np.uint32)
-        kept.append(short[short < (1 << 32) // KEEP_ONE_IN])
-        least.append(short.min())
-    found = np.unique(np.concatenate(kept)) if kept else np.zeros(0, dtype=np.uint32)
-    return found if len(found) or not least else np.array([min(least)], dtype=np.uint32)
+    """The text's distinct 32-bit shingle hashes, ascending; none for a text without words."""
+    kept = [np.unique((hashes >> np.uint64(32)).astype(np.uint32)) for hashes in shingle_hashes((text or "").encode(), words)]
+    return np.unique(np.concatenate(kept)) if len(kept) > 1 else kept[0] if kept else np.zeros(0, dtype=np.uint32)
 
 
 def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The fingerprint of all shingles of two documents, from theirs."""
-    both = np.union1d(a, b)
-    below = both[both < (1 << 32) // KEEP_ONE_IN]
-    return below if len(below) else both[:1]
+    return np.union1d(a, b)
 
 
 def contained(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of the shorter document's shingles that the other has; 1 for two without words."""
+    """Share of the shorter document's shingles that the other has; 1 for two without words."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
     return len(np.intersect1d(a, b, assume_unique=True)) / min(len(a), len(b))
@@ -108,6 +98,9 @@ def compare_neighbours(docs: DataFrame, words: int = WORDS) -> DataFrame:
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
     kind = docs.schema["doc_id"].dataType.simpleString()
 
+    def pack(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in rows], schema)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
         for batch in batches:
@@ -125,7 +118,10 @@ def compare_neighbours(docs: DataFrame, words: int = WORDS) -> DataFrame:
                         digits(changed), contained(last_found, changed), contained(last_found, found),
                     ))
                 before = None if guest.as_py() else (part, doc_id.as_py(), text, found)
-            yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in out], schema)
+                if len(out) == ROWS:
+                    yield pack(out)
+                    out = []
+            yield pack(out)
 
     fields = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
     schema = pa.schema([("doc_id", pa.string() if kind == "string" else pa.int64()), *zip(names[1:], fields, strict=True)])

@@ -219,6 +219,17 @@ def test_fingerprints_tell_how_much_is_shared(spark, odd_docs):
     assert sketches.contained(a, both) == 1 and set(both) == set(a) | set(b)
 
 
+def test_short_texts_are_found_inside_long_ones():
+    long = sentences(6, 1, 3000)[0]
+    words, whole = long.split(), sketches.sketch(long)
+    for length in (2, 3, 5, 8, 12, 40):
+        for at in range(0, 2900, 97):
+            assert sketches.contained(sketches.sketch(" ".join(words[at : at + length])), whole) == 1
+    for text in sentences(7, 50, 20):
+        edited = " ".join([*text.split()[:10], *words[:10]])
+        assert 0.4 < sketches.contained(sketches.sketch(text), sketches.sketch(edited)) < 0.6
+
+
 def test_licenses_are_found_where_they_stand(spark):
     grant = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
              "files (the \"Software\"), to deal\nin the Software without restriction, including the rights to use it.\n\n"
