@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from starforge.llm.license_rules import RULES, SENTENCES
 from starforge.session import table_path
 
-#: Every rule has a sentence with one of these, so texts without them need no search.
-ANCHORS = ("licen", "permission", "redistribut", "cc0", "free software", "unencumbered", "rights reserved")
 #: What a sentence's words may stand in for: who grants the licence, and how it is put.
 SUBJECT = re.compile(r"^(?:(?:this|the) (?:\w+ ){1,3}(?:is|are) )?(?:released|distributed|made available|provided|published|licensed)(?: to you)? under ")
 #: A line's end, or a mark that ends a sentence and white space after it.
@@ -69,7 +67,7 @@ def known_sentence(text: str, parts: list[tuple[int, int]]) -> tuple[str, int] |
 
 def find_licenses(text: str | None) -> list[Found]:
     """All licences in a whole text, in order. Each known sentence counts for one at most."""
-    if not text or not any(anchor in (low := text.lower()) for anchor in ANCHORS):
+    if not text:
         return []
     ends = [(at.start(), at.end()) for at in END.finditer(text)]
     parts = [(a, b) for a, b in zip([0, *[e for _, e in ends]], [*[s for s, _ in ends], len(text)], strict=True) if b > a]

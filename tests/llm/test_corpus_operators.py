@@ -240,7 +240,18 @@ def test_licenses_are_found_where_they_stand(spark):
     got = [(r.doc_id, r.license, r.start, r.end) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
     assert [g[:2] for g in got] == [(1, "Apache-2.0"), (2, "MIT"), (5, "CC-BY-NC-4.0"), (5, "proprietary")]
     assert rows[0][1][got[0][2] : got[0][3]] == "Licensed under the Apache License, Version 2.0."
-    assert all(any(a in text for a in licenses.ANCHORS for name in rule for text in licenses.SENTENCES[name]) for _, rule in licenses.RULES)
+
+
+def test_every_known_sentence_is_found_in_each_wording():
+    single = {rule[0]: name for name, rule in reversed(licenses.RULES) if len(rule) == 1}
+    for sentence, name in ((text, name) for name in single for text in licenses.SENTENCES[name]):
+        wordings = [sentence]
+        if sentence.startswith("licensed under "):
+            verbs = ("released", "distributed", "made available", "provided", "published", "licensed", "licensed to you")
+            wordings = [f"{who}{verb} under {sentence[15:]}" for who in ("", "This software is ", "The data files are ") for verb in verbs]
+        for wording in wordings:
+            for text in (wording, "\n".join(wording.rsplit(" ", 1))):
+                assert [one.license for one in licenses.find_licenses(f"Some text.\n{text}.\n\nMore.")] == [single[name]], text
 
 
 def test_held_out_documents_get_the_right_labels(spark, sf01):
