@@ -18,11 +18,15 @@ SENTENCES = {
     "gpl-1-ref": ["licensed under the gnu general public license", "licensed under the gpl"],
     "gpl-2-ref": ["licensed under the gnu general public license version 2", "licensed under the gnu gpl version 2", "spdx license identifier gpl 2 0 only"],
     "gpl-3-ref": ["licensed under the gnu general public license version 3", "licensed under the gnu gpl version 3", "spdx license identifier gpl 3 0 only"],
+    "lgpl-2.1-ref": ["licensed under the gnu lesser general public license version 2 1", "spdx license identifier lgpl 2 1 only"],
     "lgpl-3-ref": ["licensed under the gnu lesser general public license version 3", "spdx license identifier lgpl 3 0 only"],
     "agpl-3-ref": ["licensed under the gnu affero general public license version 3", "spdx license identifier agpl 3 0 only"],
-    "gpl-free": ["this program is free software"],
+    "gpl-free": ["this program is free software", "this library is free software"],
     "gpl-2-later": ["you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version"],
     "gpl-3-later": ["you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version"],
+    "lgpl-2.1-later": ["you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version"],
+    "lgpl-3-later": ["you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version"],
+    "agpl-3-later": ["you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version"],
     "bsd-ref": ["licensed under the bsd license", "licensed under a bsd style license"],
     "bsd-3-ref": ["licensed under the bsd 3 clause license", "licensed under the 3 clause bsd license", "spdx license identifier bsd 3 clause"],
     "bsd-2-ref": ["licensed under the bsd 2 clause license", "licensed under the 2 clause bsd license", "spdx license identifier bsd 2 clause"],
@@ -56,9 +60,13 @@ RULES = [
     ("BSD", ["bsd-ref"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl-2-later"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-3-later"]),
+    ("LGPL-2.1-or-later", ["gpl-free", "lgpl-2.1-later"]),
+    ("LGPL-3.0-or-later", ["gpl-free", "lgpl-3-later"]),
+    ("AGPL-3.0-or-later", ["gpl-free", "agpl-3-later"]),
     ("GPL-2.0", ["gpl-2-ref"]),
     ("GPL-3.0", ["gpl-3-ref"]),
     ("GPL", ["gpl-1-ref"]),
+    ("LGPL-2.1", ["lgpl-2.1-ref"]),
     ("LGPL-3.0", ["lgpl-3-ref"]),
     ("AGPL-3.0", ["agpl-3-ref"]),
     ("MPL-2.0", ["mpl-2-ref"]),

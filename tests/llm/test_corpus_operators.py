@@ -254,6 +254,17 @@ def test_every_known_sentence_is_found_in_each_wording():
                 assert [one.license for one in licenses.find_licenses(f"Some text.\n{text}.\n\nMore.")] == [single[name]], text
 
 
+def test_gnu_file_headers_name_their_licence():
+    for what, kind, mark, version, name in (
+        ("program", "", ";", "2", "GPL-2.0-or-later"), ("program", "", ":", "3", "GPL-3.0-or-later"), ("library", "Lesser ", ";", "2.1", "LGPL-2.1-or-later"),
+        ("program", "Lesser ", ":", "3", "LGPL-3.0-or-later"), ("program", "Affero ", ":", "3", "AGPL-3.0-or-later"),
+    ):
+        header = (f" * This {what} is free software{mark} you can redistribute it and/or\n * modify it under the terms of the GNU {kind}General Public\n"
+                  f" * License as published by the Free Software Foundation{mark.replace(':', ',')} either\n * version {version} of the License, or (at your option) any later version.\n *\n")
+        assert [one.license for one in licenses.find_licenses(f"/*\n{header} * It comes without warranty.\n */")] == [name]
+    assert [one.license for one in licenses.find_licenses("Released under the GNU Lesser General Public License, version 2.1.")] == ["LGPL-2.1"]
+
+
 def test_held_out_documents_get_the_right_labels(spark, sf01):
     docs, labels = spark.read.parquet(f"{sf01}/documents.parquet"), spark.read.parquet(f"{sf01}/labels.parquet")
     scored = quality.run_score_quality(spark, sf01).join(labels, "doc_id")
