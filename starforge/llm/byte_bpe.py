@@ -26,7 +26,7 @@ def tokenizer_file(name: str) -> str:
 class ByteBpe:
     """Encodes texts as the ``tokenizers`` library does with the same JSON definition.
 
-    The strings of special tokens are ordinary text. A space that follows a word always begins
+    The strings of added tokens, such as ``<|endoftext|>``, get these tokens' ids. A space that follows a word always begins
     a new part of the split, so a text is cut there and each word's ids are kept for the next
     time it occurs.
     """
@@ -36,10 +36,12 @@ class ByteBpe:
         hidden = [byte for byte in range(256) if byte not in visible]
         byte_of = {chr(byte): byte for byte in visible} | {chr(256 + n): byte for n, byte in enumerate(hidden)}
         content = json.loads(definition)
-        special = {token["content"] for token in content["added_tokens"]}
+        added = {token["content"]: token["id"] for token in content["added_tokens"]}
+        self.added = {text: array("I", [number]).tobytes() for text, number in added.items()}
+        self.apart = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or r"(?!)")
         ranks = {
             bytes(byte_of[char] for char in token): number
-            for token, number in content["model"]["vocab"].items() if token not in special
+            for token, number in content["model"]["vocab"].items() if token not in added
         }
         self.ordinary = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.first = BoundedCache(self.whole, 20_000)
@@ -50,6 +52,14 @@ class ByteBpe:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
+        ids, at = [], 0
+        for token in self.apart.finditer(text):
+            ids += self.between(text[at : token.start()]), self.added[token[0]]
+            at = token.end()
+        return b"".join([*ids, self.between(text[at:])])
+
+    def between(self, text: str) -> bytes:
+        """The ids of text without added tokens."""
         if INNER_SPACE.search(text):
             return self.whole(text)
         first, *later = text.split(" ")

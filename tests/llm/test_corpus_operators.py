@@ -83,10 +83,9 @@ def test_ids_match_the_tokenizers_library():
 
     path = tokenizer_file("byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     with open(path, "rb") as file:
         mine = ByteBpe(file.read())
-    for text in [t or "" for t in ODD_TEXTS] + ["a \n b", "\n a", " a", "we'll  go ", "x\t \t y"]:
+    for text in [t or "" for t in ODD_TEXTS] + ["a \n b", "\n a", " a", "we'll  go ", "x\t \t y", "a <|endoftext|>", "<|endoftext|><|endoftext|> b  c<|endoftext|"]:
         assert np.frombuffer(mine.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
