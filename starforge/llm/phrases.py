@@ -29,7 +29,7 @@ LONGEST = 5
 #: Occurrences that make a phrase frequent, and phrases returned of each language.
 FREQUENT, TOP = 100, 2000
 #: Bytes of text in a chunk, but for a longer text.
-CHUNK = 1 << 24
+CHUNK = 1 << 22
 #: The score of a phrase at each cut. Products may pass 64 bits.
 _CUTS = """transform(heads, (l, i) -> struct(
     CAST(1000 AS DECIMAL(20, 0)) * a * n div (CAST(l AS DECIMAL(20, 0)) * element_at(tails, -1 - i)) AS score,
