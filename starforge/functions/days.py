@@ -38,10 +38,12 @@ def date_key(date: ColumnOrName) -> Column:
     Computable from the date alone, so a fact can carry its date keys without a join.
     """
     d = _col(date)
-    return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("bigint")
+    return F.year(d).cast("bigint") * 10000 + F.month(d) * 100 + F.dayofmonth(d)
 
 
 def date_of_key(key: ColumnOrName) -> Column:
     """The date that a ``yyyymmdd`` key stands for, with no join to a time dimension."""
-    k = _col(key).cast("int")
-    return F.make_date(F.floor(k / 10000).cast("int"), F.floor(k / 100).cast("int") % 100, k % 100)
+    k = _col(key).cast("bigint")
+    day = F.pmod(k, F.lit(100))
+    month = F.pmod((k - day) / 100, F.lit(100))
+    return F.make_date(((k - month * 100 - day) / 10000).cast("int"), month.cast("int"), day.cast("int"))

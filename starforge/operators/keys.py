@@ -104,7 +104,7 @@ def extend_keys(
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-# Bit layout of period_row_ids: months from 1900 | input split | row within the split.
+# Bit layout of period_row_ids: month from 1900, in turn | input split | row within the split.
 _PERIOD_BITS = 12
 _SPLIT_BITS = 23
 _ROW_BITS = 28
@@ -113,12 +113,14 @@ _ROW_BITS = 28
 def pack_row_id(year: Column, month: Column, position: Column) -> Column:
     """One positive bigint from a month and a row's place as ``monotonically_increasing_id`` gives it.
 
-    Raises beyond 2**23 splits (1 PiB at 128 MiB each), 2**28 rows in one, or the year 2240.
+    Months are numbered from 1 in January 1900, and again from 1 after 341 years; a missing month counts as
+    the first. Raises beyond 2**23 splits (1 PiB at 128 MiB each) or 2**28 rows in one.
     """
     split, row = F.shiftright(position, 33), position.bitwiseAND(F.lit((1 << 33) - 1))
-    period = (year.try_cast("bigint") - 1900) * 12 + month.try_cast("bigint")
+    number = (year.try_cast("int").cast("bigint") - 1900) * 12 + month.try_cast("int") - 1
+    period = F.pmod(F.coalesce(number, F.lit(0)), F.lit((1 << _PERIOD_BITS) - 1)) + 1
     packed = F.shiftleft(period, _SPLIT_BITS + _ROW_BITS) + F.shiftleft(split, _ROW_BITS) + row
-    fits = (split < 1 << _SPLIT_BITS) & (row < 1 << _ROW_BITS) & period.between(1, (1 << _PERIOD_BITS) - 1)
+    fits = (split < 1 << _SPLIT_BITS) & (row < 1 << _ROW_BITS)
     return F.when(fits, packed).otherwise(F.raise_error(F.lit("a row's place does not fit its id")).cast("bigint"))
 
 

@@ -79,6 +79,19 @@ def check_primary_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return _union([key_check(df, name, key) for name, (df, key) in tables.items()])
 
 
+def check_row_ids(df: DataFrame, name: str, key: str = "id") -> DataFrame:
+    """One row (check_name, passed): the whole numbers in ``key`` are unique and never NULL.
+
+    Each range of 32,768 numbers becomes a bitmap, so that bitmaps are shuffled and not the numbers.
+    Suited to numbers given out in runs, as row ids are.
+    """
+    ranges = df.groupBy(F.bitmap_bucket_number(key)).agg(
+        F.count(F.lit(1)).alias("rows"), F.bitmap_construct_agg(F.bitmap_bit_position(key)).alias("bits")
+    )
+    passed = F.coalesce(F.sum("rows") == F.sum(F.bitmap_count("bits")), F.lit(True))
+    return ranges.agg(passed.alias("passed")).select(F.lit(name).alias("check_name"), "passed")
+
+
 def check_foreign_keys(
     fact: DataFrame, links: dict[str, DataFrame], bounded: bool = False
 ) -> DataFrame:

@@ -3,18 +3,22 @@
 Lifecycle of a build: read and validate the delivery, set rejected rows aside with their
 reasons, write the dimensions and then the fact (partitioned by filing year and month) to
 a new build folder, check the staged tables (keys, non-empty reports), and only then point
-the catalog tables at the new folder. A failed check raises before anything is published,
-so the published tables stay as they were. A rerun writes a new folder and repoints the
-tables: it replaces, never appends.
+a new version of the star is published that lies there. A failed check raises before that. All
+seven tables of a version appear together (see ``sources.versions``), and earlier versions stay
+readable. A rerun writes a new folder: it replaces, never appends.
 
 A refresh rebuilds only the filing months present in a new delivery. They too are written to
-a new folder and checked before the catalog points those partitions there; other months'
-files are untouched, and dimension members keep their ids.
+a new folder and checked before a version takes them from there; other months' files are
+untouched, and dimension members keep their ids. Of two refreshes that overlap, the one that
+would publish second is refused.
+
+For tools that only know table names, the catalog tables are then pointed at the version, one by one.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -31,10 +35,12 @@ from starforge.operators.quality import (
     CheckFailed,
     check_foreign_keys,
     check_primary_keys,
+    check_row_ids,
     raise_on_failure,
+    row_counts,
 )
 from starforge.plans.dimensions import dim_time
-from starforge.plans.fact import Dimensions, fact_arrivals
+from starforge.plans.fact import FACT_COLUMNS, Dimensions, conformed_key, fact_arrivals
 from starforge.plans.inputs import (
     ARRIVAL_COLUMNS,
     COUNTRY_LIST_SQL,
@@ -69,11 +75,14 @@ from starforge.plans.star import (
     read_star,
 )
 from starforge.session import scratch_dir
-from starforge.sources.catalog import publish_partitions, publish_table, register_views, table_location
+from starforge.sources.catalog import partition_names, publish_partitions, publish_table, register_views
 from starforge.sources.sinks import write_parquet
+from starforge.sources.versions import latest_version, publish_version, read_parts, version_locations
 
 PERIOD = ["i94yr", "i94mon"]
 DIMENSION_TABLES = [t for t in TABLES if t != "fact_arrivals"]
+# The fact is stored with the raw codes that its keys come from, so that it can be keyed anew.
+STORED_FACT_COLUMNS = [*FACT_COLUMNS[:-2], "i94cit", "i94res", "i94port", "i94addr", *FACT_COLUMNS[-2:]]
 
 COUNTS_SCHEMA = StructType(
     [StructField("table_name", StringType(), False), StructField("row_count", LongType(), False)]
@@ -97,18 +106,14 @@ class Warehouse:
 def staged_checks(spark: SparkSession, star: Star) -> DataFrame:
     """Checks a staged build must pass, one row each with ``passed``.
 
-    Dimensions: ids and natural keys unique and never NULL. Fact: ids never NULL; their
-    uniqueness holds by construction (``period_row_ids``), so no fact-wide distinct count
-    (a shuffle of every id) is spent on it. Reports: each of the five would return a row,
-    tested by existence rather than by computing the reports.
+    Ids of all tables and natural keys of dimensions: unique and never NULL. Reports: each of the five
+    would return a row, tested by existence rather than by computing the reports.
     """
     dims = {name: df for name, df in star.tables().items() if name != "fact_arrivals"}
     keys = {f"{name}.id": (df, "id") for name, df in dims.items()}
     keys.update({f"{name}.{NATURAL_KEYS[name]}": (df, NATURAL_KEYS[name]) for name, df in dims.items()})
     key_rows = check_primary_keys(keys).select(F.col("table_name").alias("check_name"), "passed")
-    fact_ids = star.fact.agg(F.count_if(F.col("id").isNull()).alias("n")).select(
-        F.lit("fact_arrivals.id").alias("check_name"), (F.col("n") == 0).alias("passed")
-    )
+    fact_ids = check_row_ids(star.fact, "fact_arrivals.id")
     return key_rows.unionByName(fact_ids).unionByName(report_presence(star))
 
 
@@ -116,9 +121,10 @@ def build_warehouse(spark: SparkSession, inputs: Inputs, warehouse: Warehouse) -
     """Build, check and publish the star; returns (table_name, row_count written).
 
     Rejected arrival rows are written beside the build with their reasons. Raises
-    ``CheckFailed`` (publishing nothing) when a staged check fails.
+    ``CheckFailed`` (publishing nothing) when a staged check fails, and ``VersionConflict`` when another
+    build or refresh has published meanwhile.
     """
-    build = warehouse.new_build()
+    start, build = latest_version(spark, warehouse.database), warehouse.new_build()
     paths = {name: f"{build}/{name}" for name in TABLES}
     counts: dict[str, int] = {}
     schemas = {}
@@ -139,24 +145,34 @@ def build_warehouse(spark: SparkSession, inputs: Inputs, warehouse: Warehouse) -
         schemas[name] = df.schema
 
     stored = read_dimensions(spark, paths, schemas=schemas)
-    fact = fact_arrivals(inputs.arrivals, inputs.country_codes, inputs.port_codes, stored)
+    fact = fact_arrivals(inputs.arrivals, inputs.country_codes, inputs.port_codes, stored, STORED_FACT_COLUMNS)
     counts["fact_arrivals"] = write_parquet(fact, paths["fact_arrivals"], partition_by=PERIOD)
     schemas["fact_arrivals"] = fact.schema
 
     staged = read_star(spark, paths, schemas=schemas)
     raise_on_failure(staged_checks(spark, staged), "check_name")
 
+    tables = {name: {"": path} for name, path in paths.items()}
+    tables["fact_arrivals"] = {part: f"{paths['fact_arrivals']}/{part}" for part in partition_names(staged.fact, PERIOD)}
+    publish_version(spark, warehouse.database, f"{build}/version", tables, start)
     for name in TABLES:
         publish_table(spark, warehouse.table(name), paths[name], PERIOD if name == "fact_arrivals" else None)
     rows = [(name, counts[name]) for name in TABLES]
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
-def published_star(spark: SparkSession, warehouse: Warehouse) -> Star:
-    """The published star, read through the catalog."""
-    t = {name: spark.table(warehouse.table(name)) for name in TABLES}
+def stored_fact(spark: SparkSession, warehouse: Warehouse, version: int | None = None) -> DataFrame:
+    """The fact of a version (default the latest) with its raw codes."""
+    parts = version_locations(spark, warehouse.database, version or latest_version(spark, warehouse.database))
+    return read_parts(spark, parts["fact_arrivals"]).select(*STORED_FACT_COLUMNS)
+
+
+def published_star(spark: SparkSession, warehouse: Warehouse, version: int | None = None) -> Star:
+    """The star of a version, by default the latest. All its tables belong together."""
+    parts = version_locations(spark, warehouse.database, version or latest_version(spark, warehouse.database))
+    t = {name: read_parts(spark, parts[name]) for name in TABLES}
     return Star(
-        stored_fact=t["fact_arrivals"],
+        stored_fact=t["fact_arrivals"].select(*FACT_COLUMNS),
         dims=Dimensions(
             country=t["dim_country"], port=t["dim_port"], state=t["dim_state"], time=t["dim_time"],
             entry_mode=t["dim_entry_mode"], visa_category=t["dim_visa_category"], checked=True,
@@ -166,13 +182,7 @@ def published_star(spark: SparkSession, warehouse: Warehouse) -> Star:
 
 def published_counts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """(table_name, row_count) of every published table."""
-    parts = [
-        spark.table(warehouse.table(name)).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name in TABLES
-    ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return row_counts(published_star(spark, warehouse).tables())
 
 
 def filing_months(rows: DataFrame) -> list[tuple[int, int]]:
@@ -193,25 +203,28 @@ def month_partitions(months: list[tuple[int, int]]) -> set[str]:
 
 
 def _publish_changes(
-    spark: SparkSession, warehouse: Warehouse, inputs: Inputs,
-    dimensions: dict[str, DataFrame], months: list[tuple[int, int]],
+    spark: SparkSession, warehouse: Warehouse, start: int, dimensions: dict[str, DataFrame],
+    months: list[tuple[int, int]], rebuild: Callable[[Dimensions], DataFrame],
 ) -> None:
-    """Store changed ``dimensions`` and the rebuilt fact ``months`` in a new folder, check them,
-    and only then point the tables there. Dimensions come first: they keep every id in use."""
-    build = warehouse.new_build()
-    paths = {name: f"{build}/{name}" for name in dimensions}
+    """Store changed ``dimensions`` and the fact ``months`` that ``rebuild`` gives for them in a new folder,
+    check them, and publish the version after ``start`` with them in place of the old ones."""
+    build, tables = warehouse.new_build(), version_locations(spark, warehouse.database, start)
     for name, df in dimensions.items():
-        write_parquet(df, paths[name])
-    kept = {n: table_location(spark, warehouse.table(n)) for n in DIMENSION_TABLES if n not in paths}
-    stored = read_dimensions(spark, paths | kept)
-    rows = inputs.arrivals.where(in_months(months))
-    fact = fact_arrivals(rows, inputs.country_codes, inputs.port_codes, stored)
-    write_parquet(fact, f"{build}/fact_arrivals", partition_by=PERIOD)
-    for name, path in paths.items():
-        publish_table(spark, warehouse.table(name), path)
-    rebuilt = spark.read.schema(fact.schema).parquet(f"{build}/fact_arrivals")
-    publish_partitions(spark, warehouse.table("fact_arrivals"), rebuilt, f"{build}/fact_arrivals", PERIOD,
-                       month_partitions(months))
+        write_parquet(df, f"{build}/{name}")
+        tables[name] = {"": f"{build}/{name}"}
+    if months:
+        path, scope = f"{build}/fact_arrivals", month_partitions(months)
+        fact = rebuild(read_dimensions(spark, {name: tables[name][""] for name in DIMENSION_TABLES}))
+        write_parquet(fact, path, partition_by=PERIOD)
+        rebuilt = spark.read.schema(fact.schema).parquet(path)
+        raise_on_failure(check_row_ids(rebuilt, "fact_arrivals.id"), "check_name")
+        kept = {part: place for part, place in tables["fact_arrivals"].items() if part not in scope}
+        tables["fact_arrivals"] = kept | {part: f"{path}/{part}" for part in partition_names(rebuilt, PERIOD)}
+    publish_version(spark, warehouse.database, f"{build}/version", tables, start)
+    for name in dimensions:
+        publish_table(spark, warehouse.table(name), f"{build}/{name}")
+    if months:
+        publish_partitions(spark, warehouse.table("fact_arrivals"), rebuilt, path, PERIOD, scope)
 
 
 def refresh_periods(spark: SparkSession, warehouse: Warehouse, delivery: Inputs, periods: DataFrame) -> None:
@@ -220,10 +233,11 @@ def refresh_periods(spark: SparkSession, warehouse: Warehouse, delivery: Inputs,
     ``delivery.arrivals`` must hold every record of those periods (old and new). Only those
     fact partitions are replaced; one left without valid records goes. Dimension members keep
     their ids and take changed attributes; new lookup members are numbered after the current
-    maximum; days first seen are added to ``dim_time``. A failed check publishes nothing.
+    maximum; days first seen are added to ``dim_time``. A failed check publishes nothing, nor does a
+    refresh that another one has overtaken (``VersionConflict``): repeat it then.
     """
-    months = filing_months(periods)
-    current = published_star(spark, warehouse).dims
+    start, months = latest_version(spark, warehouse.database), filing_months(periods)
+    current = published_star(spark, warehouse, start).dims
     rows = delivery.arrivals.where(in_months(months))
     fresh = build_dimensions(spark, replace(delivery, arrivals=rows), check=False)
     state_key = ["state_province_code", "state"]
@@ -235,23 +249,28 @@ def refresh_periods(spark: SparkSession, warehouse: Warehouse, delivery: Inputs,
             dim_time(valid_arrivals(rows)).join(current.time.select("id"), "id", "left_anti")
         ),
     }
-    _publish_changes(spark, warehouse, delivery, dimensions, months)
 
+    def rebuild(dims: Dimensions) -> DataFrame:
+        return fact_arrivals(rows, delivery.country_codes, delivery.port_codes, dims, STORED_FACT_COLUMNS)
+
+    _publish_changes(spark, warehouse, start, dimensions, months, rebuild)
 
-def correct_ports(spark: SparkSession, warehouse: Warehouse, inputs: Inputs) -> DataFrame:
-    """Apply the corrected port lookup in ``inputs`` to the published warehouse.
+
+def correct_ports(spark: SparkSession, warehouse: Warehouse, port_codes: DataFrame) -> DataFrame:
+    """Apply the corrected port lookup ``port_codes`` to the published warehouse.
 
     Known ports keep their ids and take the corrected location and state; ports not known before
     are numbered after the current maximum, and the filing months with arrivals at them are
-    rebuilt from ``inputs.arrivals`` to carry their keys. A repeated port code raises, and a
+    written anew with their keys, from the codes stored with the fact: its rows and their ids stay. A repeated port code raises, and a
     correction that changes nothing publishes nothing.
 
     Returns each port of the lookup: code, location, state, change (new, changed or unchanged)
     and visitor_count, its arrivals in the published fact.
     """
-    corrected = port_list(inputs.port_codes).drop("line_no")
+    corrected = port_list(port_codes).drop("line_no")
     check_lookups({"port_codes": (corrected, "code")})
-    current = spark.table(warehouse.table("dim_port"))
+    start = latest_version(spark, warehouse.database)
+    current = published_star(spark, warehouse, start).dims.port
     before = current.select("code", F.struct("location", "state").alias("before"))
     change = (
         F.when(F.col("before").isNull(), "new")
@@ -263,8 +282,13 @@ def correct_ports(spark: SparkSession, warehouse: Warehouse, inputs: Inputs) ->
     changes = spark.read.parquet(path)
     if not changes.where("change <> 'unchanged'").isEmpty():
         new = changes.where("change = 'new'").select(F.col("code").alias("i94port"))
-        months = filing_months(valid_arrivals(inputs.arrivals).join(checked_broadcast(new), "i94port", "left_semi"))
-        _publish_changes(spark, warehouse, inputs, {"dim_port": extend_keys(current, corrected, ["code"], ["code"])}, months)
+        fact = stored_fact(spark, warehouse, start)
+        months = filing_months(fact.join(checked_broadcast(new), "i94port", "left_semi"))
+        rows = fact.where(in_months(months)).drop("port_of_entry_id")
+        _publish_changes(
+            spark, warehouse, start, {"dim_port": extend_keys(current, corrected, ["code"], ["code"])}, months,
+            lambda dims: conformed_key(rows, dims, "port_of_entry_id").select(*STORED_FACT_COLUMNS),
+        )
     published = published_star(spark, warehouse)
     visits = count_by(published.fact, ["port_of_entry_id"]).withColumnRenamed("port_of_entry_id", "id")
     counted = changes.join(published.dims.port.select("id", "code"), "code").join(visits, "id", "left")

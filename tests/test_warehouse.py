@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from conftest import duck
 from helpers import norm
-from starforge.operators.quality import CheckFailed
+from starforge.operators.quality import CheckFailed, check_row_ids, row_counts
 from starforge.plans import reports, warehouse
 from starforge.plans.dimensions import dim_port
 from starforge.plans.inputs import ARRIVAL_COLUMNS, Inputs, read_inputs, read_lookup_text, read_raw, valid_arrivals
 from starforge.plans.star import build_star, star_from
 from starforge.session import scratch_dir
-from starforge.sources.catalog import load_staged, publish_table, table_location
+from starforge.sources.catalog import load_staged, table_location
 from starforge.sources.readers import scan_csv, scan_parquet_merged
 from starforge.sources.sinks import write_parquet
+from starforge.sources.versions import VersionConflict, latest_version, publish_version, version_locations
 
 
 def _warehouse(spark):
@@ -197,7 +198,9 @@ def test_an_empty_report_keeps_the_last_dashboard(spark, sf001):
     ports = table_location(spark, wh.table("visitors_by_port"))
     empty = scratch_dir(spark, "test-empty")
     write_parquet(spark.table(wh.table("dim_port")).limit(0), empty)
-    publish_table(spark, wh.table("dim_port"), empty)
+    start = latest_version(spark, wh.database)
+    tables = version_locations(spark, wh.database, start) | {"dim_port": {"": empty}}
+    publish_version(spark, wh.database, scratch_dir(spark, "test-version"), tables, start)
     with pytest.raises(CheckFailed, match="visitors_by_port"):
         warehouse.refresh_dashboard(spark, wh)
     assert first and table_location(spark, wh.table("visitors_by_port")) == ports
@@ -237,13 +240,13 @@ def test_port_corrections_reach_published_arrivals(spark, sf001):
     missing = F.when(F.trim("code") != code, F.col("location"))
     warehouse.build_warehouse(spark, replace(inputs, port_codes=inputs.port_codes.withColumn("location", missing)), wh)
     ids = {r.code: r.id for r in spark.table(wh.table("dim_port")).collect()}
-    got = {r.code: r for r in warehouse.correct_ports(spark, wh, inputs).collect()}
+    got = {r.code: r for r in warehouse.correct_ports(spark, wh, inputs.port_codes).collect()}
     assert {r.change for r in got.values()} == {"new", "unchanged"} and got[code].change == "new"
     assert got[code].visitor_count == valid_arrivals(inputs.arrivals).where(F.col("i94port") == code).count() > 0
     now = {r.code: r.id for r in spark.table(wh.table("dim_port")).collect()}
     assert now == ids | {code: max(ids.values()) + 1}
     location = table_location(spark, wh.table("dim_port"))
-    assert {r.change for r in warehouse.correct_ports(spark, wh, inputs).collect()} == {"unchanged"}
+    assert {r.change for r in warehouse.correct_ports(spark, wh, inputs.port_codes).collect()} == {"unchanged"}
     assert table_location(spark, wh.table("dim_port")) == location
 
 
@@ -255,3 +258,94 @@ def test_lookups_are_read_from_delimited_text(spark, tmp_path):
     assert [tuple(r) for r in rows] == [
         (1, "North", 101, '"A'), (2, "South", 102, " B"), (3, None, 103, "C"), (4, "West", 104, None)
     ]
+
+
+def test_a_build_that_stops_leaves_readers_on_the_old_star(spark, sf001, monkeypatch):
+    wh = _warehouse(spark)
+    inputs = read_inputs(spark, sf001)
+    warehouse.build_warehouse(spark, inputs, wh)
+    before = norm(warehouse.published_counts(spark, wh).collect())
+    # A made-up delivery of one month only, so that every table of its star differs.
+    part = replace(inputs, arrivals=inputs.arrivals.where("i94mon = 3"), country_codes=inputs.country_codes.where("line_no > 9"))
+    written = []
+
+    def fail_at(call, name, number):
+        def stop(*args, **options):
+            written.append(name)
+            if written.count(name) == number:
+                raise RuntimeError("stopped")
+            return call(*args, **options)
+        return stop
+
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "write_parquet", fail_at(write_parquet, "write", 4))
+        with pytest.raises(RuntimeError, match="stopped"):
+            warehouse.build_warehouse(spark, part, wh)
+    assert norm(warehouse.published_counts(spark, wh).collect()) == before
+    # Once the version is published, readers see all of it even if the table names don't follow.
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "publish_table", fail_at(warehouse.publish_table, "publish", 2))
+        with pytest.raises(RuntimeError, match="stopped"):
+            warehouse.build_warehouse(spark, part, wh)
+    star = warehouse.published_star(spark, wh)
+    assert star.fact.count() == valid_arrivals(part.arrivals).count()
+    known = star.fact.join(star.dims.country, F.col("country_of_residence_id") == star.dims.country.id)
+    assert known.count() == reports.visitors_by_country(build_star(spark, part)).agg(F.sum("visitor_count")).first()[0]
+    old = {r.table_name: r.row_count for r in row_counts(warehouse.published_star(spark, wh, 1).tables()).collect()}
+    assert sorted(old.items()) == [tuple(row) for row in before]
+
+
+def test_an_overtaken_refresh_is_refused(spark, sf001, monkeypatch):
+    wh = _warehouse(spark)
+    inputs = read_inputs(spark, sf001)
+    warehouse.build_warehouse(spark, inputs, wh)
+    real, march = warehouse.publish_version, inputs.arrivals.where("i94mon = 3")
+
+    def overtaken(*args):
+        monkeypatch.setattr(warehouse, "publish_version", real)
+        warehouse.refresh_periods(spark, wh, inputs, inputs.arrivals.where("i94mon = 4"))
+        return real(*args)
+
+    monkeypatch.setattr(warehouse, "publish_version", overtaken)
+    with pytest.raises(VersionConflict):
+        warehouse.refresh_periods(spark, wh, inputs, march)
+    assert latest_version(spark, wh.database) == 2
+    warehouse.refresh_periods(spark, wh, inputs, march)
+    assert latest_version(spark, wh.database) == 3
+
+
+def test_port_corrections_keep_refreshed_arrivals(spark, sf001):
+    wh = _warehouse(spark)
+    inputs = read_inputs(spark, sf001)
+    # Made up: the busiest port is missing from the first lookup.
+    code = valid_arrivals(inputs.arrivals).groupBy("i94port").count().orderBy(F.desc("count")).first()[0]
+    warehouse.build_warehouse(spark, replace(inputs, port_codes=inputs.port_codes.where(F.trim("code") != code)), wh)
+    resent = read_raw(spark, sf001, "arrivals_resent")
+    delivery = replace(inputs, arrivals=inputs.arrivals.unionByName(resent.select(*ARRIVAL_COLUMNS)), port_codes=inputs.port_codes.where(F.trim("code") != code))
+    warehouse.refresh_periods(spark, wh, delivery, resent)
+    before = {r.id: r.cicid for r in warehouse.published_star(spark, wh).fact.collect()}
+    got = {r.code: r for r in warehouse.correct_ports(spark, wh, inputs.port_codes).collect()}
+    fact = warehouse.published_star(spark, wh).fact
+    assert {r.id: r.cicid for r in fact.collect()} == before
+    assert got[code].visitor_count == valid_arrivals(delivery.arrivals).where(F.col("i94port") == code).count()
+
+
+def test_odd_dates_and_months_stop_nothing(spark, sf001):
+    wh = _warehouse(spark)
+    inputs = read_inputs(spark, sf001)
+    # Made-up records: one arrives in the far future, one is filed under a year of two digits.
+    odd = inputs.arrivals.where("gender IS NOT NULL AND depdate > 0 AND arrdate > 0").limit(1)
+    odd = odd.withColumn("arrdate", F.lit(1e8)).unionByName(odd.withColumn("i94yr", F.lit(16.0)))
+    more = replace(inputs, arrivals=inputs.arrivals.unionByName(odd))
+    counts = {r.table_name: r.row_count for r in warehouse.build_warehouse(spark, more, wh).collect()}
+    assert counts["fact_arrivals"] == valid_arrivals(inputs.arrivals).count() + 2
+    star = warehouse.published_star(spark, wh)
+    assert star.fact.join(star.dims.time, F.col("arrival_date_id") == star.dims.time.id).count() == counts["fact_arrivals"]
+    assert reports.visitors_by_region_quarter(star).count() > 0
+
+
+def test_a_repeated_row_id_fails_its_check(spark):
+    ids = spark.range(40_000).withColumn("id", F.col("id") + (7 << 51))
+    assert check_row_ids(ids, "t").first().passed and check_row_ids(ids.limit(0), "t").first().passed
+    assert not check_row_ids(ids.unionByName(ids.limit(1)), "t").first().passed
+    assert not check_row_ids(ids.unionByName(spark.sql("SELECT CAST(NULL AS BIGINT) AS id")), "t").first().passed
