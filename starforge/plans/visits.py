@@ -14,6 +14,7 @@ from starforge.plans.inputs import (
     VALID_ARRIVALS_SQL,
     country_list,
     read_inputs,
+    read_raw,
     state_totals,
     valid_arrivals,
     with_sql,
@@ -71,6 +72,29 @@ def visitors_present_by_day(valid: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
+def overlapping_stays(valid: DataFrame) -> DataFrame:
+    """Stays that begin before an earlier stay of the same admission number has ended.
+
+    A stay is an arrival and a departure day not before it; records that repeat one count in ``records``. Stays
+    are ordered by arrival, then departure. Returns admnum, arrival_date, departure_date and ``present_until``, the
+    latest departure among all stays ahead in that order. Windows see distinct stays only, so a number
+    repeated very often costs no more than its different pairs of days.
+    """
+    stays = valid.select(
+        to_whole_decimal("admnum").alias("admnum"), whole_days("arrdate").alias("first"), whole_days("depdate").alias("last")
+    ).where("admnum IS NOT NULL AND last >= first").groupBy("admnum", "first", "last").agg(F.count(F.lit(1)).alias("records"))
+    ahead = Window.partitionBy("admnum").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    found = stays.withColumn("until", F.max("last").over(ahead)).where("first < until")
+    return found.select(
+        "admnum", epoch_days_to_date("first").alias("arrival_date"), epoch_days_to_date("last").alias("departure_date"),
+        epoch_days_to_date("until").alias("present_until"), "records",
+    )
+
+
+def run_overlapping_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+    return overlapping_stays(valid_arrivals(read_raw(spark, source_dir, "arrivals")))
+
+
 def run_repeat_visit_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     inputs = read_inputs(spark, source_dir)
     return repeat_visit_intervals(valid_arrivals(inputs.arrivals), country_list(inputs.country_codes))
@@ -110,3 +134,15 @@ days AS (SELECT first_day AS day FROM stays UNION SELECT last_day FROM stays)
 SELECT i94addr AS state_code, DATE '1960-01-01' + day AS date, count(*) AS visitors_present
 FROM stays JOIN days ON day BETWEEN first_day AND last_day
 WHERE i94addr IN (SELECT state_code FROM states) GROUP BY 1, 2"""
+
+
+OVERLAPPING_STAYS_SQL = with_sql(VALID_ARRIVALS_SQL) + """,
+stays AS (
+  SELECT TRY_CAST(round(admnum) AS DECIMAL(18,0)) AS admnum, TRY_CAST(trunc(arrdate) AS INTEGER) AS first_day,
+    TRY_CAST(trunc(depdate) AS INTEGER) AS last_day, count(*) AS records
+  FROM valid GROUP BY 1, 2, 3 HAVING admnum IS NOT NULL AND last_day >= first_day
+)
+SELECT s.admnum, DATE '1960-01-01' + s.first_day AS arrival_date, DATE '1960-01-01' + s.last_day AS departure_date,
+  DATE '1960-01-01' + max(e.last_day) AS present_until, any_value(s.records) AS records
+FROM stays s JOIN stays e ON e.admnum = s.admnum AND (e.first_day, e.last_day) < (s.first_day, s.last_day)
+GROUP BY s.admnum, s.first_day, s.last_day HAVING max(e.last_day) > s.first_day"""

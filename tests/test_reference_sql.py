@@ -6,7 +6,7 @@ import pytest
 
 from conftest import duck
 from helpers import norm
-from starforge.plans import analytics, deliveries, lookups, reports, validation, visits, warehouse
+from starforge.plans import analytics, deliveries, exports, lookups, reports, revisions, validation, visits, warehouse
 from starforge.streaming import arrivals as streaming
 
 CASES = [
@@ -87,6 +87,9 @@ CASES = [
     (deliveries.run_compare_deliveries, deliveries.COMPARE_DELIVERIES_SQL),
     (visits.run_repeat_visit_intervals, visits.REPEAT_VISIT_INTERVALS_SQL),
     (visits.run_visitors_present_by_day, visits.VISITORS_PRESENT_BY_DAY_SQL),
+    (visits.run_overlapping_stays, visits.OVERLAPPING_STAYS_SQL),
+    (exports.run_export_for_bulk_load, exports.EXPORT_FOR_BULK_LOAD_SQL),
+    (revisions.run_report_revisions, revisions.REPORT_REVISIONS_SQL),
 ]
 
 
