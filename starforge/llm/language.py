@@ -25,8 +25,6 @@ BLOCK = 2048
 LEVEL = 6
 #: The best size must be smaller than the runner-up's by this share for a language to be accepted.
 MARGIN = 0.003
-#: Shorter texts, in bytes, can't show a wide margin and are not rejected for a narrow one.
-SHORT = 256
 
 
 def learn_languages(docs: DataFrame, per_language: int = SAMPLE, size: int = DICTIONARY) -> dict[str, bytes]:
@@ -44,7 +42,7 @@ def learn_languages(docs: DataFrame, per_language: int = SAMPLE, size: int = DIC
 
 
 def language_of(text: Column, dictionaries: dict[str, bytes]) -> Column:
-    """A struct of ``lang``, ``margin`` and ``n_bytes`` for each text.
+    """A struct of ``lang`` and ``margin`` for each text.
 
     ``lang`` is the language whose dictionary compresses the lower-cased text to the fewest
     bytes, at a tie the first given. ``margin`` is how much smaller that is than the runner-up,
@@ -52,7 +50,7 @@ def language_of(text: Column, dictionaries: dict[str, bytes]) -> Column:
     ``und`` and 0, as does any text where no language is known.
     """
 
-    @F.arrow_udf("lang string, margin double, n_bytes long")
+    @F.arrow_udf("lang string, margin double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = list(dictionaries)
         coders = []
@@ -61,11 +59,10 @@ def language_of(text: Column, dictionaries: dict[str, bytes]) -> Column:
             content.precompute_compress(level=LEVEL)
             coders.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=content, write_content_size=False).compress)
         for batch in batches:
-            langs, margins, lengths = [], [], []
+            langs, margins = [], []
             for value in batch:
                 text = (value.as_py() or "").lower()
                 data = text.encode()
-                lengths.append(len(data))
                 if not names or not any(map(str.isalpha, text)):
                     langs.append(UNKNOWN)
                     margins.append(0.0)
@@ -74,15 +71,14 @@ def language_of(text: Column, dictionaries: dict[str, bytes]) -> Column:
                 sizes = sorted((sum(map(len, map(coder, blocks))), place) for place, coder in enumerate(coders))
                 langs.append(names[sizes[0][1]])
                 margins.append(1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0)
-            found = [pa.array(langs, pa.string()), pa.array(margins, pa.float64()), pa.array(lengths, pa.int64())]
-            yield pa.StructArray.from_arrays(found, names=["lang", "margin", "n_bytes"])
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(margins, pa.float64())], names=["lang", "margin"])
 
     return identify(text)
 
 
 def accepted(found: Column, margin: float = MARGIN) -> Column:
-    """False where no language was found, or a text of some length fits two about as well."""
-    return (found["lang"] != UNKNOWN) & ((found["margin"] >= margin) | (found["n_bytes"] < SHORT))
+    """False where no language was found, or a text fits two about as well, whatever its length."""
+    return (found["lang"] != UNKNOWN) & (found["margin"] >= margin)
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = MARGIN) -> DataFrame:

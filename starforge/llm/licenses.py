@@ -20,8 +20,8 @@ from starforge.session import table_path
 SUBJECT = re.compile(r"^(?:(?:this|the) (?:\w+ ){1,3}(?:is|are) )?(?:released|distributed|made available|provided|published|licensed)(?: to you)? under ")
 #: A line's end, or a mark that ends a sentence and white space after it.
 END = re.compile(r"\n+|(?<=[.;:!?])\s+")
-#: A sentence may be wrapped over so many lines.
-LINES = 12
+#: Words that the open parts of a sentence and its subject may take, however its lines are wrapped.
+OPEN_WORDS = 40
 
 
 class Found(NamedTuple):
@@ -44,6 +44,7 @@ OPEN = [
     (re.compile(re.escape(text).replace(r"\ \*", r"(?: .*)?").replace(r"\*", ".*") + r"\Z"), name)
     for name, texts in SENTENCES.items() for text in texts if "*" in text
 ]
+MOST_WORDS = OPEN_WORDS + max(len(text.split()) for texts in SENTENCES.values() for text in texts)
 #: First words of all known sentences, as they stand before subjects are put alike too.
 FIRST = {text.split()[0] for texts in SENTENCES.values() for text in texts} | {"this", "the", "released", "distributed", "made", "provided", "published"}
 
@@ -65,17 +66,27 @@ def known_sentence(text: str, parts: list[tuple[int, int]]) -> tuple[str, int] |
     return None
 
 
+def lines_of_sentence(words: list[int], at: int) -> int:
+    """How many lines from ``at`` on a known sentence can take, by the words of each."""
+    total, end = 0, at
+    while end < len(words) and (total == 0 or total + words[end] <= MOST_WORDS):
+        total += words[end]
+        end += 1
+    return end - at
+
+
 def find_licenses(text: str | None) -> list[Found]:
     """All licences in a whole text, in order. Each known sentence counts for one at most."""
     if not text:
         return []
     ends = [(at.start(), at.end()) for at in END.finditer(text)]
     parts = [(a, b) for a, b in zip([0, *[e for _, e in ends]], [*[s for s, _ in ends], len(text)], strict=True) if b > a]
+    words = [len(text[a:b].split()) for a, b in parts]
     known: list[tuple[str, int, int]] = []
     at = 0
     while at < len(parts):
         first = re.search(r"[a-z0-9]+", text[parts[at][0] : parts[at][1]].lower())
-        if first and first[0] in FIRST and (one := known_sentence(text, parts[at : at + LINES])):
+        if first and first[0] in FIRST and (one := known_sentence(text, parts[at : at + lines_of_sentence(words, at)])):
             known.append((one[0], parts[at][0], parts[at + one[1] - 1][1]))
             at += one[1] - 1
         at += 1

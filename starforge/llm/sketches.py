@@ -7,6 +7,7 @@ one that a longer text around it has too.
 from __future__ import annotations
 
 import hashlib
+import re
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -20,13 +21,18 @@ from starforge.session import table_path
 
 #: A text of fewer words is found only in itself.
 WORDS = 2
+#: Characters of scripts written without spaces, each of which counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Rows handed on at once, since fingerprints are about as long as the texts.
 ROWS = 500
 
 
 def sketch(text: str | None, words: int = WORDS) -> np.ndarray:
     """The text's distinct 32-bit shingle hashes, ascending; none for a text without words."""
-    kept = [np.unique((hashes >> np.uint64(32)).astype(np.uint32)) for hashes in shingle_hashes((text or "").encode(), words)]
+    text = text or ""
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", text)
+    kept = [np.unique((hashes >> np.uint64(32)).astype(np.uint32)) for hashes in shingle_hashes(text.encode(), words)]
     return np.unique(np.concatenate(kept)) if len(kept) > 1 else kept[0] if kept else np.zeros(0, dtype=np.uint32)
 
 

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -229,6 +230,22 @@ def test_short_texts_are_found_inside_long_ones():
         assert 0.4 < sketches.contained(sketches.sketch(text), sketches.sketch(edited)) < 0.6
 
 
+def test_texts_without_spaces_are_compared_by_character():
+    rand = random.Random(8)
+    first, second = ("".join(chr(rand.randint(0x4E00, 0x9000)) for _ in range(400)) for _ in range(2))
+    assert 0.45 < sketches.contained(sketches.sketch(first), sketches.sketch(first[:200] + second[:200])) < 0.55
+
+
+def test_licenses_are_found_however_lines_are_wrapped():
+    text = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+            'files (the "Software"), to deal in the Software without restriction, including the rights to use it.')
+    rest = ("The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+            'The software is provided "as is", without warranty of any kind, express or implied.')
+    for width in (8, 12, 20, 60, 500):
+        wrapped = "\n\n".join("\n".join(textwrap.wrap(part, width, break_long_words=False)) for part in (text, *rest))
+        assert [one.license for one in licenses.find_licenses(wrapped)] == ["MIT"], width
+
+
 def test_licenses_are_found_where_they_stand(spark):
     grant = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
              "files (the \"Software\"), to deal\nin the Software without restriction, including the rights to use it.\n\n"
@@ -276,7 +293,11 @@ def test_odd_texts_get_defined_scores_and_languages(spark, odd_docs):
     dictionaries = {"aa": " ".join(sentences(1, 9)).encode(), "bb": " ".join(sentences(2, 9)).encode()}
     got = {r.doc_id: r for r in language.identify_languages(odd_docs, dictionaries).collect()}
     assert {i for i, r in got.items() if r.lang_pred == language.UNKNOWN} == {0, 1, 2, 9}
-    assert not any(got[i].accepted for i in (0, 1, 2, 9)) and got[3].accepted
+    assert not any(got[i].accepted for i in (0, 1, 2, 9))
+    # Made-up texts of each length: one of a known language is accepted, one that fits both as well or as badly isn't.
+    known, other = sentences(1, 9)[3], "zzyx wvut 9876 zzyx"
+    texts = odd_docs.sparkSession.createDataFrame([(1, known[:60]), (2, known * 9), (3, other), (4, "9 é " * 300)], "doc_id long, text string")
+    assert {r.doc_id: r.accepted for r in language.identify_languages(texts, dictionaries).collect()} == {1: True, 2: True, 3: False, 4: False}
     model = quality.train(["good words", "bad bad"], [1, 0])
     scores = [r[0] for r in odd_docs.select(quality.quality_of(odd_docs.text, model)).collect()]
     assert len(scores) == odd_docs.count() and all(0 <= s <= 1 for s in scores)
