@@ -26,13 +26,15 @@ def sort_by_count(df: DataFrame, count: str = COUNT, ties: list[str] | None = No
 
 
 def with_positions(
-    df: DataFrame, count: str = COUNT, ties: list[str] | None = None, name: str = "position"
+    df: DataFrame, count: str = COUNT, ties: list[str] | None = None, name: str = "position",
+    rows_bound: int | None = None,
 ) -> DataFrame:
     """Add a 1-based ``name`` in order of ``count`` descending, then ``ties`` ascending.
 
-    Meant for aggregated, report-sized results; the numbering is one ordered pass.
+    Meant for aggregated, report-sized results; the numbering is one ordered pass. ``rows_bound`` states how
+    many rows there are at most; without it they are counted first, which works the report out twice.
     """
-    ranked = sequential_keys(df, _sort_keys(count, ties or []), name=name)
+    ranked = sequential_keys(df, _sort_keys(count, ties or []), name=name, rows_bound=rows_bound)
     return ranked.withColumn(name, F.col(name).cast("int"))
 
 

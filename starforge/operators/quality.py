@@ -92,46 +92,33 @@ def check_row_ids(df: DataFrame, name: str, key: str = "id") -> DataFrame:
     return ranges.agg(passed.alias("passed")).select(F.lit(name).alias("check_name"), "passed")
 
 
-def check_foreign_keys(
-    fact: DataFrame, links: dict[str, DataFrame], bounded: bool = False
-) -> DataFrame:
+def check_foreign_keys(fact: DataFrame, links: dict[str, DataFrame]) -> DataFrame:
     """Per link ``{fk column: dimension}``: fact rows whose key is NULL and orphan keys.
 
     ``null_keys`` counts rows whose key did not resolve (NULL); ``orphan_keys`` counts
-    non-NULL keys absent from the dimension's ``id`` (0 in a correct build). All links are
-    checked in one pass over the fact, each dimension's ids joined as a broadcast flag
-    (``bounded=True`` when the dimensions are already proven small; otherwise each is
-    counted first).
-    """
-    from starforge.operators.lookup import checked_broadcast
+    non-NULL keys absent from the dimension's ``id`` (0 in a correct build).
 
-    flagged = fact
+    One scan of the fact counts the rows of each key of each link, combined map-side. Dimensions meet only
+    these counts, so neither a large dimension nor a key that most rows hold matters, and a dimension of
+    several links is built once.
+    """
+    keys = F.array(*[F.struct(F.lit(fk).alias("link"), F.col(fk).cast("bigint").alias("key")) for fk in links])
+    counted = fact.select(F.explode(keys).alias("k")).groupBy("k.link", "k.key").agg(F.count(F.lit(1)).alias("rows"))
+    roles: dict[int, tuple[DataFrame, list[str]]] = {}
     for fk, dim in links.items():
-        ids = dim.select(F.col("id").alias(f"_id_{fk}")).distinct()
-        ids = ids.withColumn(f"_hit_{fk}", F.lit(True))
-        side = F.broadcast(ids) if bounded else checked_broadcast(ids)
-        flagged = flagged.join(side, F.col(fk) == F.col(f"_id_{fk}"), "left")
-    aggs = []
-    for fk in links:
-        aggs.append(F.count_if(F.col(fk).isNull()).alias(f"n_{fk}"))
-        aggs.append(
-            F.count_if(F.col(fk).isNotNull() & F.col(f"_hit_{fk}").isNull()).alias(f"o_{fk}")
-        )
-    one = flagged.agg(*aggs)
-    return one.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(fk).alias("link"),
-                        F.col(f"n_{fk}").alias("null_keys"),
-                        F.col(f"o_{fk}").alias("orphan_keys"),
-                    )
-                    for fk in links
-                ]
-            )
-        ).alias("r")
-    ).select("r.*")
+        roles.setdefault(id(dim), (dim, []))[1].append(fk)
+    members = _union([
+        dim.select(F.col("id").cast("bigint").alias("key")).distinct().select(F.explode(F.array(*map(F.lit, names))).alias("link"), "key")
+        for dim, names in roles.values()
+    ]).withColumn("known", F.lit(True))
+    found = counted.join(members, ["link", "key"], "left")
+    null, orphan = F.col("key").isNull(), F.col("key").isNotNull() & F.col("known").isNull()
+    # A fact without rows has counts of 0 for every link.
+    every = fact.sparkSession.createDataFrame([(fk,) for fk in links], "link string")
+    return every.join(found, "link", "left").groupBy("link").agg(
+        F.coalesce(F.sum(F.when(null, F.col("rows"))), F.lit(0)).alias("null_keys"),
+        F.coalesce(F.sum(F.when(orphan, F.col("rows"))), F.lit(0)).alias("orphan_keys"),
+    )
 
 
 def find_duplicates(df: DataFrame, keys: list[str], name: str = "copies") -> DataFrame:
@@ -148,29 +135,21 @@ def find_duplicates(df: DataFrame, keys: list[str], name: str = "copies") -> Dat
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, NULL count (NaN is not NULL) and exact distinct non-NULL values.
 
-    One aggregation over the table; Spark evaluates the distinct counts together (an
-    expand plus two-level aggregation), combined map-side.
+    Each row becomes narrow (column, value) pairs, which are counted map-side: only a column's distinct
+    values are shuffled, and a value that most rows hold is one of them. Values are compared as text.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-    one = df.agg(*aggs)
-    return one.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.col("_rows").alias("rows"),
-                        F.col(f"_n{i}").alias("nulls"),
-                        F.col(f"_d{i}").alias("distinct_values"),
-                    )
-                    for i, c in enumerate(df.columns)
-                ]
-            )
-        ).alias("r")
-    ).select("r.*")
+    cells = [
+        # adding zero turns -0.0 into 0.0, which it equals
+        F.struct(F.lit(name).alias("column_name"), (F.col(f"`{name}`") + 0.0 if kind == "double" else F.col(f"`{name}`")).cast("string").alias("value"))
+        for name, kind in df.dtypes
+    ]
+    counted = df.select(F.explode(F.array(*cells)).alias("c")).groupBy("c.column_name", "c.value").agg(F.count(F.lit(1)).alias("n"))
+    every = df.sparkSession.createDataFrame([(name,) for name in df.columns], "column_name string")
+    return every.join(counted, "column_name", "left").groupBy("column_name").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+    )
 
 
 _DRIFT_SCHEMA = StructType(

@@ -172,7 +172,8 @@ def star_join_rows(star: Star, role: str = "residence") -> DataFrame:
 
 def ranked_countries(star: Star, role: str = "residence") -> DataFrame:
     """The visitors-by-country report with a 1-based ``position``; ties by name, then region."""
-    ranked = with_positions(visitors_by_country(star, role), ties=["country_name", "region"])
+    countries = star.dims.country.count()
+    ranked = with_positions(visitors_by_country(star, role), ties=["country_name", "region"], rows_bound=countries)
     return ranked.select("position", "country_name", "region", COUNT).orderBy("position")
 
 

@@ -1,7 +1,9 @@
 """Physical plans: filters reach the scan, columns are pruned, lookups broadcast, and the fact
 is built without shuffling its rows or leaving the JVM."""
 
-from starforge.plans import reports
+from starforge.operators.quality import column_profile
+from starforge.plans import reports, warehouse
+from starforge.plans.inputs import read_raw
 from starforge.plans.star import star_from
 
 
@@ -34,3 +36,14 @@ def test_reports_scan_the_arrivals_once(spark, sf001):
         plan = _plan(report(star))
         assert sum("FileScan" in line and "arrivals.parquet" in line for line in plan.splitlines()) == 1
     assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+
+def test_foreign_keys_are_checked_from_one_scan_of_the_fact(spark, sf001):
+    plan = _plan(warehouse.run_check_foreign_keys(spark, sf001))
+    # One scan gives the fact's keys and one the days of the time dimension, which two links share.
+    assert sum("FileScan" in line and "arrivals.parquet" in line for line in plan.splitlines()) == 2
+
+
+def test_column_profile_copies_no_wide_rows(spark, sf001):
+    plan = _plan(column_profile(read_raw(spark, sf001, "arrivals")))
+    assert "Expand" not in plan and "partial_count" in plan

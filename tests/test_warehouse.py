@@ -215,6 +215,11 @@ def test_ensure_table_creates_once(spark):
     ensure_table(spark, name, "id bigint, v string, i94mon int", folder, partition_by=["i94mon"])
     assert spark.table(name).count() == 0
     assert spark.table(name).columns == ["id", "v", "i94mon"]
+    spark.sql(f"INSERT INTO {name} VALUES (1, 'a', 3)")
+    ensure_table(spark, name, "id bigint, V string, w double, i94mon int", folder, partition_by=["i94mon"])
+    assert [tuple(r) for r in spark.table(name).select("id", "v", "w", "i94mon").collect()] == [(1, "a", None, 3)]
+    with pytest.raises(ValueError, match="types differ from those declared for v"):
+        ensure_table(spark, name, "id bigint, v int", folder)
 
 
 def test_lookups_over_the_broadcast_bound_are_joined_by_shuffle(spark, sf001, monkeypatch):
