@@ -338,12 +338,13 @@ def test_port_corrections_keep_refreshed_arrivals(spark, sf001):
 def test_odd_dates_and_months_stop_nothing(spark, sf001):
     wh = _warehouse(spark)
     inputs = read_inputs(spark, sf001)
-    # Made-up records: one arrives in the far future, one is filed under a year of two digits.
+    # Made-up records: one arrives in the far future, one is filed under a year of two digits, one under no month.
     odd = inputs.arrivals.where("gender IS NOT NULL AND depdate > 0 AND arrdate > 0").limit(1)
-    odd = odd.withColumn("arrdate", F.lit(1e8)).unionByName(odd.withColumn("i94yr", F.lit(16.0)))
+    odd = odd.withColumn("arrdate", F.lit(1e8)).unionByName(odd.withColumn("i94yr", F.lit(16.0))).unionByName(odd.withColumn("i94mon", F.lit(float("nan"))))
     more = replace(inputs, arrivals=inputs.arrivals.unionByName(odd))
+    warehouse.build_warehouse(spark, more, wh)
     counts = {r.table_name: r.row_count for r in warehouse.build_warehouse(spark, more, wh).collect()}
-    assert counts["fact_arrivals"] == valid_arrivals(inputs.arrivals).count() + 2
+    assert counts["fact_arrivals"] == valid_arrivals(inputs.arrivals).count() + 3 == spark.table(wh.table("fact_arrivals")).count()
     star = warehouse.published_star(spark, wh)
     assert star.fact.join(star.dims.time, F.col("arrival_date_id") == star.dims.time.id).count() == counts["fact_arrivals"]
     assert reports.visitors_by_region_quarter(star).count() > 0
