@@ -1,11 +1,12 @@
 """Surrogate keys.
 
-Three kinds, chosen by table shape:
+Four kinds, chosen by table shape:
 
 - ``sequential_keys``: 1, 2, 3, ... in the order of a natural key. Repeatable under any
   partitioning of the input because the order is total. Small tables (a proven bound of
   ``SINGLE_PASS_ROWS``) are numbered in one ordered pass; larger ones are range-partitioned
   and numbered per partition plus the row counts of the partitions before it.
+- ``stored_row_keys``: a reserved range of ids for the rows of stored files, without a shuffle.
 - ``extend_keys``: keeps existing members' ids, takes their changed attributes and numbers
   new members after the maximum, for incremental refreshes.
 - ``period_row_ids``: unique ids for fact rows computed in place, without any shuffle:
@@ -79,6 +80,20 @@ def range_keys(
     return numbered.select(name, *df.columns)
 
 
+def stored_row_keys(stored: DataFrame, name: str = "id", start: int = 1) -> DataFrame:
+    """Number the rows of Parquet files start, start+1, ... as they are read; replaces a column ``name``.
+
+    ``stored`` must read the files without filters or joins. A row's number follows from its place in its
+    file and the rows of the files before it, so a task that runs again gives the same numbers.
+    """
+    place = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    sizes = place.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    first = sizes.select("_file", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + start).alias("_first"))
+    numbered = place.join(F.broadcast(first), "_file").withColumn(name, F.col("_first") + F.col("_row"))
+    return numbered.select(*stored.columns, *([] if name in stored.columns else [name]))
+
+
 def extend_keys(
     existing: DataFrame,
     candidates: DataFrame,

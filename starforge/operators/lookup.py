@@ -1,24 +1,55 @@
 """Lookups against dimension-sized tables: conform to sentinels, resolve keys, star joins.
 
 Every join here is a single-key equi-join against a small table. The small side is
-broadcast only after its row count has been checked against a bound; a larger side is
-joined by shuffle (and adaptive execution may still re-plan it at run time). Keys are checked for
+broadcast only after its rows and bytes have been checked against a bound; a larger side is
+joined by shuffle, with rows of frequent keys dealt over several tasks. Keys are checked for
 uniqueness first, so a repeated code fails loudly instead of multiplying rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Row bound under which a lookup side is broadcast to every task.
+# Bounds under which a lookup side is broadcast to every task: rows, and bytes of its values as text.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
+# A shuffled join deals keys that hold more than this part of the rows over several tasks.
+SLICES = 4096
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``df`` is small enough, by rows and by bytes, to be sent to every task."""
+    width = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns), F.lit(0).cast("long"))
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
+
 
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when it keeps within both bounds, else ``df`` unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def spread_join(df: DataFrame, side: DataFrame, on: list[str], how: str = "left", slices: int = SLICES) -> DataFrame:
+    """Join ``side`` by shuffle on the columns ``on``, with frequent keys dealt over several tasks.
+
+    A key that holds more than one in ``slices`` of the rows is cut into slices of about that size, by a hash
+    of the whole row, and its rows of ``side`` are repeated for each slice. There are fewer than
+    ``slices`` such keys, so their list is small however large the tables are. Rows with a NULL key match
+    nothing and are dealt by that hash too. ``how`` is ``"left"`` or ``"inner"``.
+    """
+    counts = df.dropna(subset=on).groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("_total"))
+    frequent = counts.crossJoin(F.broadcast(total)).where(F.col("_n") * slices > F.col("_total"))
+    frequent = F.broadcast(frequent.select(*on, F.ceil(F.col("_n") * slices / F.col("_total")).cast("int").alias("_slices")))
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in on])
+    pieces = F.when(missing, slices).otherwise(F.coalesce("_slices", F.lit(1)))
+    dealt = df.join(frequent, on, "left").withColumn("_slice", F.pmod(F.xxhash64(*df.columns), pieces).cast("int"))
+    copies = side.join(frequent, on, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)))
+    joined = dealt.drop("_slices").join(copies.drop("_slices"), [*on, "_slice"], how)
+    return joined.select(*df.columns, *[c for c in side.columns if c not in on])
 
 
 def conform(
@@ -53,6 +84,7 @@ def lookup(
     how: str = "left",
     check_unique: bool = True,
     bounded: bool = False,
+    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Join ``dim`` on ``key == dim[dim_key]`` and add its columns ``{dim_col: new_name}``.
 
@@ -66,8 +98,11 @@ def lookup(
     )
     if check_unique:
         side = guard_unique(side, "_lk", f"lookup on {dim_key}")
-    side = side if bounded else checked_broadcast(side)
-    return df.join(side, key == F.col("_lk"), how).drop("_lk")
+    if bounded:
+        return df.join(side, key == F.col("_lk"), how).drop("_lk")
+    if fits_broadcast(side, max_rows):
+        return df.join(F.broadcast(side), key == F.col("_lk"), how).drop("_lk")
+    return spread_join(df.withColumn("_lk", key), side, ["_lk"], how).drop("_lk")
 
 
 def guard_unique(df: DataFrame, key: str, what: str) -> DataFrame:
@@ -92,8 +127,6 @@ def check_lookups(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
 
     Returns their row counts; raises otherwise.
     """
-    from functools import reduce
-
     stats = []
     for name, (df, key) in tables.items():
         per_key = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
@@ -117,13 +150,14 @@ def check_lookups(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
 
 
 def star_join(
-    fact: DataFrame, links: list[tuple[DataFrame, str, dict[str, str]]]
+    fact: DataFrame, links: list[tuple[DataFrame, str, dict[str, str]]], max_rows: int = BROADCAST_MAX_ROWS
 ) -> DataFrame:
     """Inner-join the fact to dimensions on ``fact[fk] == dim.id``; unmatched rows drop out.
 
-    ``links`` holds ``(dimension, foreign key column, {dim column: output name})``.
+    ``links`` holds ``(dimension, foreign key column, {dim column: output name})``. Dimensions of more than
+    ``max_rows`` rows are joined by :func:`spread_join`.
     """
     out = fact
     for dim, fk, take in links:
-        out = lookup(out, F.col(fk), dim, "id", take, how="inner")
+        out = lookup(out, F.col(fk), dim, "id", take, how="inner", max_rows=max_rows)
     return out
