@@ -6,7 +6,8 @@ windows is a candidate, and only candidates have their cosine worked out. The nu
 windows asked for is set from the threshold, so that a pair just at it is almost never missed.
 
 Half-spaces of further projections deal the vectors into cells, so that the vectors compared with
-each other grow far slower than the square of the table.
+each other grow far slower than the square of the table. Equal vectors are compared as one, and counted as often
+as they occur.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm.arrow import merge_roots, whole_groups
 from starforge.operators.graph import pair_components
+from starforge.operators.lookup import spread_join
 from starforge.session import scratch_dir, table_path
 
 COSINE = 0.98
@@ -89,7 +91,7 @@ def vector_components(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     ``vectors`` needs ``vec_id``, ``embedding`` and ``label``; other columns are ignored. Nothing is
     linked to a vector whose label is NULL, or which is NULL, empty, all zero or has a NULL or
-    non-finite component; nor are vectors of different lengths. Cosines are worked out in double precision. Rows
+    non-finite component; nor are vectors of different lengths. Labels may be numbers or text. Cosines are worked out in double precision. Rows
     without a ``vec_id`` are left out; of rows that share one, the first by label and vector counts.
 
     Returns one row per vector: ``vec_id``, ``n_links`` (other vectors linked directly),
@@ -99,10 +101,15 @@ def vector_components(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     spark = vectors.sparkSession
     root = scratch_dir(spark, "vectors")
     one = vectors.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("v"))
-    one.select("vec_id", "v.*").write.parquet(f"{root}/rows")
-    rows = spark.read.parquet(f"{root}/rows")
     sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    usable = rows.where(F.col("label").isNotNull() & sound)
+    alike = F.sha2(F.concat_ws("|", F.col("embedding").cast("string"), F.col("label").cast("string")), 256)
+    one = one.select("vec_id", F.col("v.label").cast("string").alias("label"), "v.embedding")
+    one.withColumn("alike", F.when(F.col("label").isNotNull() & sound, alike)).write.parquet(f"{root}/rows")
+    rows = spark.read.parquet(f"{root}/rows")
+    merged = rows.where("alike IS NOT NULL").groupBy("alike").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
+    merged.write.parquet(f"{root}/merged")
+    merged = spark.read.parquet(f"{root}/merged")
+    usable = rows.drop("alike").join(merged.select("vec_id", "copies"), "vec_id")
     largest = usable.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     halves, ways = cell_plan(largest, cosine)
 
@@ -119,10 +126,10 @@ def vector_components(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
             found[at] = sides @ (1 << np.arange(halves, dtype=np.int64))
         return pa.ListArray.from_arrays(np.arange(len(lengths) + 1, dtype=np.int32) * ways, found.ravel())
 
-    keyed = usable.withColumn("size", F.size("embedding")).withColumn("cells", cells("embedding"))
+    keyed = usable.withColumn("kind", F.xxhash64("label")).withColumn("size", F.size("embedding")).withColumn("cells", cells("embedding"))
     keyed.write.parquet(f"{root}/cells")
     keyed = spark.read.parquet(f"{root}/cells")
-    cell = ["label", "size", "way", "cell"]
+    cell = ["kind", "size", "way", "cell"]
     dealt = keyed.select("*", F.posexplode("cells").alias("way", "cell"))
     crowded = dealt.groupBy(*cell).count().where(F.col("count") > LARGEST // 2)
     crowded = crowded.select(*cell, F.ceil(F.col("count") / (LARGEST // 2)).alias("parts"))
@@ -133,7 +140,7 @@ def vector_components(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     mine = F.pmod(F.xxhash64("vec_id"), parts)
     other = F.explode(F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1))
     met = dealt.withColumn("mine", mine).withColumn("other", other).select(
-        *cell, F.least("mine", "other").alias("p"), F.greatest("mine", "other").alias("q"), "mine", "vec_id", "embedding", "cells"
+        *cell, F.least("mine", "other").alias("p"), F.greatest("mine", "other").alias("q"), "mine", "vec_id", "copies", "label", "embedding", "cells"
     )
     group = [*cell, "p", "q"]
 
@@ -151,12 +158,15 @@ def vector_components(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                 units /= np.linalg.norm(units, axis=1, keepdims=True)
                 dealt_to = part.column("cells").combine_chunks().flatten().to_numpy().reshape(len(units), -1)
                 first = None if p == q else part.column("mine").to_numpy() == p
+                copies = part.column("copies").to_numpy()
+                labels = part.column("label").combine_chunks().dictionary_encode().indices.to_numpy()
                 tied, links = np.arange(len(units)), np.zeros(len(units), dtype=np.int64)
                 for a, b in near_pairs(units, cosine, first):
                     # A pair that meets in several cells counts in the first of them.
-                    mine = (dealt_to[a, :way] != dealt_to[b, :way]).all(axis=1)
+                    mine = (dealt_to[a, :way] != dealt_to[b, :way]).all(axis=1) & (labels[a] == labels[b])
                     a, b = a[mine], b[mine]
-                    links += np.bincount(a, minlength=len(units)) + np.bincount(b, minlength=len(units))
+                    np.add.at(links, a, copies[b])
+                    np.add.at(links, b, copies[a])
                     merge_roots(tied, a, b)
                 some = np.flatnonzero(links)
                 ids = part.column("vec_id").to_numpy()
@@ -165,12 +175,14 @@ def vector_components(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     found = met.repartition(*group).sortWithinPartitions(*group).mapInArrow(link, "a long, b long, links long")
     found.write.parquet(f"{root}/links")
     found = spark.read.parquet(f"{root}/links")
-    counts = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("n_links"))
+    counts = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("links"))
     of_vector = pair_components(found).withColumnRenamed("node", "vec_id")
-    return rows.select("vec_id").join(counts, "vec_id", "left").join(of_vector, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id"),
-        (F.coalesce("component", "vec_id") == F.col("vec_id")).alias("kept"),
+    linked = merged.join(counts, "vec_id", "left").join(of_vector, "vec_id", "left").select(
+        "alike", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"), F.coalesce("component", "vec_id").alias("component"),
+    )
+    component = F.coalesce("component", "vec_id")
+    return spread_join(rows.select("vec_id", "alike"), linked, ["alike"]).select(
+        "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"),
     )
 
 

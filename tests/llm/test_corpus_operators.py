@@ -9,6 +9,7 @@ import textwrap
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from starforge.llm import html_text, language, licenses, packing, pieces, quality, simhash, sketches, vectors, warc
 from starforge.llm.byte_bpe import ByteBpe, tokenizer_file
@@ -152,6 +153,17 @@ def test_vector_groups_match_comparing_all_pairs(spark, monkeypatch):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(900, 907))
 
 
+def test_equal_vectors_are_compared_once(spark):
+    rand = np.random.default_rng(4)
+    near = (np.ones(8) + rand.normal(0, 0.01, 8)).tolist()
+    # A crowd of copies under a label in text, one vector near them, and the same vector under another label.
+    crowd = spark.range(100_000).select(F.col("id").alias("vec_id"), F.array_repeat(F.lit(1.0), 8).alias("embedding"), F.lit("a").alias("label"))
+    few = spark.createDataFrame([(100_000, near, "a"), (100_001, near, "b"), (100_002, near, None)], "vec_id long, embedding array<double>, label string")
+    rows = crowd.unionByName(few).withColumns({"alike": F.lit("clash"), "copies": F.lit(7), "links": F.lit(None).cast("int")})
+    got = vectors.vector_components(rows).groupBy("n_links", "component_id").agg(F.count("vec_id"), F.count_if("kept")).collect()
+    assert sorted(tuple(r) for r in got) == [(0, 100_001, 1, 1), (0, 100_002, 1, 1), (100_000, 0, 100_001, 1)]
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     html = ["<p>one</p>", "", None, "<p>one</p>", "<p>été</p>" * 5000, "<p>one</p>"]
     pages = spark.createDataFrame([(i, f"http://a.example/{i}\r\nx" if i else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
