@@ -79,3 +79,34 @@ RULES = [
     ("CC-BY-NC-SA-4.0", ["cc-by-nc-sa-ref"]),
     ("proprietary", ["all-rights-reserved"]),
 ]
+
+#: Names of licences that people cite, as patterns over normalised words, each with the versions it has. Longer names come first.
+FAMILIES = [
+    ("AGPL", r"(?:gnu )?(?:affero general public|agpl)", ["3.0"]),
+    ("LGPL", r"(?:gnu )?(?:(?:lesser|library) general public|lgpl)", ["2.0", "2.1", "3.0"]),
+    ("GPL", r"(?:gnu )?(?:general public|gpl)", ["1.0", "2.0", "3.0"]),
+    ("Apache", r"(?:apache(?: software)?|asl)", ["1.1", "2.0"]),
+    ("MPL", r"(?:mozilla public|mpl)", ["1.1", "2.0"]),
+    ("EPL", r"(?:eclipse public|epl)", ["1.0", "2.0"]),
+    ("BSL", r"boost software", ["1.0"]),
+    ("BSD-3-Clause", r"(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)", []),
+    ("BSD-2-Clause", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)", []),
+    ("BSD", r"bsd(?: style)?", []),
+    ("MIT", r"(?:mit|expat)", []),
+    ("ISC", r"isc", []),
+    ("Zlib", r"zlib", []),
+    ("Unlicense", r"unlicense", []),
+    ("CC0-1.0", r"(?:cc0|cc zero|creative commons zero)(?: 1 0)?(?: universal)?", []),
+]
+CREATIVE_COMMONS = (
+    r"(?:cc|creative commons) (?:by|attribution)(?P<nc> nc| non ?commercial)?(?:(?P<sa> sa| share ?alike)|(?P<nd> nd| no ?deriv\w*))?"
+)
+COMMONS_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
+
+#: What people call the work that a notice stands in.
+WORKS = (
+    "app application article book code content contents data database dataset document documentation file files image images library "
+    "material materials module package page plugin program project repository site software source text tool website work"
+)
+#: Words before a grant that make it a remark on licences, and not a notice.
+REMARKS = "if when whether not never was were been may might could would should many most some other another unless"

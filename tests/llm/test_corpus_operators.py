@@ -282,6 +282,31 @@ def test_every_known_sentence_is_found_in_each_wording():
                 assert [one.license for one in licenses.find_licenses(f"Some text.\n{text}.\n\nMore.")] == [single[name]], text
 
 
+def test_everyday_notices_are_recognised():
+    for text, name in (
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", "MIT"),
+        ("This project is licensed under the\nMIT License - see the LICENSE\nfile for details.", "MIT"),
+        ("Licensed under GPLv3.", "GPL-3.0"), ("Our code is released under the GPL v2+", "GPL-2.0-or-later"),
+        ("licensed under the Apache License 2.0", "Apache-2.0"), ("Licensed under the Apache Licence, v2.0 (see below)", "Apache-2.0"),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0-or-later"), ("// SPDX-License-Identifier: MIT", "MIT"),
+        ("CC BY-SA 3.0", "CC-BY-SA-3.0"), ("Except where noted, content on this site is licensed under a Creative Commons Attribution-ShareAlike 2.5 Generic License.", "CC-BY-SA-2.5"),
+        ("The source code is available under the terms of the GNU Lesser General Public License, version 3 or any later version.", "LGPL-3.0-or-later"),
+        ("License: BSD 3-Clause", "BSD-3-Clause"), ("MIT License", "MIT"), ("MIT licensed", "MIT"), ("This work is published under the Mozilla Public License 1.1.", "MPL-1.1"),
+    ):
+        for around in ("{}", "Some words before it.\n\n{}\n\nMore text follows here.", "Read me first. {}"):
+            assert [one.license for one in licenses.find_licenses(around.format(text))] == [name], around.format(text)
+    for text in ("Many projects are licensed under the GPL.", "The MIT License was written in the 1980s.", "If your code is licensed under the GPL, you must share it.",
+                 "Wir fahren mit dem Rad.", "Linux was released under the GNU GPL in 1992.", "She got her licence to drive.", "MIT", "We compared the Apache License 2.0 with others."):
+        assert licenses.find_licenses(text) == [], text
+
+
+def test_sentences_far_apart_make_no_rule():
+    first, second = ("This program is free software;", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+                     "the Free Software Foundation; either version 2 of the License, or (at your option) any later version.")
+    assert [one.license for one in licenses.find_licenses(f"{first} {second}")] == ["GPL-2.0-or-later"]
+    assert licenses.find_licenses(f"{first} {'Other words. ' * 3000}{second}") == []
+
+
 def test_gnu_file_headers_name_their_licence():
     for what, kind, mark, version, name in (
         ("program", "", ";", "2", "GPL-2.0-or-later"), ("program", "", ":", "3", "GPL-3.0-or-later"), ("library", "Lesser ", ";", "2.1", "LGPL-2.1-or-later"),
