@@ -2,8 +2,9 @@
 
 A page is cut into blocks at its block-level tags. Each block is described by its number of words and
 the share of them in links, by the same two figures of its neighbours, and by whether an element
-around it is named as furniture (a menu, footer, advert, form or comment) or as an article. The
-tree is grown from a small table of labelled blocks.
+around it is named as furniture (a menu, footer, advert, form or comment) or as an article, and by whether it
+speaks of cookies as a notice does. The tree is grown from a small table of labelled blocks. Names are a hint only: where
+they would leave a page without any text, its blocks are judged without them.
 """
 
 from __future__ import annotations
@@ -43,14 +44,22 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 #: Words in the class, id or role of furniture, and of what holds the article.
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disclaimer disqus footer form gdpr login menu modal nav navbar navigation newsletter notice "
-    "notification pagination popup promo promoted related replies reply search share sharing sidebar signup skip "
+    "contentinfo cookie cookies disclaimer discussion disqus feedback footer form gdpr login menu modal nav navbar navigation newsletter "
+    "notice notification pagination popup promo promoted reactions related replies reply responses search share sharing sidebar signup skip "
     "social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
 #: The part of a name that tells how a page is laid out or filed, such as ``has-sidebar``, and not what the element is.
 LAYOUT = re.compile(r"(?:^|[_-])(?:has|no|with|without|is|not|one|two|category|tag|layout)[_-].*|.*[_-]layout$")
-COLUMNS = ("words", "links", "before_words", "before_links", "after_words", "after_links", "marked", "inside")
+#: Last parts of compound names that say nothing of what an element holds: ``comment-body`` is a comment, ``share-price`` no sharing.
+HOLDERS = frozenset(
+    "area bar block body bottom box button buttons center container group holder icons inner item items left link links list main outer "
+    "panel posts primary right row secondary section top wrap wrapper".split()
+)
+#: How notices about cookies put it: a block with a word of each kind.
+COOKIES = re.compile(r"\bcookies?\b", re.IGNORECASE)
+CONSENT = re.compile(r"\b(?:accept|agree|consent|continu\w+|experience|policy|preferences)\b", re.IGNORECASE)
+COLUMNS = ("words", "links", "before_words", "before_links", "after_words", "after_links", "marked", "inside", "cookies")
 
 
 class Tag(NamedTuple):
@@ -94,17 +103,20 @@ def read_tags(html: str) -> tuple[list[Tag], dict[int, int]]:
 def named(attributes: str) -> tuple[bool, bool, bool]:
     """Whether an element's class, id and role name furniture, a header, and what holds the article.
 
-    Where one whole name is the article's, a furniture word inside another, longer name counts for nothing.
+    A compound name is that of furniture if it ends so, but for parts that name any holder. Where one whole name is the
+    article's, a furniture word inside another, longer name counts for nothing.
     """
     names = [LAYOUT.sub("", name) for found in NAMED.findall(attributes) for name in "".join(found).lower().split()]
-    parts = [set(re.split(r"[_-]+", name)) for name in names]
+    split = [re.split(r"[_-]+", name) for name in names]
+    parts = [set(one) for one in split]
     article = any(part <= ARTICLE_NAMES for part in parts)
     words = set().union(*(part for part in parts if len(part) == 1 or not article))
-    return bool(words & FURNITURE_NAMES), "header" in words, article or bool(words & ARTICLE_NAMES)
+    heads = {next((word for word in reversed(one) if word not in HOLDERS and not word.isdigit()), "") for one in split if len(one) == 1 or not article}
+    return bool(heads & FURNITURE_NAMES), "header" in words, article or bool(words & ARTICLE_NAMES)
 
 
-def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
-    """The page's blocks in order: text, words in links, in furniture, in an article.
+def blocks(html: str) -> list[tuple[str, int, int, bool]]:
+    """The page's blocks in order: text, words in links, in furniture (0, ``BY_NAME`` or ``SURELY``), in an article.
 
     Tags that are never closed, or closed without having been opened, do no harm: an end tag
     closes what is open inside its element, or nothing. A hidden element that is never closed ends where
@@ -113,7 +125,7 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
     An article or main element is no furniture for standing in an element that is merely named so,
     unless an article came before that element: then it holds comments or further reading.
     """
-    found: list[tuple[str, int, bool, bool]] = []
+    found: list[tuple[str, int, int, bool]] = []
     around: list[tuple[str, int, bool]] = [("", 0, False)]
     seen = False
     parts: list[str] = []
@@ -131,7 +143,7 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
         nonlocal linked, parts
         text = " ".join("".join(parts).split())
         if text:
-            found.append((text, linked, around[-1][1] > 0, around[-1][2]))
+            found.append((text, linked, around[-1][1], around[-1][2]))
         parts, linked = [], 0
 
     at, hidden = 0, False
@@ -190,13 +202,14 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
     return found
 
 
-def features(found: list[tuple[str, int, bool, bool]]) -> np.ndarray:
-    """One row of ``COLUMNS`` for each block."""
+def features(found: list[tuple[str, int, int, bool]], least: int = BY_NAME) -> np.ndarray:
+    """One row of ``COLUMNS`` for each block, marked if it is in furniture to the ``least`` degree."""
     words = np.array([block[0].count(" ") + 1 for block in found], dtype=float)
     links = np.array([block[1] for block in found]) / words
     sides = [np.concatenate([[0.0], x, [0.0]]) for x in (words, links)]
     return np.column_stack([
-        words, links, sides[0][:-2], sides[1][:-2], sides[0][2:], sides[1][2:], [block[2] for block in found], [block[3] for block in found],
+        words, links, sides[0][:-2], sides[1][:-2], sides[0][2:], sides[1][2:], [block[2] >= least for block in found], [block[3] for block in found],
+        [bool(COOKIES.search(block[0]) and CONSENT.search(block[0])) for block in found],
     ])
 
 
@@ -243,7 +256,10 @@ def main_text(html: str | None, tree: tuple | float) -> str:
     found = blocks(html or "")
     if not found:
         return ""
-    return "\n\n".join(block[0] for block, keep in zip(found, classify(tree, features(found)), strict=True) if keep)
+    keep = classify(tree, features(found))
+    if not keep.any():
+        keep = classify(tree, features(found, SURELY))
+    return "\n\n".join(block[0] for block, kept in zip(found, keep, strict=True) if kept)
 
 
 def text_of(html: Column) -> Column:

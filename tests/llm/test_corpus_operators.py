@@ -205,6 +205,21 @@ def test_names_of_the_layout_leave_the_article_in():
         assert html_text.main_text(f"<main><article>{article}</article></main>{after.format(story)}", tree) == text, after
 
 
+def test_names_are_a_hint_and_no_verdict():
+    tree = html_text.grow(*html_text.labelled_blocks())
+    story = "The boats came in early that day, and the whole town went down to the harbour to see what they had caught. " * 3
+    article, text = f"<h1>Fresh fish</h1><p>{story}</p><p>{story}</p>", "\n\n".join(["Fresh fish", story.strip(), story.strip()])
+    for name in ("share-price", "social-history", "notice-text", "promo", "search"):
+        assert html_text.main_text(f'<ul><li><a href="/">Home</a></ul><div class="{name}">{article}</div>', tree) == text, name
+    # Furniture of made-up pages: unnamed cookie notices, reader comments under several names, footers.
+    for rest in ("<div><p>We use cookies to give you the best experience. By going on you accept this.</p></div>", f'<div class="reader-responses"><p>{story}</p></div>',
+                 f'<div id="comment-list"><div class="comment-body"><p>{story}</p></div></div>', f"<div class=related-posts><p>{story}</p></div>", '<div class="share-buttons">Share it</div>'):
+        assert html_text.main_text(f"<body><article>{article}</article>{rest}", tree) == text, rest
+        assert html_text.main_text(f"<body><div class=content>{article}</div>{rest}", tree) == text, rest
+    assert html_text.main_text("<nav><a href=/>Home</a></nav><div class=ad>Buy this thing today, it is good.</div><footer>Someone</footer>", tree) == ""
+    assert html_text.main_text("<article><p>Bake the cookies until golden; most people agree that they taste best warm.</p></article>", tree).startswith("Bake")
+
+
 def test_hidden_elements_end_where_they_should():
     tree = html_text.grow(*html_text.labelled_blocks())
     for hidden in ('<svg class="icon" />', "<math/>", "<button>Menu", "<select><option>One<option>Two", "<video src=a>", "<svg><path d='M0'/>", "<svg><title/><style/></svg>",
