@@ -31,3 +31,14 @@ def test_dedup_and_daily_counts(spark, sf001):
     counts = streaming.run_stream_daily_port_counts(spark, sf001)
     total = sum(r.visitor_count for r in counts.collect())
     assert total == valid_arrivals(read_raw(spark, sf001, "arrivals")).count()
+
+
+def test_small_files_share_a_micro_batch(spark, sf001):
+    work = scratch_dir(spark, "test-files")
+    raw = read_raw(spark, sf001, "arrivals")
+    for _ in range(2):  # the second delivery repeats the first, and lands after a stop
+        raw.repartition(4).write.mode("append").parquet(f"{work}/source")
+        query = streaming.start_dedup(streaming.arrivals_stream(spark, f"{work}/source"), f"{work}/distinct", f"{work}/ck")
+        query.awaitTermination()
+        assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
+    assert spark.read.parquet(f"{work}/distinct").count() == raw.distinct().count()
