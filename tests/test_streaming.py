@@ -42,3 +42,10 @@ def test_small_files_share_a_micro_batch(spark, sf001):
         query.awaitTermination()
         assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
     assert spark.read.parquet(f"{work}/distinct").count() == raw.distinct().count()
+
+
+def test_digests_differ_where_records_do(spark):
+    rows = [("a", "b", 0.0), ("a", "b", -0.0), ("ab", "", 0.0), ("", "ab", 0.0), (None, "ab", 0.0), ("a", "b", None), ("a", "b", float("nan"))]
+    digests = [r[0] for r in spark.createDataFrame(rows, "x string, y string, z double").transform(
+        lambda df: df.select(streaming.record_digest(df))).collect()]
+    assert digests[0] == digests[1] and len(set(digests)) == 6
