@@ -47,3 +47,8 @@ def test_foreign_keys_are_checked_from_one_scan_of_the_fact(spark, sf001):
 def test_column_profile_copies_no_wide_rows(spark, sf001):
     plan = _plan(column_profile(read_raw(spark, sf001, "arrivals")))
     assert "Expand" not in plan and "partial_count" in plan
+
+
+def test_column_profile_sums_up_values_before_they_meet_by_column(spark, sf001):
+    plan = _plan(column_profile(read_raw(spark, sf001, "arrivals")))
+    assert "partial_count(value" in plan.split("Join", 1)[1]
