@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starforge.llm import copies, phrases, whitening
@@ -79,6 +80,18 @@ def test_collocations_match_counting_every_phrase(spark, odd_docs, monkeypatch):
     assert phrases.collocations(odd_docs, least=2).count() > 0
 
 
+def test_phrases_of_a_chunk_are_counted_in_small_parts():
+    words = [f"w{i}" for i in range(6400)]
+    rows = phrases.chunk_of(0, "en", [" ".join(words).encode()], 64)
+    lists = rows["word"].to_pylist()
+    assert sorted(word for part in lists for word in part) == sorted(words) and max(map(len, lists)) < 200
+    # Every word is frequent, with its place in the chunk as its id, so each two neighbours are joined.
+    found = pa.table({"code": [list(range(6400))], "id": [list(range(1, 6401))]})
+    pairs = phrases.join_next(rows.slice(0, 1), found, 64)
+    sizes = [len(part) for part in pairs["second"].to_pylist()]
+    assert sum(sizes) == 6399 and max(sizes) < 200
+
+
 def test_scores_are_exact_past_64_bits(spark):
     n, a = 10**13, 10**12 + 7
     row = spark.createDataFrame([(a, n, [a + 1], [a + 2])], "a long, n long, heads array<long>, tails array<long>")
