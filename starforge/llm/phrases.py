@@ -53,11 +53,22 @@ def _lists(values, sizes) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
 
 
+def pack(codes: np.ndarray) -> bytes:
+    """Codes from -1 as bytes: the lowest byte of each, then the next of each, and so on. High bytes are mostly 0, and
+    side by side they take next to no room when they are exchanged."""
+    return (codes + 1).astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The codes that :func:`pack` was given."""
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel() - 1
+
+
 def deal(chunk: int, lang: str, codes: np.ndarray, counts: np.ndarray, parts: np.ndarray, **keys) -> pa.Table:
     """The running phrases of a chunk in one row, and its distinct phrases in one row for each part of them.
 
     ``codes`` has the places in ``counts``, ``parts`` and ``keys`` of all running phrases, with -1 between two pieces.
-    In the result they are numbered by part; ``start`` is the first number of a part. ``first``, which rises in a part, is given
+    In the result they are packed and numbered by part; ``start`` is the first number of a part. ``first``, which rises in a part, is given
     by its steps from 0: they are small numbers, which take less room when they are exchanged.
     """
     order = np.argsort(parts, kind="stable")
@@ -70,11 +81,11 @@ def deal(chunk: int, lang: str, codes: np.ndarray, counts: np.ndarray, parts: np
         steps = np.diff(values, prepend=values[:1])
         steps[starts] = values[starts]
         keys["first"] = steps
-    none, sizes = np.zeros(len(found), dtype=np.int64), np.append(0, np.diff(np.append(starts, len(order))))
+    sizes = np.append(0, np.diff(np.append(starts, len(order))))
     return pa.table({
         "chunk": pa.array(np.full(len(sizes), chunk)), "lang": pa.array([lang] * len(sizes), pa.string()),
         "part": pa.array([None, *found.tolist()], pa.int32()), "start": pa.array(np.append(0, starts).astype(np.int32)),
-        "codes": _lists(numbers[codes], np.append(len(codes), none)), "counts": _lists(counts[order].astype(np.int32), sizes),
+        "codes": pa.array([pack(numbers[codes]), *[None] * len(found)], pa.binary()), "counts": _lists(counts[order].astype(np.int32), sizes),
         **{name: _lists(values, sizes) for name, values in keys.items()},
     })
 
@@ -146,7 +157,7 @@ def join_next(places: pa.Table, found: pa.Table, parts: int) -> pa.Table:
     ``found`` has the ids of the chunk's frequent phrases by their ``code``. The result is that of :func:`deal`, with
     ``first`` and ``second``, the ids of the two phrases.
     """
-    codes = places["codes"].combine_chunks().flatten().to_numpy()
+    codes = unpack(places["codes"][0].as_py())
     frequent = pc.list_flatten(found["code"]).to_numpy()
     ids = np.zeros(max(codes.max(initial=0), frequent.max(initial=0)) + 2, dtype=np.int64)  # the last is for -1
     ids[frequent] = pc.list_flatten(found["id"]).to_numpy()
@@ -180,7 +191,7 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = FREQU
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     parts = LEAST_PARTS + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (4 * CHUNK)
-    dealt = "chunk long, lang string, part int, start int, codes array<int>, counts array<int>, "
+    dealt = "chunk long, lang string, part int, start int, codes binary, counts array<int>, "
     counted = "chunk long, lang string, code array<int>, id array<int>, a array<long>, n long, "
     keys, columns, phrases = ["word"], "word array<string>", []
     places = texts.mapInArrow(lambda batches: read_words(batches, parts), dealt + columns)

@@ -92,6 +92,11 @@ def test_phrases_of_a_chunk_are_counted_in_small_parts():
     assert sum(sizes) == 6399 and max(sizes) < 200
 
 
+@pytest.mark.parametrize("codes", [[], [-1], [0, -1, 255, 65534, 65535, 2**31 - 2]])
+def test_packed_codes_come_back(codes):
+    assert phrases.unpack(phrases.pack(np.array(codes, dtype=np.int32))).tolist() == codes
+
+
 def test_scores_are_exact_past_64_bits(spark):
     n, a = 10**13, 10**12 + 7
     row = spark.createDataFrame([(a, n, [a + 1], [a + 2])], "a long, n long, heads array<long>, tails array<long>")
