@@ -13,7 +13,7 @@ from starforge.operators.cleaning import Rule, drop_incomplete, filter_valid, ke
 from starforge.operators.columns import normalize_columns
 from starforge.operators.graph import connected_components
 from starforge.operators.keys import extend_keys, period_row_ids, sequential_keys
-from starforge.operators.lookup import check_lookups, conform, lookup
+from starforge.operators.lookup import check_lookups, conform, held, key_filter, lookup, not_held
 from starforge.operators.quality import (
     CheckFailed,
     check_non_empty,
@@ -241,6 +241,16 @@ def test_approximate_quantiles_meet_rank_bounds(spark, sf01):
             assert sum(x >= v for x in values) >= (1 - q - 0.01) * len(values)
 
 
+def test_key_filter_parts_rows_without_losing_any(spark):
+    rows, key = spark.range(20000).select(F.when(F.col("id") > 0, F.col("id") - 10000).alias("k")), F.col("k")
+    known = key_filter(rows.where("k % 10 = 0 OR k IS NULL"), key)
+    maybe, never = ([r.k for r in part(rows, key, known).collect()] for part in (held, not_held))
+    wanted = {None, *range(-9990, 10000, 10)}
+    assert wanted <= set(maybe) and len(maybe) < len(wanted) + 20
+    assert len(maybe) + len(never) == 20000 and not set(maybe) & set(never)
+    assert not held(rows, key, key_filter(rows.limit(0), key)).count()
+
+
 def test_range_keys_match_single_pass(spark):
     from starforge.operators.keys import range_keys
 

@@ -142,6 +142,31 @@ def test_merge_moves_records_between_months(spark, sf001):
     assert norm(got) == norm([(1.0, 2, True), (2.0, 2, False), (3.0, 2, True)])
 
 
+def test_merge_compares_only_records_with_several_versions(spark, sf001, monkeypatch):
+    wh, compared, merge = _warehouse(spark), [], warehouse.merge_updates
+
+    def counted(current, updates):
+        compared.append(current.count())
+        return merge(current, updates)
+
+    monkeypatch.setattr(warehouse, "merge_updates", counted)
+    # Made-up records: 2,000 numbers in two months, number 7 sent twice; then 8 is updated and 5000 is new.
+    row = F.broadcast(read_raw(spark, sf001, "arrivals").limit(1).drop("cicid", "i94mon", "dtadfile"))
+
+    def records(numbers, sent):
+        month = (F.col("cicid") % 2 + 1).alias("i94mon")
+        return numbers.select(F.col("id").cast("double").alias("cicid")).select("cicid", month, F.lit(sent).alias("dtadfile")).crossJoin(row)
+
+    first = records(spark.range(2000), "20160101").unionByName(records(spark.range(7, 8), "20160201"))
+    table = warehouse.store_records(spark, wh, first)
+    warehouse.merge_into(spark, wh, records(spark.range(8, 5001, 4992), "20160301"))
+    assert 2 <= compared[0] < 10 and 1 <= compared[1] < 10
+    got = {r.cicid: (r.i94mon, r.dtadfile, r.from_resent) for r in spark.table(table).collect()}
+    assert spark.table(table).count() == len(got) == 2001
+    changed = {7: (2, "20160201", False), 8: (1, "20160301", True), 5000: (1, "20160301", True)}
+    assert got == {n: (n % 2 + 1, "20160101", False) for n in range(2000)} | changed
+
+
 def test_partitioned_writes_make_few_files(spark):
     folder = scratch_dir(spark, "test-files")
     rows = spark.range(0, 20000, 1, 40).withColumn("month", (F.col("id") % 5).cast("int"))
