@@ -25,10 +25,16 @@ def export_star(star: Star, folder: str) -> dict[str, int]:
     """Write each table of a star as a single Parquet file in ``<folder>/<table>``, replacing earlier ones.
 
     The fact has the columns of ``LOADED_FACT_COLUMNS``. One task writes each file, which is what such a
-    loader asks for; to load in parallel, use ``write_parquet``. Returns rows written per table.
+    loader asks for; to load in parallel, use ``write_parquet``. Of a stored star that task reads the table itself,
+    as compressed columns, since shuffled rows would be several times as large. A star built from raw inputs is
+    worked out in parallel first. Returns rows written per table.
     """
     tables = star.tables() | {"fact_arrivals": star.fact_with(LOADED_FACT_COLUMNS)}
-    return {name: write_parquet(df, f"{folder}/{name}", single_file=True) for name, df in tables.items()}
+    stored = star.stored_fact is not None
+    return {
+        name: write_parquet(df.coalesce(1) if stored else df, f"{folder}/{name}", single_file=not stored)
+        for name, df in tables.items()
+    }
 
 
 def described_arrivals(star: Star) -> DataFrame:

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from helpers import norm
 from starforge.plans import archive
+from starforge.plans.exports import LOADED_FACT_COLUMNS, export_star
+from starforge.plans.inputs import read_inputs
 from starforge.plans.lookup_files import line_problems
-from starforge.plans.warehouse import Warehouse
+from starforge.plans.star import build_star
+from starforge.plans.warehouse import Warehouse, build_warehouse, published_star
 from starforge.session import scratch_dir
 from starforge.sources.sinks import write_parquet
 from starforge.sources.versions import latest_version, version_parts
@@ -47,6 +50,31 @@ def test_a_single_file_replaces_the_one_before(spark):
     assert spark.read.parquet(folder).count() == 10 and len(spark.read.parquet(folder).inputFiles()) == 1
 
 
+def test_stored_tables_are_exported_without_a_shuffle(spark, sf001):
+    held = Warehouse(scratch_dir(spark, "test-export"), f"t_{uuid.uuid4().hex[:8]}")
+    inputs = read_inputs(spark, sf001)
+    build_warehouse(spark, inputs, held)
+    context, files = spark.sparkContext, scratch_dir(spark, "test-export-files")
+
+    def most_stages(star):
+        """Export a star; the most stages that one of its jobs had (a shuffle adds one)."""
+        group = uuid.uuid4().hex
+        context.setJobGroup(group, "export")
+        rows = export_star(star, files)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for name, count in rows.items():
+            written = spark.read.parquet(f"{files}/{name}")
+            assert len(written.inputFiles()) == 1 and written.count() == count
+        assert spark.read.parquet(f"{files}/fact_arrivals").columns == LOADED_FACT_COLUMNS
+        tracker = context.statusTracker()
+        return rows, max(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group))
+
+    stored, stages = most_stages(published_star(spark, held))
+    assert stages == 1
+    built, stages = most_stages(build_star(spark, inputs))
+    assert stages > 1 and built == stored
+
+
 def test_problem_lines_are_listed_as_written(spark, tmp_path):
     # A made-up lookup file: a short line, a name cut at its comma, an empty field and a repeated name.
     path = tmp_path / "codes.txt"
